@@ -41,7 +41,7 @@ def network_stats(means: DataFrame, by: Sequence[str]) -> DataFrame:
         F.avg("provider_mean").cast(MEAN_TYPE).alias("network_mean"),
         F.min("provider_mean").alias("network_min"),
         F.max("provider_mean").alias("network_max"),
-        exact_mean(F.sum("rate_sum"), F.sum("rate_rows")).alias("row_mean"),
+        exact_mean(F.sum("rate_sum").cast("decimal(28,6)"), F.sum("rate_rows")).alias("row_mean"),
         F.sum("rate_rows").alias("rate_rows"),
     )
 
