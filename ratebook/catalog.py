@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.config import DEFAULT_AS_OF, OPEN_ACCOUNT_TYPE, PACKAGE_TYPE
 from ratebook.operators import eligibility
+from ratebook.plans import analytics as an
 from ratebook.plans import billing as bl
+from ratebook.plans import lookups as lk
+from ratebook.plans import model as md
 from ratebook.plans import measures as ms
 from ratebook.plans import rates as rt
 from ratebook.plans import reports as rp
 from ratebook.plans import tiers as tr
+from ratebook.sources import ingest as ig
 from ratebook.sources.tables import Sources, read_sources
+from ratebook.streaming import claims as sc
+from ratebook.streaming import contracts as scr
 
 
 def _ts(as_of) -> datetime:
@@ -299,3 +305,159 @@ def billed_vs_negotiated(spark, location, as_of=DEFAULT_AS_OF):
 
 def unpriced_billing(spark, location, as_of=DEFAULT_AS_OF):
     return rp.unpriced_billing(link_facts(spark, location, as_of))
+
+
+# --- lookups and audits ---------------------------------------------------------
+
+def dim_providers(spark, location):
+    """Provider dimension: identity, location, legal type and category."""
+    return lk.dim_providers(_src(spark, location))
+
+
+def dim_procedures(spark, location):
+    """Procedure dimension."""
+    return lk.dim_procedures(_src(spark, location))
+
+
+def normalize_occupation(spark, location):
+    """Normal form of every occupation met in contracts and claim lines."""
+    return lk.normalize_occupation(_src(spark, location))
+
+
+def expand_code_ranges(spark, location):
+    """Range contracts expanded to the list items inside their code range."""
+    return lk.expand_code_ranges(_src(spark, location))
+
+
+def contract_expiry_watch(spark, location, as_of=DEFAULT_AS_OF, horizon_days=90):
+    """Contracts ending within ``horizon_days`` after ``as_of``."""
+    return lk.contract_expiry_watch(_src(spark, location), _ts(as_of), horizon_days)
+
+
+def unit_value_status(spark, location, as_of=DEFAULT_AS_OF):
+    """Whether each contract has a current unit value per unit kind."""
+    return lk.unit_value_status(_src(spark, location), _ts(as_of))
+
+
+def rate_drift(spark, location, from_ts="2024-01-01T00:00:00", to_ts=DEFAULT_AS_OF):
+    """Rate keys whose applicable rate or tier changed between two instants."""
+    return lk.rate_drift(_src(spark, location), _ts(from_ts), _ts(to_ts))
+
+
+def approx_network_median(spark, location, as_of=DEFAULT_AS_OF):
+    """Approximate network median per procedure from a quantile sketch."""
+    return lk.approx_network_median(_rates(_src(spark, location), as_of))
+
+
+def approx_rate_deciles(spark, location, as_of=DEFAULT_AS_OF):
+    """Approximate deciles of provider mean rates per procedure."""
+    return lk.approx_rate_deciles(_rates(_src(spark, location), as_of))
+
+
+def late_claims_by_month(spark, location, as_of=DEFAULT_AS_OF):
+    """Paid activity per month and the part of it that arrived late."""
+    return bl.late_claims_by_month(_src(spark, location), _ts(as_of))
+
+
+def approx_patients_per_provider(spark, location, as_of=DEFAULT_AS_OF):
+    """Approximate distinct patients per provider in the window."""
+    return bl.approx_patients_per_provider(_src(spark, location), _ts(as_of))
+
+
+# --- analytics ------------------------------------------------------------------
+
+def paid_amount_anomalies(spark, location, as_of=DEFAULT_AS_OF):
+    """Robust scores of paid lines whose amount per unit is unusual."""
+    return an.paid_amount_anomalies(bl.paid_claim_lines(_src(spark, location), _ts(as_of)))
+
+
+def expected_rate_model(spark, location, as_of=DEFAULT_AS_OF):
+    """Rates against a model of the expected rate; far-above rates flagged."""
+    src = _src(spark, location)
+    scored, _ = an.expected_rate_model(
+        _rates(src, as_of), src.providers, tr.active_specialties(src, _ts(as_of))
+    )
+    return scored
+
+
+def provider_peer_clusters(spark, location, as_of=DEFAULT_AS_OF, k=5):
+    """Providers grouped into peer sets by the shape of their rate profiles."""
+    return an.provider_peer_clusters(_rates(_src(spark, location), as_of), k=k)
+
+
+# --- model loads (write below ``target``, default: the shared folder) ------------
+
+def _target(spark, location, target):
+    return target or md.default_target(spark, location)
+
+
+def ingest_sources(spark, location, target=None):
+    """Land every raw extract with its declared schema; per-table counts."""
+    return ig.ingest_sources(spark, location, f"{_target(spark, location, target)}/landing")
+
+
+def load_resolved_rates(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Publish a new version of the resolved-rates fact."""
+    return md.load_resolved_rates(_src(spark, location), _ts(as_of), _target(spark, location, target))
+
+
+def load_billing_summary(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Replace the billing fact's window, month partitions by month."""
+    return md.load_billing_summary(_src(spark, location), _ts(as_of), _target(spark, location, target))
+
+
+def merge_billing_months(spark, location, as_of=DEFAULT_AS_OF, target=None, previous_as_of=None):
+    """Incremental billing load over a table loaded one month earlier.
+
+    When the target holds no billing load yet, a full load at
+    ``previous_as_of`` (default: one month before ``as_of``) is made first.
+    """
+    src = _src(spark, location)
+    tgt = _target(spark, location, target)
+    as_of = _ts(as_of)
+    if md.latest_load_or_none(spark, tgt, "billing") is None:
+        prev = _ts(previous_as_of) if previous_as_of else md.month_before(as_of)
+        md.load_billing_summary(src, prev, tgt)
+    return md.merge_billing_months(src, as_of, tgt)
+
+
+def refresh_model(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Materialise the whole reporting model for one ``as_of``."""
+    return md.refresh_model(_src(spark, location), _ts(as_of), _target(spark, location, target))
+
+
+def backfill_billing_history(spark, location, first="2024-01", last="2024-12", target=None):
+    """Billing summaries at each month start, one partition per month."""
+    return md.backfill_billing_history(_src(spark, location), first, last,
+                                       _target(spark, location, target))
+
+
+def rate_snapshot_history(spark, location, first="2024-01", last="2024-12", target=None):
+    """Resolved rates at each month start, one partition per month."""
+    return md.rate_snapshot_history(_src(spark, location), first, last,
+                                    _target(spark, location, target))
+
+
+def model_csv_roundtrip(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Resolved rates exported as sample-shaped CSV and read back typed."""
+    return md.model_csv_roundtrip(_src(spark, location), _ts(as_of), _target(spark, location, target))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def stream_paid_claim_lines(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Running paid totals per provider and service month from a line stream."""
+    return sc.stream_paid_claim_lines(_src(spark, location), _ts(as_of),
+                                      _target(spark, location, target))
+
+
+def stream_monthly_volume(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Monthly paid volume of the closed months from a line stream."""
+    return sc.stream_monthly_volume(_src(spark, location), _ts(as_of),
+                                    _target(spark, location, target))
+
+
+def stream_contract_rates(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Resolved rates kept current from a stream of contract rows."""
+    return scr.stream_contract_rates(_src(spark, location), _ts(as_of),
+                                     _target(spark, location, target))

@@ -18,4 +18,26 @@ def normalize_occupation(
         F.col("occupation").alias("__occ"), F.col("occupation_norm").alias("__norm")
     )
     joined = df.join(m, df[col] == m["__occ"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("__norm"), F.col(col))).drop("__occ", "__norm")
+    mapped = F.when(F.col("__occ").isNotNull(), F.col("__norm")).otherwise(F.col(col))
+    return joined.withColumn(out, mapped).drop("__occ", "__norm")
+
+
+def occupation_forms(contracts: DataFrame, lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every distinct non-NULL occupation of contracts and claim lines with its
+    normal form and whether the map knows it."""
+    seen = (
+        contracts.select("occupation")
+        .unionByName(lines.select("occupation"))
+        .filter(F.col("occupation").isNotNull())
+        .distinct()
+    )
+    m = mapping.select(
+        F.col("occupation").alias("__occ"), F.col("occupation_norm").alias("__norm")
+    )
+    joined = seen.join(m, seen["occupation"] == m["__occ"], "left")
+    return joined.select(
+        "occupation",
+        F.when(F.col("__occ").isNotNull(), F.col("__norm")).otherwise(F.col("occupation"))
+        .alias("occupation_norm"),
+        F.col("__occ").isNotNull().alias("in_map"),
+    )

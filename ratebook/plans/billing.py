@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratebook.config import (
     BILLING_CATEGORIES,
+    LATE_DAYS,
     EXCLUDED_GRADES,
     EXCLUDED_PROVIDER_TYPE,
     PAID_STATUS,
@@ -71,7 +72,7 @@ def grade_billed():
     return excluding("grade_type", EXCLUDED_GRADES)
 
 
-def _billed_claims(src: Sources, as_of, with_received: bool = False) -> DataFrame:
+def _billed_claims(src: Sources, as_of) -> DataFrame:
     """Paid, original claims of eligible payees with a known regime and patient."""
     claims = _claim_headers(src).filter(
         (F.col("status") == PAID_STATUS)
@@ -84,20 +85,20 @@ def _billed_claims(src: Sources, as_of, with_received: bool = False) -> DataFram
     claims = claims.join(payees, "provider_id", "left_semi").join(
         src.beneficiaries.select("beneficiary_id", "birth_date"), "beneficiary_id", "inner"
     )
-    cols = ["claim_id", "provider_id", "regime_label", "birth_date"]
-    if with_received:
-        cols.append("received_at")
-    return claims.select(*cols)
+    return claims.select(
+        "claim_id", "provider_id", "regime_label", "birth_date", "beneficiary_id", "received_at"
+    )
 
 
 def paid_lines(
-    src: Sources, as_of, windowed: bool = True, with_received: bool = False,
+    src: Sources, as_of, windowed: bool = True, extra: tuple[str, ...] = (),
     lines: DataFrame | None = None,
 ) -> DataFrame:
     """The paid, eligible lines that billing sums, with age and age band.
 
-    ``windowed=False`` keeps every service month (used by streaming totals);
-    ``lines`` substitutes another source of claim lines (a stream).
+    ``windowed=False`` keeps every service month (running totals);
+    ``extra`` adds ``beneficiary_id``, ``service_at`` or ``received_at``;
+    ``lines`` substitutes another source of claim lines, such as a stream.
     """
     raw = _lines(src) if lines is None else lines
     cond = line_is_paid() & grade_billed()
@@ -106,17 +107,15 @@ def paid_lines(
     kept = raw.filter(cond).join(
         src.procedures.select("procedure_id", "procedure_code"), "procedure_id", "inner"
     )
-    joined = kept.join(_billed_claims(src, as_of, with_received), "claim_id", "inner")
+    joined = kept.join(_billed_claims(src, as_of), "claim_id", "inner")
     age = calendar_age("birth_date", "service_at")
     cols = [
         "line_id", "provider_id", "procedure_code", "occupation",
         age.alias("age"), age_band(age).alias("age_band"),
         F.year("service_at").alias("year"), F.month("service_at").alias("month"),
         F.upper(F.col("regime_label")).alias("regime"),
-        "paid_qty", "paid_amount",
+        "paid_qty", "paid_amount", *extra,
     ]
-    if with_received:
-        cols += ["service_at", "received_at"]
     return joined.select(*cols)
 
 
@@ -214,3 +213,28 @@ def claim_quality_audit(src: Sources, as_of: datetime) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("paid_amount").alias("paid_amount"))
         .select("reason", "lines", F.col("paid_amount").cast("decimal(28,2)").alias("paid_amount"))
     )
+
+
+def late_claims_by_month(src: Sources, as_of, late_days: int = LATE_DAYS) -> DataFrame:
+    """Paid activity per service month and how much of it arrived late
+    (received more than ``late_days`` days after service)."""
+    lines = paid_lines(src, as_of, extra=("service_at", "received_at"))
+    late = F.col("received_at") > (F.col("service_at") + F.expr(f"INTERVAL {int(late_days)} DAYS"))
+    return lines.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(late.cast("long")), F.lit(0)).cast("long").alias("late_lines"),
+        F.sum("paid_amount").cast("decimal(28,2)").alias("paid_amount"),
+        F.coalesce(F.sum(F.when(late, F.col("paid_amount"))), F.lit(0).cast("decimal(28,2)"))
+        .cast("decimal(28,2)").alias("late_paid"),
+    )
+
+
+def approx_patients_per_provider(src: Sources, as_of, rsd: float = 0.01) -> DataFrame:
+    """Exact line count and HyperLogLog++ estimate of distinct patients per
+    provider; the sketch merges map-side, so no provider's patients are
+    gathered in one place."""
+    lines = paid_lines(src, as_of, extra=("beneficiary_id",))
+    return lines.groupBy("provider_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.approx_count_distinct("beneficiary_id", rsd).alias("approx_patients"),
+    )

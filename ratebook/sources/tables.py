@@ -13,6 +13,16 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(location: str, name: str) -> str:
+    """Path pattern of an extract for a file stream.
+
+    The file source needs a directory or a glob; a one-character class on
+    the last letter matches the dataset whether it is one file or a folder.
+    """
+    path = table_path(location, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one extract with its declared schema; a type mismatch fails the scan."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
@@ -26,10 +36,16 @@ class Sources:
     filters and projections of each job reach the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(
+        self, spark: SparkSession, location: str, overrides: dict[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.location = location
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(overrides or {})
+
+    def with_table(self, name: str, df: DataFrame) -> "Sources":
+        """The same extracts with ``name`` replaced by ``df`` (e.g. a stream or a subset)."""
+        return Sources(self.spark, self.location, {**self._tables, name: df})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
