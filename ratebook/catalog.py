@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.config import DEFAULT_AS_OF, OPEN_ACCOUNT_TYPE, PACKAGE_TYPE
 from ratebook.operators import eligibility
+from ratebook.operators.materialize import materialize
 from ratebook.plans import analytics as an
 from ratebook.plans import billing as bl
 from ratebook.plans import lookups as lk
@@ -107,7 +108,8 @@ def ambiguous_rate_keys(spark, location, as_of=DEFAULT_AS_OF):
 def tier_coverage(spark, location, as_of=DEFAULT_AS_OF):
     """Candidates, NULL rates and winners contributed by each tier."""
     src = _src(spark, location)
-    return rp.tier_coverage(spark, tr.candidate_rates(src, _ts(as_of)), _rates(src, as_of))
+    candidates = materialize(tr.candidate_rates(src, _ts(as_of)))
+    return rp.tier_coverage(spark, candidates, rt.resolve(candidates, src.occupation_map))
 
 
 # --- eligibility and lookups --------------------------------------------------

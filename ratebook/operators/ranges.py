@@ -12,21 +12,36 @@ def priced_items(items: DataFrame, procedures: DataFrame) -> DataFrame:
     return items.join(procs, "procedure_id", "inner")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores before a large fan-out.
+
+    A range contract expands into up to a whole price list, and contracts of
+    one hot provider or price list would otherwise expand inside the few
+    tasks that scanned them.  An explicit partition count keeps adaptive
+    execution from merging the partitions back.
+    """
+    spark = df.sparkSession
+    return df.repartition(spark.sparkContext.defaultParallelism)
+
+
 def expand_code_ranges(contracts: DataFrame, items: DataFrame) -> DataFrame:
     """Each contract meets the items of its price list whose code lies in
     [code_from, code_to], compared as binary text.
 
     The price list is the equi-join key and the bounds a residual condition,
-    so Spark hash-joins (broadcasting the item catalogue when it is small) and
-    never falls back to a nested loop; a reversed range matches nothing.
-    Contracts are renamed apart from the item columns by the caller.
+    so Spark never falls back to a nested loop; a reversed range matches
+    nothing.  The items are a reference catalogue of fixed size (it does not
+    grow with providers or claims), so they are broadcast and the contracts,
+    spread evenly, stream past them: the skew of the most used price list
+    never lands on one task.
     """
+    contracts = spread(contracts)
     cond = [
         contracts["price_list_id"] == items["item_price_list_id"],
         items["procedure_code"] >= contracts["code_from"],
         items["procedure_code"] <= contracts["code_to"],
     ]
-    return contracts.join(items, cond, "inner")
+    return contracts.join(F.broadcast(items), cond, "inner")
 
 
 def item_side(items: DataFrame) -> DataFrame:

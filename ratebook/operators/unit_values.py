@@ -43,23 +43,20 @@ def attach_unit_values(
     small catalogue, so Spark broadcasts them and the three lookups run inside
     one pipelined stage.
     """
+    # One projection of the catalogue for every kind, so the three lookups
+    # (and every tier of a query) share one broadcast.
     versions = unit_values.select("table_id", "unit_value", "valid_to")
+    current_tables = None
+    if unit_tables is not None:
+        current_tables = unit_tables.select("table_id")
     for kind in kinds:
         tid = f"{kind}_table_id"
-        uv = versions.select(
-            F.col("table_id").alias(f"__{kind}_tid"),
-            F.col("unit_value").alias(f"{kind}_value"),
-            F.col("valid_to").alias(f"__{kind}_vto"),
-        )
-        if unit_tables is None:
-            df = df.join(uv, df[tid] == uv[f"__{kind}_tid"], "left").filter(
-                _valid(f"__{kind}_vto", validity, as_of)
-            )
+        v = versions.alias(f"__{kind}")
+        vt, vv, vend = (F.col(f"__{kind}.{c}") for c in ("table_id", "unit_value", "valid_to"))
+        if current_tables is None:
+            df = df.join(v, df[tid] == vt, "left").filter(_valid(vend, validity, as_of))
         else:
-            headers = unit_tables.select(F.col("table_id").alias(f"__{kind}_hid"))
-            current = uv.filter(_valid(f"__{kind}_vto", validity, as_of)).join(
-                headers, F.col(f"__{kind}_tid") == F.col(f"__{kind}_hid"), "left_semi"
-            )
-            df = df.join(current, df[tid] == current[f"__{kind}_tid"], "inner")
-        df = df.drop(f"__{kind}_tid", f"__{kind}_vto")
+            df = df.join(current_tables, df[tid] == current_tables["table_id"], "left_semi")
+            df = df.join(v, df[tid] == vt, "inner").filter(_valid(vend, validity, as_of))
+        df = df.withColumn(f"{kind}_value", vv).drop(vt).drop(vv).drop(vend)
     return df

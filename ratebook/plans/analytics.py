@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import join_null_safe
+from ratebook.operators.materialize import materialize
 from ratebook.operators.stats import network_stats, provider_means
 
 # Scale factor turning a median absolute deviation into a normal-consistent
@@ -29,8 +30,10 @@ def paid_amount_anomalies(lines: DataFrame, threshold: float = 3.5, accuracy: in
     absolute deviation stands in.  Lines with a quantity of 0 have no unit
     price and are not scored.
     """
-    priced = lines.filter(F.col("paid_qty") > 0).withColumn(
-        "unit_price", (F.col("paid_amount") / F.col("paid_qty")).cast("double")
+    priced = materialize(
+        lines.filter(F.col("paid_qty") > 0).withColumn(
+            "unit_price", (F.col("paid_amount") / F.col("paid_qty")).cast("double")
+        )
     )
     proc = priced.groupBy("procedure_code").agg(
         F.percentile_approx("unit_price", 0.5, accuracy).alias("procedure_median"),
@@ -82,7 +85,7 @@ def expected_rate_model(
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    positive = rates.filter(F.col("rate") > 0)
+    positive = materialize(rates.filter(F.col("rate") > 0))
     proc = positive.groupBy("procedure_code").agg(
         F.avg(F.log(F.col("rate").cast("double"))).alias("__proc_log")
     )
@@ -146,7 +149,7 @@ def provider_peer_clusters(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    pm = provider_means(rates, ["procedure_code"])
+    pm = materialize(provider_means(rates, ["procedure_code"]))
     st = network_stats(pm, ["procedure_code"])
     n_providers = pm.agg(F.countDistinct("provider_id").alias("n")).first()["n"] or 0
     common = st.filter(F.col("providers") >= F.lit(n_providers * min_share)).select(

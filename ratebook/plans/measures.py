@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import join_null_safe
+from ratebook.operators.materialize import materialize
 from ratebook.operators.ranking import median_within, rank_within
 from ratebook.operators.stats import (
     named_extremes,
@@ -55,7 +56,7 @@ def network_max(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 def network_median(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Exact median of provider means; providers without a rate do not count."""
-    pm = provider_means(rates, by)
+    pm = materialize(provider_means(rates, by))
     return median_within(pm, by, "provider_mean", "provider_id", "network_median")
 
 
@@ -68,7 +69,7 @@ def _above_counts(pm: DataFrame, st: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def providers_above_mean(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Providers whose mean is strictly above the network mean (exact compare)."""
-    pm = provider_means(rates, by)
+    pm = materialize(provider_means(rates, by))
     st = network_stats(pm, by)
     return _above_counts(pm, st, by)
 
@@ -89,7 +90,7 @@ def highest_rate_provider(rates: DataFrame, providers: DataFrame, by: Sequence[s
 
 def compare_to_network(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Each provider mean beside the network mean: ABOVE, EQUAL or BELOW."""
-    pm = provider_means(rates, by)
+    pm = materialize(provider_means(rates, by))
     beside = with_network_mean(pm, network_stats(pm, by), by)
     position = (
         F.when(F.col("provider_mean") > F.col("network_mean"), "ABOVE")
@@ -119,7 +120,7 @@ def network_kpis(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY)
     through exchange reuse.
     """
     by = list(by)
-    pm = provider_means(rates, by)
+    pm = materialize(provider_means(rates, by))
     st = network_stats(pm, by)
     out = join_null_safe(st, _above_counts(pm, st, by), by, "left")
     out = join_null_safe(out, median_within(pm, by, "provider_mean", "provider_id", "network_median"), by, "left")
@@ -139,7 +140,7 @@ def network_kpis(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY)
 
 def provider_ranking(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Providers numbered by mean ascending (ties by id) within each group."""
-    pm = provider_means(rates, by)
+    pm = materialize(provider_means(rates, by))
     beside = with_network_mean(pm, network_stats(pm, by), by)
     ranked = rank_within(beside, by, "provider_mean", "provider_id", "rank", "__n")
     return ranked.join(_names(providers), "provider_id", "left").select(

@@ -16,6 +16,7 @@ from ratebook.config import (
 )
 from ratebook.functions.claims import window_months
 from ratebook.operators.joins import join_null_safe
+from ratebook.operators.materialize import materialize
 from ratebook.operators.stats import exact_mean, network_stats, provider_means
 from ratebook.plans.billing import billed_providers
 from ratebook.plans.measures import BY, network_kpis, segment_rates
@@ -123,6 +124,7 @@ def network_kpis_rollup(rates: DataFrame, providers: DataFrame) -> DataFrame:
     Both levels come from one provider-mean plan grouped two ways; the
     state-level cards equal slice_model for that single state.
     """
+    rates = materialize(rates)
     with_state = rates.join(_state_of(providers), "provider_id", "left")
     per_state = network_kpis(with_state, providers, ["state", "procedure_code"])
     overall = network_kpis(rates, providers).withColumn("state", F.lit("ALL"))
@@ -276,7 +278,7 @@ def provider_concentration(billing: DataFrame) -> DataFrame:
 
 def renegotiation_targets(rates: DataFrame, billing: DataFrame) -> DataFrame:
     """Providers priced above the network mean for procedures they bill."""
-    pm = provider_means(rates, BY)
+    pm = materialize(provider_means(rates, BY))
     st = network_stats(pm, BY)
     beside = join_null_safe(pm, st.select("procedure_code", "network_mean"), BY, "inner").filter(
         F.col("provider_mean") > F.col("network_mean")
