@@ -349,8 +349,16 @@ def model_csv_roundtrip(src: Sources, as_of: datetime, target: str) -> DataFrame
 
     path = f"{target}/csv/resolved_rates/v={new_load_id()}"
     write_model_csv(resolved_rates(src, as_of), path)
+    append_log(src.spark, target, path.rsplit("=", 1)[-1], "csv_resolved_rates", as_of, path)
     return read_model_csv(src.spark, path, "resolved_rates")
 
 
+def latest_csv_path(target: str) -> str:
+    """Folder of the newest CSV export below ``target`` (local paths only)."""
+    from pathlib import Path
+
+    return str(sorted(Path(f"{target}/csv/resolved_rates").iterdir())[-1])
+
+
 def window_of(as_of: datetime) -> list[int]:
     return [_yyyymm(y, m) for y, m in window_months(as_of)]

@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "escapeQuotes": "false",
     "nullValue": "",
     "emptyValue": "",
+    # Blanks are data (occupation codes and names carry them): keep them.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
