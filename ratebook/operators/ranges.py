@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.config import BROADCAST_MAX_ROWS
+from ratebook.operators.joins import fits_broadcast
+
 
 def priced_items(items: DataFrame, procedures: DataFrame) -> DataFrame:
     """Price-list items with their procedure code; unknown procedures drop out."""
@@ -24,24 +27,30 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(spark.sparkContext.defaultParallelism)
 
 
-def expand_code_ranges(contracts: DataFrame, items: DataFrame) -> DataFrame:
+def expand_code_ranges(
+    contracts: DataFrame, items: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Each contract meets the items of its price list whose code lies in
     [code_from, code_to], compared as binary text.
 
     The price list is the equi-join key and the bounds a residual condition,
     so Spark never falls back to a nested loop; a reversed range matches
-    nothing.  The items are a reference catalogue of fixed size (it does not
-    grow with providers or claims), so they are broadcast and the contracts,
-    spread evenly, stream past them: the skew of the most used price list
-    never lands on one task.
+    nothing.  The items are a reference catalogue that does not grow with
+    providers or claims.  When they are proven to fit ``max_broadcast_rows``
+    they are broadcast and the contracts, spread evenly, stream past them, so
+    the skew of the most used price list never lands on one task.  A larger
+    catalogue is joined by shuffle on the price list, where adaptive
+    execution splits the partitions of a hot price list.
     """
-    contracts = spread(contracts)
+    small = fits_broadcast(items, max_broadcast_rows)
+    if small:
+        contracts = spread(contracts)
     cond = [
         contracts["price_list_id"] == items["item_price_list_id"],
         items["procedure_code"] >= contracts["code_from"],
         items["procedure_code"] <= contracts["code_to"],
     ]
-    return contracts.join(F.broadcast(items), cond, "inner")
+    return contracts.join(F.broadcast(items) if small else items, cond, "inner")
 
 
 def item_side(items: DataFrame) -> DataFrame:

@@ -128,3 +128,25 @@ def test_range_bounds_are_inclusive_text(spark):
     src = pricing_sources(spark, [row, reversed_row], items=items, procedures=procs)
     codes = sorted(r["procedure_code"] for r in tiers.range_rates(src, AS_OF).collect())
     assert codes == ["2.01.01.001", "2.01.01.005"]
+
+
+def test_range_join_by_shuffle_matches_broadcast(spark):
+    from ratebook.operators.ranges import expand_code_ranges
+
+    contracts = spark.createDataFrame(
+        [(1, 7, "2.01.01.001", "2.01.01.005"), (2, 7, "2.01.01.005", "2.01.01.001"),
+         (3, 8, "0", "9"), (4, None, "0", "9"), (5, 7, None, "9"), (6, 7, "2.01.01.001", "2.01.01.001")],
+        "contract_id int, price_list_id int, code_from string, code_to string",
+    )
+    items = spark.createDataFrame(
+        [(100, 7, "2.01.01.001"), (101, 7, "2.01.01.005"), (102, 7, "2.01.01.006"),
+         (103, 7, None), (104, 9, "2.01.01.002"), (100, 7, "2.01.01.001")],
+        "item_id int, item_price_list_id int, procedure_code string",
+    )
+
+    def pairs(df):
+        return sorted((r["contract_id"], r["item_id"]) for r in df.collect())
+
+    by_broadcast = pairs(expand_code_ranges(contracts, items))
+    by_shuffle = pairs(expand_code_ranges(contracts, items, max_broadcast_rows=0))
+    assert by_broadcast == by_shuffle == [(1, 100), (1, 100), (1, 101), (6, 100), (6, 100)]
