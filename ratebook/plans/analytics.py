@@ -32,7 +32,7 @@ def paid_amount_anomalies(lines: DataFrame, threshold: float = 3.5, accuracy: in
     """
     priced = materialize(
         lines.filter(F.col("paid_qty") > 0).withColumn(
-            "unit_price", (F.col("paid_amount") / F.col("paid_qty")).cast("double")
+            "unit_price", F.col("paid_amount").cast("double") / F.col("paid_qty").cast("double")
         )
     )
     proc = priced.groupBy("procedure_code").agg(

@@ -209,7 +209,7 @@ def production_share(rates: DataFrame, billing: DataFrame) -> DataFrame:
     # At most two rows remain, so a whole-table window over them is free.
     total = F.sum("providers").over(Window.partitionBy())
     return counts.select(
-        "has_production", "providers", (F.col("providers") / total).cast("double").alias("share")
+        "has_production", "providers", (F.col("providers").cast("double") / total.cast("double")).alias("share")
     )
 
 
@@ -243,7 +243,7 @@ def age_band_mix(billing: DataFrame) -> DataFrame:
     )
     total = F.col("ped_qty") + F.col("adult_qty")
     return out.withColumn(
-        "ped_share", F.when(total != 0, (F.col("ped_qty") / total).cast("double"))
+        "ped_share", F.when(total != 0, F.col("ped_qty").cast("double") / total.cast("double"))
     )
 
 
@@ -267,7 +267,7 @@ def provider_concentration(billing: DataFrame) -> DataFrame:
     )
     totals = per_provider.groupBy("procedure_code").agg(F.sum("__paid").alias("__total"))
     shares = join_null_safe(per_provider, totals, ["procedure_code"], "inner").withColumn(
-        "__share", (F.col("__paid") / F.col("__total")).cast("double")
+        "__share", F.col("__paid").cast("double") / F.col("__total").cast("double")
     )
     return shares.groupBy("procedure_code").agg(
         F.count(F.lit(1)).alias("providers"),
@@ -363,7 +363,7 @@ def billed_vs_negotiated(link: DataFrame) -> DataFrame:
         F.sum("paid_amount").cast("decimal(38,2)").alias("paid_amount"),
         F.avg("mean_rate").cast("double").alias("negotiated"),
     )
-    unit = F.when(F.col("paid_qty") != 0, (F.col("paid_amount") / F.col("paid_qty")).cast("double"))
+    unit = F.when(F.col("paid_qty") != 0, F.col("paid_amount").cast("double") / F.col("paid_qty").cast("double"))
     return out.withColumn("unit_paid", unit).withColumn(
         "gap", F.col("unit_paid") - F.col("negotiated")
     ).select("provider_id", "procedure_code", "paid_qty", "paid_amount", "unit_paid",
@@ -380,6 +380,6 @@ def unpriced_billing(link: DataFrame) -> DataFrame:
         F.sum("paid_amount").cast(AMOUNT).alias("total_paid"),
     ).filter(F.col("unmatched_keys") > 0)
     share = F.when(
-        F.col("total_paid") != 0, (F.col("unmatched_paid") / F.col("total_paid")).cast("double")
+        F.col("total_paid") != 0, F.col("unmatched_paid").cast("double") / F.col("total_paid").cast("double")
     )
     return out.withColumn("unmatched_share", share)
