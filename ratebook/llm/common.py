@@ -65,12 +65,17 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
+def _power_table(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """At least ``count`` powers of ``base``, from a table that is kept."""
+    return _power_table(base, 1 << max(21, count.bit_length()))[:count]
+
+
 def joined_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes with a space behind each, and where each text starts."""
     coded = [t.encode() for t in texts]
@@ -78,18 +83,26 @@ def joined_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b" ".join([*coded, b""]), np.uint8), np.cumsum(sizes) - sizes
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word between ASCII white space, and the words of each text.
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which span_hashes gets the hash of any span of the bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
 
-    All words are hashed at once: the value of a word is the difference of two
-    running sums over the bytes, moved back by the word's position.
+def span_hashes(sums: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte spans; equal spans have equal hashes wherever they lie.
+
+    The value of a span is the difference of two running sums, moved back by its position.
     """
+    return mix((sums[ends] - sums[begins]) * _powers(_BASE_INVERSE, len(sums))[begins])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word between ASCII white space, and the words of each text."""
     space = _SPACE[data]
     edge = np.flatnonzero(np.diff(space, prepend=True, append=True))
     begins, ends = edge[::2], edge[1::2]
-    size = 1 << max(20, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[begins]) * _powers(_BASE_INVERSE, size)[begins]
+    hashes = span_hashes(byte_sums(data), begins, ends)
     counts = np.diff(np.searchsorted(begins, np.append(starts, len(data))))
-    return mix(hashes), counts
+    return hashes, counts

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.common import read, tokenizer_file
 from ratebook.llm.embedding_dedup import near_vectors
+from ratebook.llm.near_dedup import near_duplicate_groups
 from ratebook.llm.packing import pack_documents
 from ratebook.llm.piece_coding import piece_codes
 from ratebook.llm.private_data import private_spans
 from ratebook.llm.quality_model import FactorisationMachine, score_quality, train_quality_model
 from ratebook.llm.quality_rules import line_first_quality
+from ratebook.llm.suffix_dedup import remove_repeated_text
 from ratebook.llm.token_counts import document_lengths, flat_token_blocks
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -66,3 +68,13 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
     """Groups of near-duplicate embeddings within each label."""
     return near_vectors(read(spark, location, "embeddings"))
+
+
+def document_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of copied and nearly copied documents."""
+    return near_duplicate_groups(read(spark, location, "documents"))
+
+
+def repeated_text(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without the long strings that occur earlier."""
+    return remove_repeated_text(read(spark, location, "documents")).drop("kept")
