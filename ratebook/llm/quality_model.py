@@ -186,7 +186,6 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: Sequen
     Returns doc_id, score and predicted (1 from KEEP_SCORE on), one row per
     input row.  Null and empty texts are scored by their structure alone.
     """
-
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,3 +202,25 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: Sequen
                 )
 
     return _inputs(docs, metadata).mapInArrow(score, "doc_id long, score double, predicted int")
+
+
+def keep_good(docs: DataFrame, model: FactorisationMachine, metadata: Sequence[str] = ()) -> DataFrame:
+    """The rows whose text the model does not reject, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text, numbers = docs.columns.index("text"), [docs.columns.index(m) for m in metadata]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [batch.column(k).cast(pa.float64()).fill_null(0).to_numpy(zero_copy_only=False) for k in numbers]
+            inputs = pa.RecordBatch.from_arrays(
+                [
+                    pa.nulls(batch.num_rows, pa.int64()),
+                    batch.column(text).fill_null(""),
+                    pa.array(list(np.stack(values, axis=1)) if values else [[]] * batch.num_rows, pa.list_(pa.float64())),
+                ],
+                names=["doc_id", "text", "metadata"],
+            )
+            good = [shared.value.score(*block) >= KEEP_SCORE for _, *block in _blocks(inputs)]
+            yield batch.filter(pa.array(np.concatenate(good))) if good else batch
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.common import read, tokenizer_file
 from ratebook.llm.embedding_dedup import near_vectors
+from ratebook.llm.license_scan import find_licenses, known_licenses
 from ratebook.llm.near_dedup import near_duplicate_groups
 from ratebook.llm.packing import pack_documents
 from ratebook.llm.piece_coding import piece_codes
@@ -78,3 +79,8 @@ def document_groups(spark: SparkSession, location: str) -> DataFrame:
 def repeated_text(spark: SparkSession, location: str) -> DataFrame:
     """What is left of each document without the long strings that occur earlier."""
     return remove_repeated_text(read(spark, location, "documents")).drop("kept")
+
+
+def licenses(spark: SparkSession, location: str) -> DataFrame:
+    """Licences that documents are, or give notice of in a line."""
+    return find_licenses(read(spark, location, "documents"), known_licenses(spark))

@@ -30,6 +30,7 @@ SHARD_BYTES = 4 << 20
 # Type of each value that describes a stretch: hash of its anchor, hash of its
 # bytes, document, checksum of the document's text, first window and windows.
 _STRETCH = (("anchor", "<u4"), ("content", "<u8"), ("doc", "<i8"), ("crc", "<u4"), ("first", "<u4"), ("windows", "u1"))
+_NO_ID = -(1 << 63)
 _SPAN = "doc long, crc long, first long, last long"
 
 
@@ -201,51 +202,50 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield spans(pd.concat(held))
 
 
+def _rest(text: str, spans: list[dict] | None) -> tuple[bytes, int]:
+    """The bytes outside the spans, and the number of maximal runs that the spans make up."""
+    data, left, at, runs, end = text.encode(), [], 0, 0, -1
+    for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
+        if first > end:
+            left.append(data[at:first])
+            runs += 1
+        end = at = max(end, last)
+    return b"".join([*left, data[at:]]), runs
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, kept = [], []
-        for doc_id, text, spans in zip(*(batch.column(k) for k in range(3))):
-            data = text.as_py().encode()
-            merged: list[list[int]] = []
-            for first, last in sorted((s["first"], s["last"]) for s in spans.as_py() or ()):
-                if merged and first <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], last)
-                else:
-                    merged.append([first, last])
-            at, left = 0, []
-            for first, last in merged:
-                left.append(data[at:first])
-                at = last
-            rest = b"".join([*left, data[at:]])
-            digest = hashlib.sha256(rest).hexdigest()
-            rows.append((doc_id.as_py(), len(data), len(data) - len(rest), len(merged), digest))
-            kept.append(rest)
+        rows = []
+        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
+            rest, runs = _rest(text, spans)
+            size = len(text.encode())
+            rows.append((doc_id, size, size - len(rest), runs, hashlib.sha256(rest).hexdigest()))
         columns = list(zip(*rows)) or [()] * 5
         types = pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, t) for c, t in zip(columns, types)), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
+            [pa.array(c, t) for c, t in zip(columns, types)],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
         )
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
-    """Remove each byte that lies in a 100-byte string which also starts earlier.
+def _keys() -> list:
+    """Document and checksum of its text; a null doc_id comes before all others."""
+    return [
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("crc"),
+    ]
 
-    "Earlier" means in a document of smaller doc_id, or further left in the same
-    document; all strings are judged on the input.  Returns one row per input
-    row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256
-    and kept (the bytes that are left, which may cut a character in two).
 
-    Null texts count as empty.  Rows equal in doc_id and text are one document.
-    Different texts of one doc_id are ordered by their checksum; a null doc_id
-    comes before all others.
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Byte spans covered by 100-byte strings that also start earlier: doc, crc and spans.
+
+    "Earlier" means in a document of smaller doc_id, or further left in the same
+    document; all strings are judged on the input.  Spans may overlap.  Rows
+    equal in doc_id and text are one document.  Different texts of one doc_id
+    are ordered by their checksum.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lowest = F.lit(-(1 << 63))
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), lowest).alias("doc"), F.crc32(text).alias("crc"), text.alias("text")
-    )
+    texts = docs.select(*_keys(), F.coalesce("text", F.lit("")).alias("text"))
     packed = "shard int, " + ", ".join(f"{name} binary" for name, _ in _STRETCH)
     described = texts.select("doc", "text").mapInArrow(_describe(shards), packed)
     compared = materialize(
@@ -258,12 +258,44 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     parts = once.select("doc", "crc", "text", "spans").mapInArrow(
         _cut_out, "doc long, crc long, first long, anchor long, bytes binary"
     )
-    searched = (
-        parts.repartition(shards, "anchor").sortWithinPartitions("anchor").mapInPandas(_search, _SPAN)
-    )
+    searched = parts.repartition(shards, "anchor").sortWithinPartitions("anchor").mapInPandas(_search, _SPAN)
 
     spans = compared.where("anchor is null").drop("anchor").union(searched)
-    removed = spans.groupBy("doc", "crc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    result = texts.join(removed, ["doc", "crc"], "left").select("doc", "text", "spans")
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return result.mapInArrow(_remove, schema).withColumn("doc_id", F.nullif("doc_id", lowest))
+    return spans.groupBy("doc", "crc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+
+
+def remove_repeated_text(docs: DataFrame) -> DataFrame:
+    """Measure what is left of each document without the strings that occur earlier.
+
+    Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (maximal
+    removed runs) and kept_sha256 (digest of the remaining bytes).  Null texts
+    count as empty.
+    """
+    texts = docs.select(*_keys(), F.coalesce("text", F.lit("")).alias("text"))
+    result = texts.join(repeated_spans(docs), ["doc", "crc"], "left").select("doc", "text", "spans")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    return result.mapInArrow(_remove, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+
+
+def replace_repeated_text(docs: DataFrame) -> DataFrame:
+    """The documents without the strings that occur earlier, with all their columns.
+
+    Characters of which only some bytes are left go too.  Documents that were
+    repeated as a whole are dropped; those that were empty before stay.
+    """
+    names = [f"column_{k}" for k in range(len(docs.columns))]
+    own_names, at = docs.columns, docs.columns.index("text")
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keep = batch.column(at).to_pylist(), []
+            for k, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                if spans:
+                    texts[k] = _rest(texts[k], spans)[0].decode(errors="ignore")
+                keep.append(not spans or bool(texts[k]))
+            columns = [*batch.columns[:at], pa.array(texts, batch.column(at).type), *batch.columns[at + 1 : -1]]
+            yield pa.RecordBatch.from_arrays(columns, names=own_names).filter(pa.array(keep, pa.bool_()))
+
+    keyed = docs.select("*", *_keys()).toDF(*names, "doc", "crc")
+    joined = keyed.join(repeated_spans(docs), ["doc", "crc"], "left")
+    return joined.select(*names, "spans").mapInArrow(rewrite, docs.schema)
