@@ -131,14 +131,19 @@ def _verify(threshold: float):
 
 
 def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a bucket worth an exact look: each member with the closest of another component."""
+    """Pairs of a bucket worth an exact look: each member with the closest of another component.
+
+    Members of a bucket's largest component are only looked up, as every pair
+    of two components has an end outside of it.
+    """
     for batch in batches:
         pairs: set[tuple[int, int]] = set()
         for members in batch.column(0):
             rows = members.values
             ids, component = (rows.field(k).to_numpy() for k in (0, 1))
             darts = np.frombuffer(b"".join(rows.field(2).to_pylist()), "<u2").reshape(len(ids), -1)
-            for k in range(len(ids)):
+            names, sizes = np.unique(component, return_counts=True)
+            for k in np.flatnonzero(component != names[sizes.argmax()]):
                 agree = (darts == darts[k]).mean(axis=1)
                 agree[component == component[k]] = 0
                 for j in np.argsort(-agree, kind="stable")[:CLOSEST]:
@@ -148,13 +153,9 @@ def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _candidates(members: DataFrame, signed: DataFrame, groups: DataFrame | None, step: int) -> DataFrame:
+def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame, step: int) -> DataFrame:
     """Pairs to verify in buckets whose members are not yet in one component."""
-    if groups is None:
-        own = members.withColumn("component", F.col("id"))
-    else:
-        own = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        own = own.withColumn("component", F.coalesce("component", "id"))
+    own = members.join(labels, "id")
     size = own.groupBy("key").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     )
@@ -188,29 +189,35 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
             F.min("id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("darts").alias("darts")
         )
     )
-    copies = signed.select("digest", F.col("id").alias("b")).join(first.select("digest", "id"), "digest")
-    links = materialize(copies.where("b <> id").select(F.col("id").alias("a"), "b"))
 
     keyed = first.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(keyed.join(shared, "key"))
     # Whole texts of the documents that share a bucket, read once for all rounds.
     held = materialize(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]))
-    groups, tested, step = None, None, 0
+    labels, tested, step = held.select("id", F.col("id").alias("component")), None, 0
     while True:
-        pairs = _candidates(members, first, groups, step)
+        pairs = _candidates(members, first, labels, step)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
         tested = pairs if tested is None else tested.union(pairs)
-        found = materialize(_verified(pairs, held, threshold))
-        if step and found.isEmpty():
+        found = _verified(pairs, held, threshold)
+        # Links between texts become links between the components that these are in so far.
+        found = found.join(labels.toDF("a", "u"), "a").join(labels.toDF("b", "v"), "b")
+        found = materialize(found.select("u", "v").distinct())
+        if found.isEmpty():
             break
-        links = links.union(found)
-        groups = materialize(connected_components(links, "a", "b"))
+        merged = connected_components(found, "u", "v").toDF("component", "lowest")
+        labels = labels.join(merged, "component", "left")
+        labels = materialize(labels.select("id", F.coalesce("lowest", "component").alias("component")))
         step += 1
+    # Copies take the component of the first text of their kind.
+    component = F.coalesce("component", "first")
+    named = first.select("digest", F.col("id").alias("first")).join(labels.toDF("first", "component"), "first", "left")
+    copies = signed.select("id", "digest").join(named, "digest").groupBy("id").agg(F.min(component).alias("component"))
+    every = texts.select("id").distinct().join(copies, "id", "left")
     component = F.coalesce("component", "id")
-    every = texts.select("id").distinct().join(groups.withColumnRenamed("node", "id"), "id", "left")
     return every.select(
         F.col("id").alias("doc_id"), component.alias("component_id"), (component == F.col("id")).alias("kept")
     )
