@@ -428,6 +428,14 @@ def refresh_model(spark, location, as_of=DEFAULT_AS_OF, target=None):
     return md.refresh_model(_src(spark, location), _ts(as_of), _target(spark, location, target))
 
 
+def last_refresh(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """When the model was last loaded, as a label; an unloaded model is loaded first."""
+    target = _target(spark, location, target)
+    if not md.has_loads(spark, target):
+        md.refresh_model(_src(spark, location), _ts(as_of), target)
+    return md.last_refresh(spark, target)
+
+
 def backfill_billing_history(spark, location, first="2024-01", last="2024-12", target=None):
     """Billing summaries at each month start, one partition per month."""
     return md.backfill_billing_history(_src(spark, location), first, last,

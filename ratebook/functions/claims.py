@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratebook.config import ADULT_AGE, ADULT_BAND, BILLING_MONTHS, PEDIATRIC_BAND
+from ratebook.functions.validity import ts
 
 
 def age_band(age: Column | str) -> Column:
@@ -50,4 +51,10 @@ def window_months(as_of: datetime, months: int = BILLING_MONTHS) -> list[tuple[i
 def in_window(col: Column | str, as_of: datetime, months: int = BILLING_MONTHS) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     start, end = window_bounds(as_of, months)
-    return col.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    return col.between(ts(start), ts(end))
+
+
+def after_month_close(col: Column | str) -> Column:
+    """Later than midnight of the month's last day, where a window that ends in this month closes."""
+    col = F.col(col) if isinstance(col, str) else col
+    return col > F.last_day(col).cast("timestamp_ntz")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 
 def ts(value: datetime | str) -> Column:
-    """A zone-free timestamp literal."""
-    if isinstance(value, str):
-        value = datetime.fromisoformat(value)
+    """A zone-free timestamp literal; the same in every process and session time zone."""
+    if isinstance(value, datetime):
+        value = value.replace(tzinfo=None).isoformat()
     return F.lit(value).cast("timestamp_ntz")
 
 

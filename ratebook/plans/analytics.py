@@ -143,8 +143,10 @@ def provider_peer_clusters(
 
     A profile holds, for every common procedure (priced by at least
     ``min_share`` of priced providers), the log of the provider's mean over
-    the network mean; procedures the provider does not price count as the
-    network level (0).  K-means (MLlib) groups the profiles.
+    the network mean, within a factor of ``e`` so that one outlier does not
+    take a cluster; procedures the provider does not price, or that have no
+    positive rate, count as the network level (0).  Every priced provider is
+    returned, also one without any common procedure.  K-means (MLlib) groups the profiles.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -165,17 +167,25 @@ def provider_peer_clusters(
             F.lit(0.0).alias("mean_log_ratio"),
         )
     dims = int(dims) + 1
-    cells = join_null_safe(pm, indexed, ["procedure_code"], "inner").select(
-        "provider_id", "__idx",
-        F.log(F.col("provider_mean").cast("double") / F.col("network_mean").cast("double"))
-        .alias("__lr"),
+    priced = join_null_safe(pm, indexed, ["procedure_code"], "inner").filter(
+        (F.col("provider_mean") > 0) & (F.col("network_mean") > 0)
+    )
+    ratio = F.log(F.col("provider_mean").cast("double") / F.col("network_mean").cast("double"))
+    cells = priced.select(
+        "provider_id", "__idx", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)).alias("__lr")
     )
     profiles = cells.groupBy("provider_id").agg(
         F.map_from_entries(F.collect_list(F.struct("__idx", "__lr"))).alias("__m"),
         F.count(F.lit(1)).alias("profile_size"),
         F.avg("__lr").alias("mean_log_ratio"),
     )
-    dense = profiles.withColumn(
+    every = join_null_safe(pm.select("provider_id").distinct(), profiles, ["provider_id"], "left")
+    every = every.select(
+        "provider_id", "__m",
+        F.coalesce("profile_size", F.lit(0)).alias("profile_size"),
+        F.coalesce("mean_log_ratio", F.lit(0.0)).alias("mean_log_ratio"),
+    )
+    dense = every.withColumn(
         "features",
         array_to_vector(
             F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.config import (
@@ -35,8 +35,8 @@ ENRICHED_COLUMNS = (
 )
 
 
-def _claim_headers(src: Sources) -> DataFrame:
-    return src.once("claims").select(
+def _claim_headers(src: Sources, where: Column | None = None) -> DataFrame:
+    return src.once("claims", where).select(
         "claim_id", "batch_id",
         F.col("original_batch_id").isNotNull().alias("is_resubmission"),
         "status", "regime_code", "regime_label", "beneficiary_id",
@@ -44,8 +44,9 @@ def _claim_headers(src: Sources) -> DataFrame:
     )
 
 
-def _lines(src: Sources) -> DataFrame:
-    return src.once("claim_lines")
+def _lines(src: Sources, where: Column | None = None) -> DataFrame:
+    """One copy of each line, dealt out by claim for the join with the headers."""
+    return src.once("claim_lines", where, together="claim_id")
 
 
 def enrich_claim_lines(src: Sources) -> DataFrame:
@@ -72,17 +73,22 @@ def grade_billed():
     return excluding("grade_type", EXCLUDED_GRADES)
 
 
+def billable_payees(src: Sources, as_of) -> DataFrame:
+    """Ids of the providers whose claims billing counts at ``as_of``."""
+    return eligible_providers(src.providers, src.provider_holds, "billing", as_of).select("provider_id")
+
+
 def _billed_claims(src: Sources, as_of) -> DataFrame:
-    """Paid, original claims of eligible payees with a known regime and patient."""
-    claims = _claim_headers(src).filter(
+    """Paid, original claims with a known regime and patient; of eligible payees, if ``as_of`` is given."""
+    claims = _claim_headers(
+        src,
         (F.col("status") == PAID_STATUS)
-        & ~F.col("is_resubmission")
-        & F.col("regime_code").isNotNull()
-    )
-    payees = eligible_providers(src.providers, src.provider_holds, "billing", as_of).select(
-        "provider_id"
+        & F.col("original_batch_id").isNull()
+        & F.col("regime_code").isNotNull(),
     )
-    claims = claims.join(payees, "provider_id", "left_semi").join(
+    if as_of is not None:
+        claims = claims.join(billable_payees(src, as_of), "provider_id", "left_semi")
+    claims = claims.join(
         src.beneficiaries.select("beneficiary_id", "birth_date"), "beneficiary_id", "inner"
     )
     return claims.select(
@@ -96,15 +102,15 @@ def paid_lines(
 ) -> DataFrame:
     """The paid, eligible lines that billing sums, with age and age band.
 
-    ``windowed=False`` keeps every service month (running totals);
+    ``windowed=False`` keeps every service month (running totals); without
+    ``as_of`` the lines of all payees are kept;
     ``extra`` adds ``beneficiary_id``, ``service_at`` or ``received_at``;
     ``lines`` substitutes another source of claim lines, such as a stream.
     """
-    raw = _lines(src) if lines is None else lines
     cond = line_is_paid() & grade_billed()
     if windowed:
         cond = cond & in_window("service_at", as_of)
-    kept = raw.filter(cond).join(
+    kept = (_lines(src, cond) if lines is None else lines.filter(cond)).join(
         src.procedures.select("procedure_id", "procedure_code"), "procedure_id", "inner"
     )
     joined = kept.join(_billed_claims(src, as_of), "claim_id", "inner")

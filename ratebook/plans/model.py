@@ -77,6 +77,16 @@ def read_log(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(f"{target}/refresh_log")
 
 
+def has_loads(spark: SparkSession, target: str) -> bool:
+    """Whether any load has been written to the refresh log."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return not read_log(spark, target).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def latest_load(spark: SparkSession, target: str, job: str):
     """The newest refresh-log row of ``job`` (one small row), or None."""
     rows = (

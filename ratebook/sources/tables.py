@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratebook.sources.schemas import REDELIVERED, SCHEMAS
 
@@ -52,15 +52,20 @@ class Sources:
             self._tables[name] = read_table(self.spark, self.location, name)
         return self._tables[name]
 
-    def once(self, name: str) -> DataFrame:
+    def once(self, name: str, where: Column | None = None, together: str | None = None) -> DataFrame:
         """The table with re-delivered rows reduced to one copy.
 
-        Copies share their key and every other value, so deduplicating on the
-        key is exact and lets the aggregation hash one column only.
+        Copies are equal in every column, so ``where`` is applied first and
+        reaches the scan.  ``together`` names the column of the join that
+        follows: rows are dealt out by it once, for this step and for the join.
         """
         df = self.table(name)
+        if where is not None:
+            df = df.filter(where)
         key = REDELIVERED.get(name)
-        return df if key is None else df.dropDuplicates([key])
+        if key is None:
+            return df
+        return df.dropDuplicates([key]) if together is None else df.repartition(together).distinct()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

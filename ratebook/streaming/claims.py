@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.functions.claims import window_months
-from ratebook.plans.billing import paid_lines
+from ratebook.functions.claims import after_month_close, window_months
+from ratebook.plans.billing import billable_payees, paid_lines
 from ratebook.sources.schemas import SCHEMAS
 from ratebook.sources.tables import Sources, stream_path
 from ratebook.streaming.sinks import latest_rows, write_batch
@@ -43,38 +43,45 @@ def _run(totals: DataFrame, out: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def paid_totals_stream(src: Sources, as_of: datetime, lines: DataFrame, windowed: bool) -> DataFrame:
-    unique = lines.dropDuplicates(["line_id"])
-    return paid_lines(src, as_of, windowed=windowed, lines=unique)
+def _maintain(src: Sources, base: str, sums: dict[str, Column], keys: list[str]) -> DataFrame:
+    """Bring the totals of all payees and service months up to date and return them.
+
+    What depends on the date of a report (closed months, payees in good
+    standing) is left to the reader, since a line is consumed only once.
+    """
+    unique = line_stream(src.spark, src.location).dropDuplicates(["line_id"])
+    lines = paid_lines(src, None, windowed=False, extra=("service_at",), lines=unique)
+    lines = lines.withColumn("after_close", after_month_close("service_at"))
+    totals = lines.groupBy(*keys).agg(*(total.alias(name) for name, total in sums.items()))
+    _run(totals, f"{base}/updates", f"{base}/_checkpoint")
+    return latest_rows(src.spark, f"{base}/updates", keys, [*keys, *sums])
 
 
 def stream_paid_claim_lines(src: Sources, as_of: datetime, target: str) -> DataFrame:
     """Running paid totals per provider and service month (no window)."""
-    spark = src.spark
-    base = f"{target}/streams/paid_claim_lines"
-    lines = paid_totals_stream(src, as_of, line_stream(spark, src.location), windowed=False)
-    totals = lines.groupBy("provider_id", "year", "month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("paid_qty").cast(AMOUNT).alias("paid_qty"),
-        F.sum("paid_amount").cast(AMOUNT).alias("paid_amount"),
-    )
-    _run(totals, f"{base}/updates", f"{base}/_checkpoint")
-    cols = ["provider_id", "year", "month", "lines", "paid_qty", "paid_amount"]
-    return latest_rows(spark, f"{base}/updates", ["provider_id", "year", "month"], cols)
+    sums = {
+        "lines": F.count(F.lit(1)),
+        "paid_qty": F.sum("paid_qty").cast(AMOUNT),
+        "paid_amount": F.sum("paid_amount").cast(AMOUNT),
+    }
+    keys = ["provider_id", "year", "month"]
+    totals = _maintain(src, f"{target}/streams/paid_claim_lines", sums, keys)
+    return totals.join(billable_payees(src, as_of), "provider_id", "left_semi")
 
 
 def stream_monthly_volume(src: Sources, as_of: datetime, target: str) -> DataFrame:
     """Paid volume of the twelve closed months, maintained as lines arrive."""
-    spark = src.spark
-    base = f"{target}/streams/monthly_volume"
-    lines = paid_totals_stream(src, as_of, line_stream(spark, src.location), windowed=True)
-    totals = lines.groupBy("year", "month").agg(
-        F.sum("paid_qty").cast(AMOUNT).alias("visits"),
-        F.sum("paid_amount").cast(AMOUNT).alias("paid"),
+    sums = {"visits": F.sum("paid_qty").cast(AMOUNT), "paid": F.sum("paid_amount").cast(AMOUNT)}
+    keys = ["provider_id", "year", "month", "after_close"]
+    totals = _maintain(src, f"{target}/streams/monthly_volume", sums, keys)
+    closed = window_months(as_of)
+    months = src.spark.createDataFrame(closed, "year int, month int")
+    # The window ends at midnight of its last day; earlier months count in full.
+    last = (F.col("year") == closed[-1][0]) & (F.col("month") == closed[-1][1])
+    counted = totals.where(~(last & F.col("after_close"))).join(
+        billable_payees(src, as_of), "provider_id", "left_semi"
     )
-    _run(totals, f"{base}/updates", f"{base}/_checkpoint")
-    current = latest_rows(spark, f"{base}/updates", ["year", "month"], ["year", "month", "visits", "paid"])
-    months = spark.createDataFrame(window_months(as_of), "year int, month int")
+    current = counted.groupBy("year", "month").agg(F.sum("visits").alias("visits"), F.sum("paid").alias("paid"))
     zero = F.lit(0).cast(AMOUNT)
     return (
         months.join(current, ["year", "month"], "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,10 @@ def test_contract_stream_matches_resolved_rates(spark, scratch):
     streamed = bag(contracts.stream_contract_rates(src, DEFAULT_AS_OF, scratch))
     assert streamed == bag(resolved_rates(src, DEFAULT_AS_OF))
     assert bag(contracts.stream_contract_rates(src, DEFAULT_AS_OF, scratch)) == streamed
+
+
+def test_totals_follow_a_later_report_date(spark, scratch):
+    src = read_sources(spark, f"{data_dir()}/odd")
+    for as_of in (datetime(2024, 10, 15), datetime(2024, 11, 15)):
+        streamed = claims.stream_monthly_volume(src, as_of, scratch).collect()
+        assert streamed == reports.monthly_volume(spark, billing.billing_summary(src, as_of), as_of).collect()
