@@ -42,11 +42,22 @@ SPELLINGS = {
 COPYRIGHT_LINE = r"(?m)^[^\S\n]*(copyright|\(c\)|©)[^\n]*$"
 
 
+def _bare(text: Column) -> Column:
+    """Lower case without copyright lines and punctuation; line ends stay."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _spelled(bare: Column) -> Column:
+    return reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS.items(), F.btrim(bare))
+
+
+def _one_line(bare: Column) -> Column:
+    return F.regexp_replace(bare, " ?\n[ \n]*", " ")
+
+
 def canonical(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, in one spelling, with single blanks."""
-    bare = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    words = F.btrim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS.items(), words)
+    """A text in lower case and one spelling, without copyright lines, punctuation and line ends."""
+    return _spelled(_one_line(_bare(text)))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -75,13 +86,16 @@ def find_licenses(docs: DataFrame, known: DataFrame, max_known: int = 100_000) -
         raise ValueError(f"more than {max_known} known licences")
     text = F.coalesce("text", F.lit(""))
     # The whole text comes first, then its lines; each is looked up by the digest of its terms.
-    units = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text).alias("text_hash"),
-        F.posexplode(F.concat(F.array(text), F.split(text, "\n"))).alias("place", "unit"),
+    bare = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), _bare(text).alias("bare")
+    )
+    units = bare.select(
+        "doc_id",
+        "text_hash",
+        F.posexplode(F.concat(F.array(_one_line(F.col("bare"))), F.split("bare", "\n"))).alias("place", "unit"),
     )
     looked_up = units.select(
-        "doc_id", "text_hash", "place", F.sha2(canonical(F.col("unit")), 256).alias("digest")
+        "doc_id", "text_hash", "place", F.sha2(_spelled(F.col("unit")), 256).alias("digest")
     ).join(F.broadcast(digests), "digest")
     found = looked_up.groupBy("doc_id", "text_hash").agg(
         F.min(F.when(F.col("place") == 0, F.col("name"))).alias("license"),
