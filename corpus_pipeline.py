@@ -21,6 +21,7 @@ from ratebook.llm.queries import METADATA, RANKS, quality_model
 from ratebook.llm.suffix_dedup import replace_repeated_text
 from ratebook.session import shared_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.common import MULTIPLIER, joined_bytes, mix, text_blocks, word_hashes
@@ -166,6 +166,54 @@ def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame, step:
     return buckets.select("members").mapInArrow(_closest, "a long, b long").distinct()
 
 
+def _all_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of an asking member and any other of another component that may be similar enough."""
+    for batch in batches:
+        pairs: set[tuple[int, int]] = set()
+        for members in batch.column(0):
+            rows = members.values
+            ids, component, asks = (rows.field(k).to_numpy(zero_copy_only=False) for k in (0, 1, 3))
+            darts = np.frombuffer(b"".join(rows.field(2).to_pylist()), "<u2").reshape(len(ids), -1)
+            for k in np.flatnonzero(asks):
+                agree = (darts == darts[k]).mean(axis=1)
+                for j in np.flatnonzero((agree >= LEAST_AGREEMENT) & (component != component[k]) & ~asks):
+                    pairs.add((min(ids[k], ids[j]), max(ids[k], ids[j])))
+        a, b = zip(*pairs) if pairs else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def _remaining(members: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs of different components that share a bucket and may be similar enough.
+
+    One end of such a pair lies outside of the bucket's largest component.
+    Chunks of these outsiders meet chunks of the whole bucket, so that no task
+    holds more than two chunks.
+    """
+    own = members.join(labels, "id")
+    parts = own.groupBy("key", "component").agg(F.count("*").alias("n"))
+    buckets = parts.groupBy("key").agg(
+        F.max_by("component", "n").alias("main"), F.sum("n").alias("all"), F.max("n").alias("inside")
+    )
+    buckets = buckets.where("all > inside").select(
+        "key", "main", F.ceil(F.col("all") / BUCKET_ROWS).alias("chunks"),
+        F.ceil((F.col("all") - F.col("inside")) / BUCKET_ROWS).alias("outer"),
+    )
+    dealt = own.join(buckets, "key").join(signed.select("id", "darts"), "id")
+
+    def place(chunks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), chunks)
+
+    def each(chunks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(chunks) - 1))
+
+    member = ["key", "id", "component", "darts"]
+    asking = dealt.where("component <> main").select(*member, F.lit(True).alias("asks"), place("outer").alias("i"), each("chunks").alias("j"))
+    asked = dealt.select(*member, F.lit(False).alias("asks"), each("outer").alias("i"), place("chunks").alias("j"))
+    met = asking.unionByName(asked).groupBy("key", "i", "j")
+    met = met.agg(F.collect_list(F.struct("id", "component", "darts", "asks")).alias("members"))
+    return met.select("members").mapInArrow(_all_others, "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Group documents that are copies or near copies of each other.
 
@@ -178,7 +226,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     Copies are linked by a digest and signed once.  Documents that share a band
     of their signatures meet in a bucket; each is compared word by word with
     those closest to it by signature that are not yet in its group.  This is
-    repeated, with large buckets dealt anew, until no group grows.
+    repeated, with large buckets dealt anew, until no group grows.  Then all
+    pairs that are left between groups are compared, so that no link is lost
+    to closer documents.
     """
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")
@@ -196,8 +246,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     # Whole texts of the documents that share a bucket, read once for all rounds.
     held = materialize(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]))
     labels, tested, step = held.select("id", F.col("id").alias("component")), None, 0
-    while True:
-        pairs = _candidates(members, first, labels, step)
+    growing, last = True, False
+    while not last:
+        last = not growing
+        pairs = _remaining(members, first, labels) if last else _candidates(members, first, labels, step)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
@@ -206,8 +258,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
         # Links between texts become links between the components that these are in so far.
         found = found.join(labels.toDF("a", "u"), "a").join(labels.toDF("b", "v"), "b")
         found = materialize(found.select("u", "v").distinct())
-        if found.isEmpty():
-            break
+        growing = not found.isEmpty()
+        if not growing:
+            continue
         merged = connected_components(found, "u", "v").toDF("component", "lowest")
         labels = labels.join(merged, "component", "left")
         labels = materialize(labels.select("id", F.coalesce("lowest", "component").alias("component")))
