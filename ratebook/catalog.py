@@ -18,6 +18,7 @@ from ratebook.operators import eligibility
 from ratebook.operators.materialize import materialize
 from ratebook.plans import analytics as an
 from ratebook.plans import billing as bl
+from ratebook.plans import impact as im
 from ratebook.plans import lookups as lk
 from ratebook.plans import model as md
 from ratebook.plans import measures as ms
@@ -366,6 +367,33 @@ def approx_patients_per_provider(spark, location, as_of=DEFAULT_AS_OF):
     return bl.approx_patients_per_provider(_src(spark, location), _ts(as_of))
 
 
+# --- what rates mean in money ------------------------------------------------------
+
+def repricing_impact(spark, location, from_ts=DEFAULT_AS_OF, to_ts="2027-01-01T00:00:00"):
+    """Paid volume of the closed months at the rates of two dates, to size a renegotiation."""
+    src = _src(spark, location)
+    return im.repricing_impact(_billing(src, from_ts), _rates(src, from_ts), _rates(src, to_ts))
+
+
+def specialty_rate_gap(spark, location, as_of=DEFAULT_AS_OF):
+    """Distance of each provider's rate from the median of its specialty."""
+    src = _src(spark, location)
+    return im.specialty_rate_gap(_rates(src, as_of), tr.active_specialties(src, _ts(as_of)))
+
+
+def claim_price_check(spark, location, as_of=DEFAULT_AS_OF):
+    """Paid lines below, within or above what the provider's rates support."""
+    src = _src(spark, location)
+    return im.claim_price_check(bl.paid_claim_lines(src, _ts(as_of)), _rates(src, as_of))
+
+
+def paid_change_drivers(
+    spark, location, from_ts="2024-01-01T00:00:00", to_ts="2025-01-01T00:00:00", full_last_day=True
+):
+    """Why each procedure's paid amount changed: volume, price or a shift between providers."""
+    return im.paid_change_drivers(_src(spark, location), _ts(from_ts), _ts(to_ts), full_last_day)
+
+
 # --- analytics ------------------------------------------------------------------
 
 def paid_amount_anomalies(spark, location, as_of=DEFAULT_AS_OF):

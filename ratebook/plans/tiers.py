@@ -123,9 +123,9 @@ def regime_range_rates(src: Sources, as_of) -> DataFrame:
             "fee_pct", "cost_pct", "film_pct", "fee_table_id", "cost_table_id", "film_table_id",
         )
     )
-    items = item_side(priced_items(src.price_list_items, src.procedures))
-    x = expand_code_ranges(c, items)
-    x = attach_unit_values(x, src.unit_values, as_of, "not_expired", unit_tables=src.unit_tables)
+    # Unit values depend on the contract alone, so they are attached before it fans out.
+    c = attach_unit_values(c, src.unit_values, as_of, "not_expired", unit_tables=src.unit_tables)
+    x = expand_code_ranges(c, item_side(priced_items(src.price_list_items, src.procedures)))
     raw = component_sum(
         component(F.col("item_fee_qty"), F.coalesce(F.col("fee_value"), ONE()), F.col("fee_pct")),
         component(F.col("item_cost_qty"), F.coalesce(F.col("cost_value"), ONE()), F.col("cost_pct")),
@@ -248,8 +248,7 @@ def range_rates(src: Sources, as_of) -> DataFrame:
     items = item_side(priced_items(src.price_list_items, src.procedures)).filter(
         F.col("item_valid_to").isNull() & (F.col("inactive") == "N")
     )
-    x = expand_code_ranges(c, items)
-    x = attach_unit_values(x, src.unit_values, as_of, "open")
+    x = expand_code_ranges(attach_unit_values(c, src.unit_values, as_of, "open"), items)
     rate = component_sum(
         component(F.col("item_fee_qty"), F.coalesce(F.col("fee_value"), ONE()), F.col("fee_pct")),
         component(F.col("item_cost_qty"), F.coalesce(F.col("cost_value"), ONE()), F.col("cost_pct")),
