@@ -95,7 +95,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
         for first, texts in text_blocks(batch.column(1).to_pylist()):
-            rows, digests, keys, darts16 = [], [], [], []
+            rows, digests, keys, marks = [], [], [], []
             for row, (elements, weights) in enumerate(shingles(texts), first):
                 if not len(elements):
                     continue
@@ -105,11 +105,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     key = mix(key * MULTIPLIER + darts[:, k])
                 two = mix(elements * weights.astype(np.uint64)), mix(elements + MULTIPLIER * weights.astype(np.uint64))
                 rows.append(row)
-                darts16.append(darts.astype("<u2").tobytes())
+                marks.append(darts.astype("u1").tobytes())
                 digests.append(b"".join(x.sum(dtype=np.uint64).tobytes() for x in two))
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows, pa.int64())), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(darts16, pa.binary())],
+                [ids.take(pa.array(rows, pa.int64())), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
                 names=["id", "digest", "keys", "darts"],
             )
 
@@ -141,7 +141,7 @@ def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in batch.column(0):
             rows = members.values
             ids, component = (rows.field(k).to_numpy() for k in (0, 1))
-            darts = np.frombuffer(b"".join(rows.field(2).to_pylist()), "<u2").reshape(len(ids), -1)
+            darts = np.frombuffer(b"".join(rows.field(2).to_pylist()), "u1").reshape(len(ids), -1)
             names, sizes = np.unique(component, return_counts=True)
             for k in np.flatnonzero(component != names[sizes.argmax()]):
                 agree = (darts == darts[k]).mean(axis=1)
@@ -173,7 +173,7 @@ def _all_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in batch.column(0):
             rows = members.values
             ids, component, asks = (rows.field(k).to_numpy(zero_copy_only=False) for k in (0, 1, 3))
-            darts = np.frombuffer(b"".join(rows.field(2).to_pylist()), "<u2").reshape(len(ids), -1)
+            darts = np.frombuffer(b"".join(rows.field(2).to_pylist()), "u1").reshape(len(ids), -1)
             for k in np.flatnonzero(asks):
                 agree = (darts == darts[k]).mean(axis=1)
                 for j in np.flatnonzero((agree >= LEAST_AGREEMENT) & (component != component[k]) & ~asks):
@@ -200,17 +200,19 @@ def _remaining(members: DataFrame, signed: DataFrame, labels: DataFrame) -> Data
     )
     dealt = own.join(buckets, "key").join(signed.select("id", "darts"), "id")
 
-    def place(chunks: str) -> Column:
-        return F.pmod(F.xxhash64("id"), chunks)
-
-    def each(chunks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(chunks) - 1))
-
-    member = ["key", "id", "component", "darts"]
-    asking = dealt.where("component <> main").select(*member, F.lit(True).alias("asks"), place("outer").alias("i"), each("chunks").alias("j"))
-    asked = dealt.select(*member, F.lit(False).alias("asks"), each("outer").alias("i"), place("chunks").alias("j"))
-    met = asking.unionByName(asked).groupBy("key", "i", "j")
-    met = met.agg(F.collect_list(F.struct("id", "component", "darts", "asks")).alias("members"))
+    def deal(asks: bool, own_chunks: str, met_chunks: str) -> Column:
+        """The chunk pairs (i of outsiders, j of all) that a member is sent to."""
+        own_chunk = F.pmod(F.xxhash64("id"), own_chunks)
+        each = F.sequence(F.lit(0).cast("long"), F.col(met_chunks) - 1)
+        pair = (lambda c: (own_chunk, c)) if asks else (lambda c: (c, own_chunk))
+        return F.transform(each, lambda c: F.struct(F.lit(asks).alias("asks"), pair(c)[0].alias("i"), pair(c)[1].alias("j")))
+
+    asking = F.when(F.col("component") != F.col("main"), deal(True, "outer", "chunks")).otherwise(F.array())
+    places = F.concat(deal(False, "chunks", "outer"), asking)
+    met = dealt.select("key", "id", "component", "darts", F.explode(places).alias("place"))
+    met = met.groupBy("key", "place.i", "place.j").agg(
+        F.collect_list(F.struct("id", "component", "darts", "place.asks")).alias("members")
+    )
     return met.select("members").mapInArrow(_all_others, "a long, b long").distinct()
 
 
