@@ -30,6 +30,8 @@ BANDS = 25
 BAND_ROWS = 6
 # A bucket is compared in chunks of at most about this many documents.
 BUCKET_ROWS = 512
+# Where whole texts are compared, a chunk holds about this many bytes of them, or one text.
+BUCKET_BYTES = 4 << 20
 # Documents compared exactly: the closest by signature of each other document and group, from
 # four standard errors below the threshold on.
 CLOSEST = 3
@@ -95,7 +97,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
         for first, texts in text_blocks(batch.column(1).to_pylist()):
-            rows, digests, keys, marks = [], [], [], []
+            rows, digests, keys, marks, sizes = [], [], [], [], []
             for row, (elements, weights) in enumerate(shingles(texts), first):
                 if not len(elements):
                     continue
@@ -105,12 +107,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     key = mix(key * MULTIPLIER + darts[:, k])
                 two = mix(elements * weights.astype(np.uint64)), mix(elements + MULTIPLIER * weights.astype(np.uint64))
                 rows.append(row)
+                sizes.append(len(texts[row - first]))
                 marks.append(darts.astype("u1").tobytes())
                 digests.append(b"".join(x.sum(dtype=np.uint64).tobytes() for x in two))
                 keys.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows, pa.int64())), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                names=["id", "digest", "keys", "darts"],
+                [
+                    ids.take(pa.array(rows, pa.int64())), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                    pa.array(marks, pa.binary()), pa.array(sizes, pa.int64()),
+                ],
+                names=["id", "digest", "keys", "darts", "size"],
             )
 
 
@@ -166,37 +172,78 @@ def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame, step:
     return buckets.select("members").mapInArrow(_closest, "a long, b long").distinct()
 
 
-def _all_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of an asking member and any other of another component that may be similar enough."""
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of a block that may be similar enough to one of another component there."""
     for batch in batches:
-        pairs: set[tuple[int, int]] = set()
-        for members in batch.column(0):
+        found = []
+        for block, members in zip(batch.column(0).to_pylist(), batch.column(1)):
             rows = members.values
             ids, component, asks = (rows.field(k).to_numpy(zero_copy_only=False) for k in (0, 1, 3))
             darts = np.frombuffer(b"".join(rows.field(2).to_pylist()), "u1").reshape(len(ids), -1)
+            paired = np.zeros(len(ids), bool)
             for k in np.flatnonzero(asks):
-                agree = (darts == darts[k]).mean(axis=1)
-                for j in np.flatnonzero((agree >= LEAST_AGREEMENT) & (component != component[k]) & ~asks):
-                    pairs.add((min(ids[k], ids[j]), max(ids[k], ids[j])))
-        a, b = zip(*pairs) if pairs else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                others = ~asks & (component != component[k])
+                others &= (darts == darts[k]).mean(axis=1) >= LEAST_AGREEMENT
+                paired |= others
+                paired[k] = others.any()
+            asking, met = set(ids[paired & asks].tolist()), set(ids[paired & ~asks].tolist())
+            names = dict(zip(ids.tolist(), component.tolist()))
+            found += [(block, k, names[k], k in asking, k in met) for k in asking | met]
+        columns = zip(*found) if found else ((),) * 5
+        kinds = pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["block", "id", "component", "asks", "met"]
+        )
 
 
-def _remaining(members: DataFrame, signed: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of different components that share a bucket and may be similar enough.
+def _block_links(threshold: float):
+    """Links between the components of a block's members, from their whole texts."""
+
+    def link(block: pa.Table) -> pa.Table:
+        component, asks, met = (block[c].to_numpy().copy() for c in ("component", "asks", "met"))
+        sets = [one for _, texts in text_blocks(block["text"].to_pylist()) for one in shingles(texts)]
+        weights = np.concatenate([w for _, w in sets])
+        codes = np.unique(np.concatenate([e for e, _ in sets]), return_inverse=True)[1]
+        ends = np.cumsum([len(e) for e, _ in sets])
+        starts = np.append(0, ends[:-1])
+        total = np.add.reduceat(weights, starts)
+        own, links = np.zeros(len(codes), weights.dtype), []
+        for k in np.flatnonzero(asks):
+            mine = slice(starts[k], ends[k])
+            own[codes[mine]] = weights[mine]
+            common = np.add.reduceat(np.minimum(own[codes], weights), starts)
+            own[codes[mine]] = 0
+            alike = met & (component != component[k]) & (common / (total + total[k] - common) >= threshold)
+            # Components linked once count as one from here on, so a block has fewer links than members.
+            for other in np.unique(component[alike]):
+                links.append((component[k], other))
+                component[component == other] = component[k]
+        u, v = zip(*links) if links else ((), ())
+        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+    return link
+
+
+def _remaining(members: DataFrame, signed: DataFrame, held: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Links between components over all similar pairs that share a bucket.
 
     One end of such a pair lies outside of the bucket's largest component.
-    Chunks of these outsiders meet chunks of the whole bucket, so that no task
-    holds more than two chunks.
+    Chunks of these outsiders meet chunks of the whole bucket in blocks, so
+    that no task holds more than two chunks.  Members with a possible partner
+    by signature are then compared by their texts within the block, which
+    yields links only and never a list of pairs.
     """
-    own = members.join(labels, "id")
-    parts = own.groupBy("key", "component").agg(F.count("*").alias("n"))
+    own = members.join(labels, "id").join(signed.select("id", "size"), "id")
+    # A chunk is full by its number of documents or by the length of their texts.
+    load = F.greatest(F.lit(1 / BUCKET_ROWS), F.col("size") / BUCKET_BYTES)
+    parts = own.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum(load).alias("load"))
     buckets = parts.groupBy("key").agg(
-        F.max_by("component", "n").alias("main"), F.sum("n").alias("all"), F.max("n").alias("inside")
+        F.max_by("component", "n").alias("main"), F.max_by("load", "n").alias("inside"),
+        F.sum("load").alias("all"), F.count("*").alias("components"),
     )
-    buckets = buckets.where("all > inside").select(
-        "key", "main", F.ceil(F.col("all") / BUCKET_ROWS).alias("chunks"),
-        F.ceil((F.col("all") - F.col("inside")) / BUCKET_ROWS).alias("outer"),
+    buckets = buckets.where("components > 1").select(
+        "key", "main", F.ceil("all").alias("chunks"),
+        F.greatest(F.lit(1), F.ceil(F.col("all") - F.col("inside"))).alias("outer"),
     )
     dealt = own.join(buckets, "key").join(signed.select("id", "darts"), "id")
 
@@ -205,15 +252,15 @@ def _remaining(members: DataFrame, signed: DataFrame, labels: DataFrame) -> Data
         own_chunk = F.pmod(F.xxhash64("id"), own_chunks)
         each = F.sequence(F.lit(0).cast("long"), F.col(met_chunks) - 1)
         pair = (lambda c: (own_chunk, c)) if asks else (lambda c: (c, own_chunk))
-        return F.transform(each, lambda c: F.struct(F.lit(asks).alias("asks"), pair(c)[0].alias("i"), pair(c)[1].alias("j")))
+        return F.transform(each, lambda c: F.struct(F.lit(asks).alias("asks"), F.xxhash64("key", *pair(c)).alias("block")))
 
     asking = F.when(F.col("component") != F.col("main"), deal(True, "outer", "chunks")).otherwise(F.array())
     places = F.concat(deal(False, "chunks", "outer"), asking)
-    met = dealt.select("key", "id", "component", "darts", F.explode(places).alias("place"))
-    met = met.groupBy("key", "place.i", "place.j").agg(
+    blocks = dealt.select("id", "component", "darts", F.explode(places).alias("place")).groupBy("place.block").agg(
         F.collect_list(F.struct("id", "component", "darts", "place.asks")).alias("members")
     )
-    return met.select("members").mapInArrow(_all_others, "a long, b long").distinct()
+    possible = blocks.mapInArrow(_possible, "block long, id long, component long, asks boolean, met boolean")
+    return possible.join(held, "id").groupBy("block").applyInArrow(_block_links(threshold), "u long, v long")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -229,16 +276,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     of their signatures meet in a bucket; each is compared word by word with
     those closest to it by signature that are not yet in its group.  This is
     repeated, with large buckets dealt anew, until no group grows.  Then all
-    pairs that are left between groups are compared, so that no link is lost
-    to closer documents.
+    pairs that are left between groups are compared in blocks, so that no link
+    is lost to closer documents.
     """
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")
     )
-    signed = materialize(texts.mapInArrow(_sign, "id long, digest binary, keys array<long>, darts binary"))
+    signed = materialize(texts.mapInArrow(_sign, "id long, digest binary, keys array<long>, darts binary, size long"))
     first = materialize(
         signed.groupBy("digest").agg(
-            F.min("id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("darts").alias("darts")
+            F.min("id").alias("id"), F.any_value("keys").alias("keys"), F.any_value("darts").alias("darts"),
+            F.max("size").alias("size"),
         )
     )
 
@@ -251,15 +299,18 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     growing, last = True, False
     while not last:
         last = not growing
-        pairs = _remaining(members, first, labels) if last else _candidates(members, first, labels, step)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        tested = pairs if tested is None else tested.union(pairs)
-        found = _verified(pairs, held, threshold)
-        # Links between texts become links between the components that these are in so far.
-        found = found.join(labels.toDF("a", "u"), "a").join(labels.toDF("b", "v"), "b")
-        found = materialize(found.select("u", "v").distinct())
+        if last:
+            found = _remaining(members, first, held, labels, threshold)
+        else:
+            pairs = _candidates(members, first, labels, step)
+            if tested is not None:
+                pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = materialize(pairs)
+            tested = pairs if tested is None else tested.union(pairs)
+            # Links between texts become links between the components that these are in so far.
+            found = _verified(pairs, held, threshold)
+            found = found.join(labels.toDF("a", "u"), "a").join(labels.toDF("b", "v"), "b").select("u", "v")
+        found = materialize(found.distinct())
         growing = not found.isEmpty()
         if not growing:
             continue
