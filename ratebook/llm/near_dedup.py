@@ -35,6 +35,8 @@ BUCKET_BYTES = 4 << 20
 # Documents compared exactly: the closest by signature of each other document and group, from
 # four standard errors below the threshold on.
 CLOSEST = 3
+# The first round joins documents within the chunks of a bucket, the second joins the chunks.
+ROUNDS = 2
 LEAST_AGREEMENT = 0.66
 # Chances of 0, 1, 2, ... darts in a region of unit size, summed up.
 _DARTS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
@@ -159,7 +161,7 @@ def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame, step: int) -> DataFrame:
+def _candidates(members: DataFrame, labels: DataFrame, step: int) -> DataFrame:
     """Pairs to verify in buckets whose members are not yet in one component."""
     own = members.join(labels, "id")
     size = own.groupBy("key").agg(
@@ -167,8 +169,7 @@ def _candidates(members: DataFrame, signed: DataFrame, labels: DataFrame, step:
     )
     open_buckets = size.where("low <> high").select("key", F.ceil(F.col("n") / BUCKET_ROWS).alias("chunks"))
     dealt = own.join(open_buckets, "key").withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(step)), "chunks"))
-    drawn = dealt.join(signed.select("id", "darts"), "id")
-    buckets = drawn.groupBy("key", "chunk").agg(F.collect_list(F.struct("id", "component", "darts")).alias("members"))
+    buckets = dealt.groupBy("key", "chunk").agg(F.collect_list(F.struct("id", "component", "darts")).alias("members"))
     return buckets.select("members").mapInArrow(_closest, "a long, b long").distinct()
 
 
@@ -224,7 +225,7 @@ def _block_links(threshold: float):
     return link
 
 
-def _remaining(members: DataFrame, signed: DataFrame, held: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+def _remaining(members: DataFrame, held: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
     """Links between components over all similar pairs that share a bucket.
 
     One end of such a pair lies outside of the bucket's largest component.
@@ -233,7 +234,7 @@ def _remaining(members: DataFrame, signed: DataFrame, held: DataFrame, labels: D
     by signature are then compared by their texts within the block, which
     yields links only and never a list of pairs.
     """
-    own = members.join(labels, "id").join(signed.select("id", "size"), "id")
+    own = members.join(labels, "id")
     # A chunk is full by its number of documents or by the length of their texts.
     load = F.greatest(F.lit(1 / BUCKET_ROWS), F.col("size") / BUCKET_BYTES)
     parts = own.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum(load).alias("load"))
@@ -245,7 +246,7 @@ def _remaining(members: DataFrame, signed: DataFrame, held: DataFrame, labels: D
         "key", "main", F.ceil("all").alias("chunks"),
         F.greatest(F.lit(1), F.ceil(F.col("all") - F.col("inside"))).alias("outer"),
     )
-    dealt = own.join(buckets, "key").join(signed.select("id", "darts"), "id")
+    dealt = own.join(buckets, "key")
 
     def deal(asks: bool, own_chunks: str, met_chunks: str) -> Column:
         """The chunk pairs (i of outsiders, j of all) that a member is sent to."""
@@ -274,9 +275,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
 
     Copies are linked by a digest and signed once.  Documents that share a band
     of their signatures meet in a bucket; each is compared word by word with
-    those closest to it by signature that are not yet in its group.  This is
-    repeated, with large buckets dealt anew, until no group grows.  Then all
-    pairs that are left between groups are compared in blocks, so that no link
+    those closest to it by signature that are not yet in its group.  A second
+    round deals large buckets anew, which joins the groups of their chunks.
+    Then all pairs that are left between groups are compared in blocks, so that no link
     is lost to closer documents.
     """
     texts = docs.where("doc_id is not null").select(
@@ -290,34 +291,22 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
         )
     )
 
-    keyed = first.select("id", F.explode("keys").alias("key"))
+    keyed = first.select("id", "darts", "size", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(keyed.join(shared, "key"))
     # Whole texts of the documents that share a bucket, read once for all rounds.
     held = materialize(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]))
-    labels, tested, step = held.select("id", F.col("id").alias("component")), None, 0
-    growing, last = True, False
-    while not last:
-        last = not growing
-        if last:
-            found = _remaining(members, first, held, labels, threshold)
-        else:
-            pairs = _candidates(members, first, labels, step)
-            if tested is not None:
-                pairs = pairs.join(tested, ["a", "b"], "left_anti")
-            pairs = materialize(pairs)
-            tested = pairs if tested is None else tested.union(pairs)
-            # Links between texts become links between the components that these are in so far.
-            found = _verified(pairs, held, threshold)
-            found = found.join(labels.toDF("a", "u"), "a").join(labels.toDF("b", "v"), "b").select("u", "v")
-        found = materialize(found.distinct())
-        growing = not found.isEmpty()
-        if not growing:
-            continue
-        merged = connected_components(found, "u", "v").toDF("component", "lowest")
-        labels = labels.join(merged, "component", "left")
-        labels = materialize(labels.select("id", F.coalesce("lowest", "component").alias("component")))
-        step += 1
+    labels, tested = held.select("id", F.col("id").alias("component")), None
+    for step in range(ROUNDS):
+        pairs = _candidates(members, labels, step)
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        tested = materialize(pairs)
+        # Links between texts become links between the components that these are in so far.
+        found = _verified(tested, held, threshold)
+        found = found.join(labels.toDF("a", "u"), "a").join(labels.toDF("b", "v"), "b")
+        labels = _merged(labels, found.select("u", "v"))
+    labels = _merged(labels, _remaining(members, held, labels, threshold))
     # Copies take the component of the first text of their kind.
     component = F.coalesce("component", "first")
     named = first.select("digest", F.col("id").alias("first")).join(labels.toDF("first", "component"), "first", "left")
@@ -329,6 +318,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     )
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The component of each document once the linked components are one."""
+    links = materialize(links.distinct())
+    if links.isEmpty():
+        return labels
+    merged = connected_components(links, "u", "v").toDF("component", "lowest")
+    labels = labels.join(merged, "component", "left")
+    return materialize(labels.select("id", F.coalesce("lowest", "component").alias("component")))
+
+
 def _verified(pairs: DataFrame, held: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     both = pairs.join(held.toDF("a", "text_a"), "a").join(held.toDF("b", "text_b"), "b")
