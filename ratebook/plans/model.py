@@ -4,15 +4,15 @@ Layout below a target folder::
 
     refresh_log/                     one Parquet row appended per load
     resolved_rates/v=<load_id>/      one folder per load of the rate fact
-    billing/year=YYYY/month=M/       billing fact, replaced month by month
+    billing/load=<load_id>/year=YYYY/month=M/   the months that a load wrote
     model/v=<load_id>/<table>/       one folder per full model refresh
 
 A load writes its data first and appends its refresh-log row last.  Readers
 follow the newest log row, so they never see a half-written table and a
-failed run leaves the previous load readable.  Billing months are replaced
-with dynamic partition overwrite; the log row lists the months that are
-live, so a month that left the window disappears from readers without any
-file being deleted.
+failed run leaves the previous load readable.  For the billing fact the log
+row names the live months and the load that wrote each of them: a changed
+month is written anew beside its old version, and a month that left the
+window is no longer listed.  No file that a reader may hold is touched.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("refreshed_at", T.TimestampNTZType()),
         T.StructField("path", T.StringType()),
         T.StructField("months", T.ArrayType(T.IntegerType())),
+        T.StructField("loads", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -65,9 +66,11 @@ def new_load_id() -> str:
 
 def append_log(
     spark: SparkSession, target: str, load_id: str, job: str, as_of: datetime, path: str,
-    months: list[int] | None = None,
+    months: dict[int, str] | None = None,
 ) -> None:
-    row = [(load_id, job, as_of, datetime.now(), path, months)]
+    """Publish a load; ``months`` maps each live billing month to the load that wrote it."""
+    live = (None, None) if months is None else (list(months), list(months.values()))
+    row = [(load_id, job, as_of, datetime.now(), path, *live)]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{target}/refresh_log"
     )
@@ -151,14 +154,14 @@ def billing_path(target: str) -> str:
     return f"{target}/billing"
 
 
-def _write_billing_months(df: DataFrame, target: str) -> None:
+def _write_billing_months(df: DataFrame, target: str, load_id: str) -> None:
+    """Write the months of a load; large months are split over several tasks."""
     (
         df.select(*BILLING_FACT_COLUMNS)
-        .repartition("year", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .hint("rebalance", F.col("year"), F.col("month"))
+        .write.mode("errorifexists")
         .partitionBy("year", "month")
-        .parquet(billing_path(target))
+        .parquet(f"{billing_path(target)}/load={load_id}")
     )
 
 
@@ -173,9 +176,10 @@ def load_billing_summary(src: Sources, as_of: datetime, target: str) -> DataFram
     spark = src.spark
     fact = bl.billing_with_norm(src, as_of)
     staged = fact.checkpoint()
-    _write_billing_months(staged, target)
-    months = _present_months(staged)
-    append_log(spark, target, new_load_id(), "billing", as_of, billing_path(target), months)
+    load_id = new_load_id()
+    _write_billing_months(staged, target, load_id)
+    months = dict.fromkeys(_present_months(staged), load_id)
+    append_log(spark, target, load_id, "billing", as_of, billing_path(target), months)
     return read_billing(spark, target)
 
 
@@ -184,16 +188,16 @@ def read_billing(spark: SparkSession, target: str) -> DataFrame:
     row = latest_load(spark, target, "billing")
     if row is None:
         raise FileNotFoundError(f"no billing load under {target}")
-    live = list(row["months"] or [])
+    live = zip(row["months"] or [], row["loads"] or [])
+    parts = [f"{row['path']}/load={load}/year={m // 100}/month={m % 100}" for m, load in live]
     schema = T.StructType(
         [f for f in BILLING_SCHEMA.fields if f.name not in ("year", "month")]
         + [T.StructField("occupation_norm", T.StringType())]
         + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
     )
-    df = spark.read.schema(schema).parquet(billing_path(target))
-    return df.filter((F.col("year") * 100 + F.col("month")).isin(live)).select(
-        *BILLING_FACT_COLUMNS
-    )
+    if not parts:
+        return spark.createDataFrame([], schema).select(*BILLING_FACT_COLUMNS)
+    return spark.read.schema(schema).option("basePath", row["path"]).parquet(*parts).select(*BILLING_FACT_COLUMNS)
 
 
 def _month_fingerprints(df: DataFrame) -> DataFrame:
@@ -234,12 +238,14 @@ def merge_billing_months(src: Sources, as_of: datetime, target: str) -> DataFram
             .collect()
         )
         changed = {r["m"] for r in diff}
+    load_id = new_load_id()
     if changed:
         months_col = F.col("year") * 100 + F.col("month")
-        _write_billing_months(fresh.filter(months_col.isin(sorted(changed))), target)
-    if prev is None or changed or set(prev["months"] or []) != new_months:
-        append_log(spark, target, new_load_id(), "billing", as_of, billing_path(target),
-                   sorted(new_months))
+        _write_billing_months(fresh.filter(months_col.isin(sorted(changed))), target, load_id)
+    before = {} if prev is None else dict(zip(prev["months"] or [], prev["loads"] or []))
+    months = {m: load_id if m in changed else before[m] for m in sorted(new_months)}
+    if prev is None or months != before:
+        append_log(spark, target, load_id, "billing", as_of, billing_path(target), months)
     return read_billing(spark, target)
 
 

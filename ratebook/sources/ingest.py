@@ -6,17 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.sources.schemas import RAW_TABLES, SCHEMAS
-from ratebook.sources.tables import read_table
+from ratebook.sources.tables import read_table, table_path
+
+
+def check_schema(spark: SparkSession, location: str, name: str) -> None:
+    """Fail when a stored column is missing or has another type than declared.
+
+    The Parquet reader alone would widen narrower types and read a missing
+    column as NULL.
+    """
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(location, name)).schema}
+    wrong = [
+        f"{f.name} is {stored[f.name].simpleString() if f.name in stored else 'missing'}, not {f.dataType.simpleString()}"
+        for f in SCHEMAS[name] if stored.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise TypeError(f"{name}: {'; '.join(wrong)}")
 
 
 def ingest_table(spark: SparkSession, location: str, name: str, target: str) -> DataFrame:
     """Land one extract and return its counts (one row).
 
-    The table is read with its declared schema (a type mismatch fails the
-    scan), grouped on all columns once so that exact repeats collapse (NULLs
+    The table must be stored with its declared columns and types.  It is grouped on all columns once so that exact repeats collapse (NULLs
     compare equal in grouping), and that grouping is checkpointed.  Rows with
     a key land in ``clean/<name>``, rows without one in ``quarantine/<name>``.
     """
+    check_schema(spark, location, name)
     df = read_table(spark, location, name)
     cols = SCHEMAS[name].fieldNames()
     key = cols[0]

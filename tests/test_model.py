@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from ratebook.config import DEFAULT_AS_OF
@@ -36,9 +37,11 @@ def test_resolved_load_is_versioned_and_repeatable(spark, scratch):
 def test_merge_equals_full_load_and_is_idempotent(spark, scratch):
     src = read_sources(spark, small())
     earlier = datetime(2024, 8, 15, 12)
-    model.load_billing_summary(src, earlier, scratch)
+    held = model.load_billing_summary(src, earlier, scratch)
+    before = bag(held)
     merged = bag(model.merge_billing_months(src, DEFAULT_AS_OF, scratch))
     assert merged == bag(billing.billing_with_norm(src, DEFAULT_AS_OF))
+    assert bag(held) == before  # a reader of the earlier load keeps its rows
     logs = model.read_log(spark, scratch).count()
     again = bag(model.merge_billing_months(src, DEFAULT_AS_OF, scratch))
     assert again == merged
@@ -79,6 +82,15 @@ def test_history_rerun_replaces_only_its_month(spark, scratch):
     assert bag(both) == before
 
 
+def test_ingest_rejects_other_types_and_missing_columns(spark, scratch):
+    table = spark.read.parquet(f"{small()}/procedures.parquet")
+    narrow = table.withColumn("procedure_id", F.col("procedure_id").cast("int"))
+    for k, wrong in enumerate((narrow, table.drop("procedure_code"))):
+        wrong.write.parquet(f"{scratch}/{k}/procedures.parquet")
+        with pytest.raises(TypeError, match="procedures: procedure_"):
+            ingest.ingest_table(spark, f"{scratch}/{k}", "procedures", scratch)
+
+
 def test_ingest_counts(spark, scratch):
     location = f"{data_dir()}/odd"
     got = {r.table_name: (r.rows_read, r.repeated_rows, r.null_key_rows)

@@ -51,3 +51,9 @@ def test_totals_follow_a_later_report_date(spark, scratch):
     for as_of in (datetime(2024, 10, 15), datetime(2024, 11, 15)):
         streamed = claims.stream_monthly_volume(src, as_of, scratch).collect()
         assert streamed == reports.monthly_volume(spark, billing.billing_summary(src, as_of), as_of).collect()
+
+
+def test_contract_rates_follow_a_later_report_date(spark, scratch):
+    src = read_sources(spark, f"{data_dir()}/sf0.001")
+    for as_of in (datetime(2024, 3, 15), DEFAULT_AS_OF):
+        assert bag(contracts.stream_contract_rates(src, as_of, scratch)) == bag(resolved_rates(src, as_of))
