@@ -149,7 +149,8 @@ def _undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that show only after rewriting, as spans of the source text.
 
-    Spans that touch a plain one of their kind are left out, so plain ones stay as they are.
+    Those inside a plain span of their kind are left out; one that reaches beyond it is
+    reported beside it, as with an address of which the plain pattern sees only the end.
     """
     rewritten, pieces = _undisguise(text) if _disguised(text) else (text, [])
     if not pieces:
@@ -171,7 +172,7 @@ def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[i
         if k < 0 or pieces[k][1] <= start:
             continue  # nothing in it was rewritten
         a, b = source(start, False), source(end, True)
-        if not any(k == kind and s < b and a < e for s, k, e in plain):
+        if not any(k == kind and s <= a and b <= e for s, k, e in plain):
             found.append((a, kind, b))
     return found
 
@@ -187,6 +188,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     base_sha256 (digest of the plain spans) and spans, which also holds the
     disguised ones.  A span reads kind:start:end in code points, end exclusive;
     spans are ordered by start, then by kind as in KINDS, and joined by commas.
+    A disguised span may hold a plain one.
     Null and empty texts have no spans; repeated rows give repeated results.
     """
     counts = ", ".join(f"n_{k} long" for k in KINDS)

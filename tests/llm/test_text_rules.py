@@ -25,13 +25,15 @@ def test_plain_and_disguised_identifiers(documents):
         "jane [at] example [dot] org": "email:0:27",
         "jane at example dot org": "email:0:23",
         "look at the dot on one two pages": "",
-        "mаil@example.com": "email:2:16",  # the second letter is Cyrillic; the plain match stays
+        "mаil@example.com": "email:0:16,email:2:16",  # the second letter is Cyrillic; the plain match stays
+        "jane dot doe@example.com": "email:0:24,email:9:24",
         "call plus four nine three zero one two three four five six": "phone:5:58",
         "": "",
     }
     rows = private_spans(documents([*cases, None])).orderBy("doc_id").collect()
     assert [r.spans for r in rows] == [*cases.values(), ""]
     assert redact("to jane [at] example [dot] org!") == "to [EMAIL]!"
+    assert redact("to mаil@example.com!") == redact("to jane dot doe@example.com!") == "to [EMAIL]!"
     assert redact_documents(documents(["a@b.example", None])).orderBy("doc_id").collect()[0].text == "[EMAIL]"
 
 
