@@ -41,32 +41,33 @@ DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _DIGIT = "|".join(DIGIT_WORDS)
-# A number spoken digit by digit that holds none of these has ones and zeros only.
-_RARE_DIGITS = ("zero", "two", "three", "four", "five", "six", "seven", "eight", "nine", "one one", "oh oh", "one oh", "oh one")
 # Words that follow "at" in ordinary sentences and name no host.
 _NO_HOST = r"(?:the|a|an|this|that|our|your|my|his|her|its|their|all|any|each|no|one)\b"
-_BRACKET = r"\s*[\[({{<]\s*{}\s*[\])}}>]\s*"
+# White space is taken from its start only, so a long gap is read once.
+_BRACKET = r"(?:(?<!\s)\s+)?[\[({{<]\s*{}\s*[\])}}>]\s*"
+_DOT = rf"(?:{_BRACKET.format('dot')}|(?<=[^\W_])\s+dot\s+(?=[^\W_]))"
 _DISGUISE = re.compile(
     rf"""(?P<at>{_BRACKET.format("at")}
           |(?<=[^\W_])\s+at\s+(?!{_NO_HOST})(?=[^\W_][\w-]*(?:\s+dot\s+|{_BRACKET.format("dot")})[^\W_]))
-      |(?P<dot>{_BRACKET.format("dot")}|(?<=[^\W_])\s+dot\s+(?=[^\W_]))
-      |(?P<digits>(?:\bplus\s+)?\b(?:{_DIGIT})\b(?:[\s-]+(?:{_DIGIT})\b)+)
+      |(?P<dot>{_DOT})
+      |(?P<digits>(?:\bplus\s+)?\b(?:{_DIGIT})\b(?:[\s-]+(?:{_DIGIT})\b)*)
       |(?P<letter>[{"".join(LOOKALIKES)}！-～\U0001D400-\U0001D7FF])""",
     re.IGNORECASE | re.VERBOSE,
 )
+# What makes a digit of the word before it.
+_NUMBER_GOES_ON = re.compile(rf"[\s-]+[0-9]|{_DOT}", re.IGNORECASE)
 # Cheap signs of each disguise; a text without any needs no rewriting.
 _FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}！-～\U0001D400-\U0001D7FF]")
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]", re.IGNORECASE)
-_SPOKEN = re.compile(rf"(?<![^\W_])(?:{_DIGIT})[\s-]+(?:{_DIGIT})(?![^\W_])")
+_DOT_WORD = re.compile(r"\sdot\s")
+_SPOKEN = re.compile(rf"\b(?:{_DIGIT})[\s-]+(?:[0-9]|(?:{_DIGIT})\b)|[0-9][\s-]+(?:{_DIGIT})\b")
 
 
 def _disguised(text: str) -> bool:
     if not text.isascii() and _FOREIGN.search(text) or _BRACKETED.search(text):
         return True
     plain = text.lower()
-    if " dot " in plain:
-        return True
-    return any(w in plain for w in _RARE_DIGITS) and bool(_SPOKEN.search(plain))
+    return "dot" in plain and bool(_DOT_WORD.search(plain)) or bool(_SPOKEN.search(plain))
 
 
 def _luhn(digits: str) -> bool:
@@ -126,16 +127,30 @@ def _plain_letter(letter: str) -> str:
     return plain if len(plain) == 1 and plain.isascii() else letter
 
 
+def _beside_number(text: str, start: int, end: int, after_dot: bool) -> bool:
+    """Whether a lone digit word stands next to a digit or a rewritten dot."""
+    if after_dot or _NUMBER_GOES_ON.match(text, end):
+        return True
+    before = start - 1
+    while before >= 0 and (text[before] == "-" or text[before].isspace()):
+        before -= 1
+    return 0 <= before < start - 1 and text[before] in string.digits
+
+
 def _undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The rewritten text, and (start, end, source start, source end) of each rewritten piece."""
-    out, pieces, done, length = [], [], 0, 0
+    out, pieces, done, length, new = [], [], 0, 0, ""
     for m in _DISGUISE.finditer(text):
         if m.lastgroup == "letter":
-            new = _plain_letter(m[0])
-            if new == m[0]:
+            if _plain_letter(m[0]) == m[0]:
                 continue
+            new = _plain_letter(m[0])
         elif m.lastgroup == "digits":
-            new = "".join(DIGIT_WORDS.get(w, "+") for w in re.findall("[a-z]+", m[0].lower()))
+            spoken = "".join(DIGIT_WORDS.get(w, "+") for w in re.findall("[a-z]+", m[0].lower()))
+            after_dot = new == "." and done == m.start()
+            if len(spoken.lstrip("+")) == 1 and not _beside_number(text, m.start(), m.end(), after_dot):
+                continue
+            new = spoken
         else:
             new = "@" if m.lastgroup == "at" else "."
         out += text[done : m.start()], new

@@ -24,7 +24,13 @@ def test_plain_and_disguised_identifiers(documents):
         "call +49 (30) 1234-5678 or +1 23": "phone:5:23",
         "jane [at] example [dot] org": "email:0:27",
         "jane at example dot org": "email:0:23",
+        "jane at example\ndot org": "email:0:23",
+        "one nine two dot one six eight dot one dot one": "ip:0:46",
+        "10 dot 0 dot seven dot 1": "ip:0:24",
+        "plus one 212 555 one 234": "phone:0:24",
+        "call plus one-one\none one one one one one one one": "phone:5:49",
         "look at the dot on one two pages": "",
+        "one of 10 is one more": "",
         "mаil@example.com": "email:0:16,email:2:16",  # the second letter is Cyrillic; the plain match stays
         "jane dot doe@example.com": "email:0:24,email:9:24",
         "call plus four nine three zero one two three four five six": "phone:5:58",
@@ -38,7 +44,7 @@ def test_plain_and_disguised_identifiers(documents):
 
 
 def test_long_runs_take_linear_time(documents):
-    long = ["a" * 300_000, "1" * 300_000, "1." * 100_000, "+1" + "(" * 200_000, "@" * 100_000]
+    long = ["a" * 300_000, "1" * 300_000, "1." * 100_000, "+1" + "(" * 200_000, "@" * 100_000, "1 one" + " " * 300_000 + "x"]
     assert private_spans(documents(long)).count() == len(long)
 
 
