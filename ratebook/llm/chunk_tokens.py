@@ -16,6 +16,9 @@ import tiktoken
 
 # The split pattern that belongs to the vocabulary file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's one special token, and its id as the tables hold ids.
+END_OF_TEXT = "<|endoftext|>"
+END_OF_TEXT_ID = np.array([50256], "<u4").tobytes()
 TABLE_ENTRIES = 400_000
 _WIDE_GAP = re.compile(r" \s| $")
 _CUT = re.compile(r"(?= \S)")
@@ -24,9 +27,10 @@ _CUT = re.compile(r"(?= \S)")
 class ChunkTokens(dict):
     """Maps a chunk to its token ids as little-endian unsigned 32-bit integers.
 
-    ``ids(text)`` gives the same ids as encoding the whole text at once;
-    strings that look like special tokens are ordinary text.  The table is
-    emptied when it reaches TABLE_ENTRIES, which bounds a worker's memory.
+    ``ids(text)`` gives the same ids as encoding the whole text at once, with
+    END_OF_TEXT as ordinary text; ``ids_with_special(text)`` gives END_OF_TEXT
+    the id of its own that the vocabulary has for it.
+    The table is emptied when it reaches TABLE_ENTRIES, which bounds a worker's memory.
     """
 
     def __init__(self, ranks_path: str):
@@ -51,6 +55,9 @@ class ChunkTokens(dict):
         first, *rest = text.split(" ")
         return b"".join([self[first], *[self[" " + c] for c in rest]])
 
+    def ids_with_special(self, text: str) -> bytes:
+        return END_OF_TEXT_ID.join([self.ids(part) for part in text.split(END_OF_TEXT)])
+
 
 @lru_cache(maxsize=2)
 def chunk_tokens(ranks_path: str) -> ChunkTokens:

@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int, end_id: int) -
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = table.ids(text) + end
+                ids = table.ids_with_special(text) + end
                 total, start = len(ids) // 4, 0
                 for piece in range(-(-total // capacity)):
                     stop = (total - 1) % capacity + 1 + piece * capacity

@@ -21,13 +21,14 @@ RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 PIECES = tokenizer_file("piece_bpe_32k.model")
 ODD = [
     None, "", " ", "  ", "a  b", " lead", "trail ", "tab\t x\n\n  y", "▁mark▁ed", "wide  gap", "naïve café",
-    "日本語 の 文", "😀 emoji", "x\x00y", "<|endoftext|> <s> </s>", "don't we'll", "1234 567", words(1, 3000), "a" * 5000,
+    "日本語 の 文", "😀 emoji", "x\x00y", "<|endoftext|> <s> </s>",
+    "a <|endoftext|> b<|endoftext|><|endoftext|>", "don't we'll", "1234 567", words(1, 3000), "a" * 5000,
 ]
 
 
-def plain_ids(text):
+def library_ids(text, special_as_text=False):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -49,7 +50,7 @@ def test_packing_places_every_token(documents):
         by_doc[r.doc_id].append(r)
         by_sequence[r.sequence_id].append(r)
     for k, text in enumerate(rows):
-        ids, at = np.array([*plain_ids(text), 0], "<u4"), 0
+        ids, at = np.array([*library_ids(text), 0], "<u4"), 0
         for n, piece in enumerate(sorted(by_doc[k], key=lambda r: r.piece)):
             assert (piece.piece, piece.start) == (n, at)
             at += piece.length
@@ -79,7 +80,7 @@ def test_lengths_across_blocks(documents):
     for block_tokens in (7, 1 << 19):
         blocks = flat_token_blocks(docs, RANKS, 50256, block_tokens=block_tokens)
         found = {r.doc_id: r.n_tokens for r in document_lengths(blocks, 50256).collect()}
-        assert found == {k: len(plain_ids(t)) for k, t in enumerate(ODD)}
+        assert found == {k: len(library_ids(t, special_as_text=True)) for k, t in enumerate(ODD)}
 
 
 def test_lengths_in_files(spark, scratch):
