@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from pathlib import Path
 
@@ -37,9 +38,24 @@ SPELLINGS = {
     "released under": "licensed under",
     "this work is licensed": "licensed",
     "version ": "v",
+    "https ": "http ",
 }
-# A line that starts like this names an owner and is no part of the terms.
-COPYRIGHT_LINE = r"(?m)^[^\S\n]*(copyright|\(c\)|©)[^\n]*$"
+# Titles that files put above short licence texts; longer texts come with theirs.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# A line that names a sign, a year or an owner is no part of the terms.  Wrapped terms may
+# start a line with "copyright" too, and go on with one of the words listed here.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\S\n]*(?:©|copyright[^\S\n]*(?:\(c\)|©|[\[<{:]|[0-9]{4})|\(c\)[^\n]*\b(?:19|20)[0-9]{2}\b"
+    r"|copyright[^\S\n]+(?!(?:notices?|holders?|owners?|licen[cs]es?|laws?|statements?|interests?|permissions?|rights?"
+    r"|protection|disclaimers?|terms|treaty|status|and|or|on|in|of|to|is|as|by|for|that|this|with|under)\b)[\p{L}]"
+    r"|all rights reserved\W*$)[^\n]*$"
+)
 
 
 def _bare(text: Column) -> Column:
@@ -60,9 +76,25 @@ def canonical(text: Column) -> Column:
     return _spelled(_one_line(_bare(text)))
 
 
+def _forms(name: str, text: str) -> set[str]:
+    """A licence text as files give it: with and without title, appendix and clause numbers."""
+    text = text.strip()
+    if name in TITLES:
+        bodies = {text, re.sub(r"(?m)^[0-9]\. ", "* ", text)}
+        return bodies | {f"{title}\n\n{body}" for title in TITLES[name] for body in bodies}
+    terms, end, _ = text.partition(END_OF_TERMS)
+    wholes = {text, terms, terms + end}
+    return wholes | {re.split(r"\n\s*\n", whole, maxsplit=n)[n] for whole in wholes for n in (1, 2)}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """license and text of the licence texts and notices that come with the library."""
-    texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+    """license and text of the licence texts and notices that come with the library.
+
+    What follows an underscore in a file's name tells apart texts of one licence.
+    """
+    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    named = [(p.stem.partition("_")[0], p.read_text(encoding="utf-8")) for p in files]
+    texts = [(name, form) for name, text in named for form in sorted(_forms(name, text))]
     notices = [(name, line) for name, lines in NOTICES.items() for line in lines]
     return spark.createDataFrame(texts + notices, "license string, text string")
 

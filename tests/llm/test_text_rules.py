@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ratebook.llm import license_scan
 from ratebook.llm.license_scan import find_licenses, known_licenses
 from ratebook.llm.private_data import private_spans, redact, redact_documents
 from ratebook.llm.quality_model import keep_good, score_quality, train_quality_model
@@ -84,6 +86,24 @@ def test_licenses(documents, spark):
     assert [(r.license, r.notices) for r in rows] == [("MIT", []), (None, ["MIT"])] + [(None, [])] * 3
 
 
+def test_whole_licence_files(documents, spark):
+    folder = Path(license_scan.__file__).parent / "licenses"
+    body = {p.stem: p.read_text() for p in folder.glob("*.txt")}
+    # Owners are made up for the test.
+    wrapped_isc = body["ISC"].replace("that the above copyright notice", "that the above\ncopyright notice")
+    cases = [
+        ("MIT", "MIT License\n\nCopyright (c) 2020 Someone\n\n" + body["MIT"]),
+        ("ISC", "ISC License\n\nCopyright 2020 Someone\n\n" + wrapped_isc),
+        ("ISC", "Copyright Someone Else\n\n" + wrapped_isc),
+        ("BSD-3-Clause", "Copyright (c) 2020, Someone\nAll rights reserved.\n\n" + body["BSD-3-Clause"]),
+        ("Apache-2.0", " ".join(body["Apache-2.0"].partition("APPENDIX")[0].split())),
+        *((name.partition("_")[0], text) for name, text in body.items()),
+        (None, body["MIT"].replace("copyright notice", "notice")),
+    ]
+    rows = find_licenses(documents([text for _, text in cases]), known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.license for r in rows] == [name for name, _ in cases]
+
+
 def test_quality_model_on_held_out_rows(documents, spark):
     good = [words(k, 80) + "." for k in range(120)]
     bad = [" ".join(w + "###" for w in words(k + 500, 80).split()) for k in range(60)]
