@@ -12,7 +12,7 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 VISIBLE = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 
-# Phrases of page furniture, matched without regard to case.
+# Phrases of page furniture, matched as whole words without regard to case.
 BOILERPLATE = (
     "lorem ipsum",
     "javascript",
@@ -29,6 +29,11 @@ BOILERPLATE = (
     "powered by",
     "share this",
 )
+BOILERPLATE_WORDS = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+# A phrase marks a whole line as furniture when the line is short, or when phrases make up
+# this share of it; a long paragraph may well mention one.
+SHORT_LINE_CHARS = 100
+BOILERPLATE_SHARE = 0.2
 # Menu lines: at least MENU_PARTS bars, arrows or bullets between short entries.
 MENU_MARK = r"[|»›•>]"
 MENU_PARTS = 3
@@ -45,11 +50,18 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _furniture(text: Column) -> Column:
+def _may_hold_furniture(text: Column) -> Column:
+    """A cheap test that no text with a whole phrase fails."""
     plain = F.lower(text)
     return reduce(or_, (F.contains(plain, F.lit(phrase)) for phrase in BOILERPLATE))
 
 
+def _furniture(line: Column) -> Column:
+    size = F.char_length(line)
+    phrases = size - F.char_length(F.regexp_replace(line, f"(?i){BOILERPLATE_WORDS}", ""))
+    return phrases >= F.when(size <= SHORT_LINE_CHARS, 1).otherwise(BOILERPLATE_SHARE * size)
+
+
 def clean_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules.
 
@@ -75,8 +87,9 @@ def line_first_quality(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept_share and kept, one row per input row.
 
-    Lines that repeat an earlier line, look like menus, hold boilerplate
-    phrases or carry symbols on many words are removed first.  ``kept`` is
+    Lines that repeat an earlier line, look like menus, consist largely of
+    boilerplate phrases (or are short and hold one) or carry symbols on many
+    words are removed first.  ``kept`` is
     false when the base rules fail (fewer than 50 words, or more than half of
     them in repeated three-word windows) or when less than MIN_KEPT_SHARE of
     the visible characters is left.  A null or empty text has no words and
@@ -90,7 +103,7 @@ def line_first_quality(docs: DataFrame) -> DataFrame:
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(MENU_MARK)).alias("n_marks"),
-        _furniture(F.col("text")).alias("furniture"),
+        _may_hold_furniture(F.col("text")).alias("furniture"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(VISIBLE)).alias("lines"),
         # One long per three-word window: a hash above, the window's position in the low bits.
         F.expr("cast(ceil(log2(size(words) + 1)) as int)").alias("bits"),

@@ -74,6 +74,20 @@ def test_line_rules(documents):
     assert "Python" not in line_first_quality(documents(texts))._jdf.queryExecution().toString()
 
 
+def test_boilerplate_phrases_take_only_furniture(documents):
+    prose = words(1, 80)
+    texts = [
+        f"{prose} catalog in design up for subscribers {prose[::-1]}",
+        f"{prose} then log in {prose[::-1]}",
+        f"{prose}\nSee the catalog in our library",
+        f"{prose}\nLog in or SIGN UP",
+        f"{prose}\n" + "Click here, subscribe, share this. " * 6,
+    ]
+    rows = line_first_quality(documents(texts)).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True] * 5
+    assert [r.kept_share == 1 for r in rows] == [True, True, True, False, False]
+
+
 def test_licenses(documents, spark):
     known = known_licenses(spark)
     terms = {r.license: r.text for r in known.collect() if "\n" in r.text}
