@@ -35,7 +35,7 @@ for _k, _bytes in enumerate(_CLASSES):
 
 def text_inputs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word buckets of all texts in a row, words per text, and structure statistics."""
-    data, starts = joined_bytes([t.lower() if len(t) < 64 else t for t in texts])
+    data, starts = joined_bytes(texts)
     hashes, counts = word_hashes(data, starts)
     sizes = np.diff(np.append(starts, len(data)))
     shares = np.stack(

@@ -6,12 +6,13 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ratebook.llm import license_scan
 from ratebook.llm.license_scan import find_licenses, known_licenses
 from ratebook.llm.private_data import private_spans, redact, redact_documents
-from ratebook.llm.quality_model import keep_good, score_quality, train_quality_model
+from ratebook.llm.quality_model import keep_good, score_quality, text_inputs, train_quality_model
 from ratebook.llm.quality_rules import line_first_quality
 from tests.llm.conftest import words
 
@@ -118,6 +119,13 @@ def test_whole_licence_files(documents, spark):
     assert [r.license for r in rows] == [name for name, _ in cases]
 
 
+def test_case_counts_alike_at_every_length():
+    short = "Some Short Title"
+    buckets, counts, stats = text_inputs([short, f"{short} {words(1, 20)}"])
+    assert set(buckets[: counts[0]]) <= set(buckets[counts[0] :])
+    assert np.isclose(stats[0], 3 / len(short + " ")).any()  # capitals; a space ends each text
+
+
 def test_quality_model_on_held_out_rows(documents, spark):
     good = [words(k, 80) + "." for k in range(120)]
     bad = [" ".join(w + "###" for w in words(k + 500, 80).split()) for k in range(60)]
