@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.common import read, tokenizer_file
 from ratebook.llm.embedding_dedup import near_vectors
+from ratebook.llm.fill_in_middle import fill_in_middle, restored_text
+from ratebook.llm.filter_audit import audit_filters
 from ratebook.llm.license_scan import find_licenses, known_licenses
 from ratebook.llm.near_dedup import near_duplicate_groups
 from ratebook.llm.packing import pack_documents
@@ -14,6 +16,7 @@ from ratebook.llm.piece_coding import piece_codes
 from ratebook.llm.private_data import private_spans
 from ratebook.llm.quality_model import FactorisationMachine, score_quality, train_quality_model
 from ratebook.llm.quality_rules import line_first_quality
+from ratebook.llm.source_mixing import mix_sources, schedules_in_turn
 from ratebook.llm.suffix_dedup import remove_repeated_text
 from ratebook.llm.token_counts import document_lengths, flat_token_blocks
 
@@ -21,6 +24,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 50256
 METADATA = ("n_chars",)
+# Weights of sources at the start and the end of training; on average they weigh 1, 2 and 3.
+# Light sources fade while heavy ones grow.
+CURRICULUM = ((1.5, 0.5), (2.0, 2.0), (2.5, 3.5))
 
 
 def held_out() -> Column:
@@ -84,3 +90,23 @@ def repeated_text(spark: SparkSession, location: str) -> DataFrame:
 def licenses(spark: SparkSession, location: str) -> DataFrame:
     """Licences that documents are, or give notice of in a line."""
     return find_licenses(read(spark, location, "documents"), known_licenses(spark))
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What each text filter removes at each step of every filter order, by language."""
+    return audit_filters(read(spark, location, "documents"), read(spark, location, "labels"))
+
+
+def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How often and when training reads each document, along a curriculum of the sources."""
+    docs = read(spark, location, "documents")
+    return mix_sources(docs, schedules_in_turn(docs, CURRICULUM))
+
+
+def middle_filling(spark: SparkSession, location: str) -> DataFrame:
+    """Digests of the documents in fill-in-the-middle form and of the texts restored from it."""
+    moved = fill_in_middle(read(spark, location, "documents"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
