@@ -119,7 +119,8 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, max_repeats: int = MAX_RE
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("times")).cast("long").alias("taken"), F.expr(positions).alias("positions"),
     )
-    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    # The id deals the unread documents, which share a null position, over several ranges.
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
