@@ -19,6 +19,7 @@ from ratebook.operators.materialize import materialize
 from ratebook.plans import analytics as an
 from ratebook.plans import billing as bl
 from ratebook.plans import impact as im
+from ratebook.plans import lineage as ln
 from ratebook.plans import lookups as lk
 from ratebook.plans import model as md
 from ratebook.plans import measures as ms
@@ -106,6 +107,16 @@ def ambiguous_rate_keys(spark, location, as_of=DEFAULT_AS_OF):
     return rp.ambiguous_rate_keys(_rates(_src(spark, location), as_of))
 
 
+def rate_key_lineage(spark, location, as_of=DEFAULT_AS_OF):
+    """The contracts, price-list items and unit-value versions behind each applicable rate."""
+    return ln.rate_key_lineage(_src(spark, location), _ts(as_of))
+
+
+def contract_outcomes(spark, location, as_of=DEFAULT_AS_OF):
+    """What becomes of each contract: it applies, is overridden, or gives no rate, and why."""
+    return ln.contract_outcomes(_src(spark, location), _ts(as_of))
+
+
 def tier_coverage(spark, location, as_of=DEFAULT_AS_OF):
     """Candidates, NULL rates and winners contributed by each tier."""
     src = _src(spark, location)

@@ -80,7 +80,3 @@ LATE_DAYS = 60
 LEAVE = "LEAVE"
 PROCESS = "PROCESS"
 TERMINATION = "D"
-
-# Largest lookup, in rows, that a job broadcasts by hint.  The row count is
-# proven before the hint is given; above it the join stays a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000

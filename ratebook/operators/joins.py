@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.config import BROADCAST_MAX_ROWS
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -28,12 +26,3 @@ def join_null_safe(
         for c in on:
             joined = joined.withColumn(c, F.coalesce(left[c], renamed[f"__r_{c}"]))
     return joined.drop(*[f"__r_{c}" for c in on])
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    The check stops reading after ``max_rows + 1`` rows, so it costs at most
-    one pass over a bounded prefix of ``df`` and returns a single number.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows

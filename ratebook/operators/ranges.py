@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.config import BROADCAST_MAX_ROWS
-from ratebook.operators.joins import fits_broadcast
+# Procedure codes are binned by this many leading characters: the chapter and group of "d.dd.dd.ddd".
+BIN_CHARS = 4
 
 
 def priced_items(items: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -15,42 +15,41 @@ def priced_items(items: DataFrame, procedures: DataFrame) -> DataFrame:
     return items.join(procs, "procedure_id", "inner")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores before a large fan-out.
-
-    A range contract expands into up to a whole price list, and contracts of
-    one hot provider or price list would otherwise expand inside the few
-    tasks that scanned them.  An explicit partition count keeps adaptive
-    execution from merging the partitions back.
-    """
-    spark = df.sparkSession
-    return df.repartition(spark.sparkContext.defaultParallelism)
+def code_bin(code: Column | str) -> Column:
+    """The bin of a code.  Bins sort like the codes in them, whatever these look like."""
+    return F.substring(code, 1, BIN_CHARS)
 
 
-def expand_code_ranges(
-    contracts: DataFrame, items: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def expand_code_ranges(contracts: DataFrame, items: DataFrame, procedures: DataFrame) -> DataFrame:
     """Each contract meets the items of its price list whose code lies in
     [code_from, code_to], compared as binary text.
 
-    The price list is the equi-join key and the bounds a residual condition,
-    so Spark never falls back to a nested loop; a reversed range matches
-    nothing.  The items are a reference catalogue that does not grow with
-    providers or claims.  When they are proven to fit ``max_broadcast_rows``
-    they are broadcast and the contracts, spread evenly, stream past them, so
-    the skew of the most used price list never lands on one task.  A larger
-    catalogue is joined by shuffle on the price list, where adaptive
-    execution splits the partitions of a hot price list.
+    A range is first cut into the bins that it touches, so that price list and
+    bin are the keys of an ordinary equi-join and the bounds a residual
+    condition within one bin.  The most used price list is thus dealt out over
+    many keys, and a contract is compared with codes near its range only.  A
+    reversed range touches no bin and matches nothing.
+
+    The bins come from the procedure catalogue as one short array (there are
+    no more than distinct code beginnings), which Spark computes when the job
+    runs.  The plan is the same at every size.
     """
-    small = fits_broadcast(items, max_broadcast_rows)
-    if small:
-        contracts = spread(contracts)
+    bins = procedures.agg(F.collect_set(code_bin("procedure_code"))).scalar()
+    touched = F.filter("__bins", lambda b: (b >= code_bin("code_from")) & (b <= code_bin("code_to")))
+    cut = (
+        contracts.filter(F.col("code_from") <= F.col("code_to"))
+        .withColumn("__bins", bins)
+        .withColumn("__bin", F.explode(touched))
+        .drop("__bins")
+    )
     cond = [
-        contracts["price_list_id"] == items["item_price_list_id"],
-        items["procedure_code"] >= contracts["code_from"],
-        items["procedure_code"] <= contracts["code_to"],
+        cut["price_list_id"] == items["item_price_list_id"],
+        cut["__bin"] == code_bin(items["procedure_code"]),
+        items["procedure_code"] >= cut["code_from"],
+        items["procedure_code"] <= cut["code_to"],
     ]
-    return contracts.join(F.broadcast(items) if small else items, cond, "inner")
+    # The catalogue's side is small in every partition, so it is hashed and no contract is sorted.
+    return cut.join(items.hint("shuffle_hash"), cond, "inner").drop("__bin")
 
 
 def item_side(items: DataFrame) -> DataFrame:

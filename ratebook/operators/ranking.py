@@ -22,19 +22,11 @@ from ratebook.operators.joins import join_null_safe
 DEFAULT_BUCKETS = 32
 
 
-def rank_within(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    tie: str,
-    rank_col: str = "rank",
-    count_col: str = "group_rows",
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Add ``rank_col`` = 1..n by (value, tie) ascending within ``group`` and
-    ``count_col`` = n.  ``value`` must be non-NULL and ``tie`` unique per group.
-    """
-    group = list(group)
+def _bucketed(
+    df: DataFrame, group: list[str], value: str, buckets: int
+) -> tuple[DataFrame, DataFrame]:
+    """``df`` with the value bucket of each row, and per bucket its size, the
+    number of rows before it (__offset) and of the whole group (__rows)."""
     probs = [i / buckets for i in range(1, buckets)]
     pivots = df.groupBy(*group).agg(
         F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("__pivots")
@@ -48,12 +40,33 @@ def rank_within(
     offsets = sizes.withColumn(
         "__offset",
         F.sum("__size").over(per_group.orderBy("__bucket")) - F.col("__size"),
-    ).withColumn(count_col, F.sum("__size").over(per_group))
-    numbered = join_null_safe(bucketed, offsets, [*group, "__bucket"], "inner")
+    ).withColumn("__rows", F.sum("__size").over(per_group))
+    return bucketed, offsets
+
+
+def _numbered(bucketed: DataFrame, offsets: DataFrame, group: list[str], value: str, tie: str) -> DataFrame:
+    """The rows of the given buckets with their rank (__rank) in the whole group."""
     inner = Window.partitionBy(*group, "__bucket").orderBy(F.col(value), F.col(tie))
-    return numbered.withColumn(
-        rank_col, (F.col("__offset") + F.row_number().over(inner)).cast("int")
-    ).drop("__bucket", "__size", "__offset")
+    return join_null_safe(bucketed, offsets, [*group, "__bucket"], "inner").withColumn(
+        "__rank", (F.col("__offset") + F.row_number().over(inner)).cast("int")
+    )
+
+
+def rank_within(
+    df: DataFrame,
+    group: Sequence[str],
+    value: str,
+    tie: str,
+    rank_col: str = "rank",
+    count_col: str = "group_rows",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Add ``rank_col`` = 1..n by (value, tie) ascending within ``group`` and
+    ``count_col`` = n.  ``value`` must be non-NULL and ``tie`` unique per group.
+    """
+    group = list(group)
+    ranked = _numbered(*_bucketed(df, group, value, buckets), group, value, tie)
+    return ranked.withColumnsRenamed({"__rank": rank_col, "__rows": count_col}).drop("__bucket", "__size", "__offset")
 
 
 def median_within(
@@ -62,13 +75,16 @@ def median_within(
 ) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the
     two middle values for an even count.  Returned as a double.
+
+    Only the one or two buckets that hold the middle ranks are sorted.
     """
-    ranked = rank_within(df, group, value, tie, "__rk", "__n", buckets)
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.floor(F.col("__n") / 2) + 1
-    middle = (F.col("__rk") == lo) | (F.col("__rk") == hi)
+    group = list(group)
+    bucketed, offsets = _bucketed(df, group, value, buckets)
+    low, high = F.floor((F.col("__rows") + 1) / 2), F.floor(F.col("__rows") / 2) + 1
+    middle = offsets.filter((F.col("__offset") < high) & (F.col("__offset") + F.col("__size") >= low))
     return (
-        ranked.filter(middle)
+        _numbered(bucketed, middle, group, value, tie)
+        .filter(F.col("__rank").isin(low, high))
         .groupBy(*group)
         .agg(F.avg(F.col(value)).cast("double").alias(out))
     )

@@ -34,7 +34,8 @@ def attach_unit_values(
     kinds: Sequence[str] = KINDS,
     unit_tables: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``<kind>_value`` for each kind, one row per surviving version combination.
+    """Add ``<kind>_value`` and the ``<kind>_version_id`` it comes from for each
+    kind, one row per surviving version combination.
 
     ``df`` carries ``<kind>_table_id``.  With ``unit_tables`` given the lookup is
     strict: the table must exist and have a current version, otherwise the
@@ -45,18 +46,18 @@ def attach_unit_values(
     """
     # One projection of the catalogue for every kind, so the three lookups
     # (and every tier of a query) share one broadcast.
-    versions = unit_values.select("table_id", "unit_value", "valid_to")
+    versions = unit_values.select("version_id", "table_id", "unit_value", "valid_to")
     current_tables = None
     if unit_tables is not None:
         current_tables = unit_tables.select("table_id")
     for kind in kinds:
         tid = f"{kind}_table_id"
         v = versions.alias(f"__{kind}")
-        vt, vv, vend = (F.col(f"__{kind}.{c}") for c in ("table_id", "unit_value", "valid_to"))
+        vid, vt, vv, vend = (F.col(f"__{kind}.{c}") for c in versions.columns)
         if current_tables is None:
             df = df.join(v, df[tid] == vt, "left").filter(_valid(vend, validity, as_of))
         else:
             df = df.join(current_tables, df[tid] == current_tables["table_id"], "left_semi")
             df = df.join(v, df[tid] == vt, "inner").filter(_valid(vend, validity, as_of))
-        df = df.withColumn(f"{kind}_value", vv).drop(vt).drop(vv).drop(vend)
+        df = df.withColumns({f"{kind}_value": vv, f"{kind}_version_id": vid}).drop(vid, vt, vv, vend)
     return df

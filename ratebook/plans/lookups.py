@@ -46,14 +46,11 @@ def normalize_occupation(src: Sources) -> DataFrame:
 
 def expand_code_ranges(src: Sources) -> DataFrame:
     """Range contracts of tiers 2 and 5 expanded to the list items in range,
-    with no date or eligibility filter."""
-    contracts = (
-        src.rate_contracts.filter(F.col("tier").isin(TIER_REGIME_RANGE, TIER_RANGE))
-        .select("contract_id", "price_list_id", "code_from", "code_to")
-        .distinct()
-    )
-    items = item_side(priced_items(src.price_list_items, src.procedures))
-    return range_join(contracts, items).select("contract_id", "item_id", "procedure_code").distinct()
+    with no date or eligibility filter.  Repeats are removed on both sides
+    before the join, so that its pairs are distinct."""
+    contracts = src.once("rate_contracts", F.col("tier").isin(TIER_REGIME_RANGE, TIER_RANGE))
+    items = item_side(priced_items(src.once("price_list_items"), src.procedures))
+    return range_join(contracts, items, src.procedures).select("contract_id", "item_id", "procedure_code")
 
 
 def contract_expiry_watch(src: Sources, as_of: datetime, horizon_days: int = 90) -> DataFrame:

@@ -78,14 +78,17 @@ def _names(providers: DataFrame) -> DataFrame:
     return providers.select("provider_id", "provider_name")
 
 
+def _extremes(rates: DataFrame, providers: DataFrame, by: Sequence[str]) -> DataFrame:
+    pm = materialize(provider_means(rates, by))
+    return named_extremes(pm, network_stats(pm, by), _names(providers), by)
+
+
 def lowest_rate_provider(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    ext = named_extremes(provider_means(rates, by), _names(providers), by)
-    return ext.select(*by, F.col("lowest_provider").alias("provider_name"))
+    return _extremes(rates, providers, by).select(*by, F.col("lowest_provider").alias("provider_name"))
 
 
 def highest_rate_provider(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    ext = named_extremes(provider_means(rates, by), _names(providers), by)
-    return ext.select(*by, F.col("highest_provider").alias("provider_name"))
+    return _extremes(rates, providers, by).select(*by, F.col("highest_provider").alias("provider_name"))
 
 
 def compare_to_network(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -105,33 +108,31 @@ def compare_to_network(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     )
 
 
-KPI_COLUMNS = (
-    "providers", "network_min", "network_mean", "network_median", "network_max",
-    "above_mean", "lowest_provider", "highest_provider",
-)
+def means_summary(pm: DataFrame, st: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Statistics ``st`` of the provider means ``pm`` with their exact median and the count above the mean."""
+    out = join_null_safe(st, _above_counts(pm, st, by), by, "left")
+    return join_null_safe(out, median_within(pm, by, "provider_mean", "provider_id", "network_median"), by, "left")
+
+
+SUMMARY = ("network_min", "network_mean", "network_median", "network_max")
 
 
 def network_kpis(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """The dashboard card per group: min, mean, median and max provider means,
     the count above the mean and the names at both extremes.
 
-    All parts are per-group results of partial aggregates or of the bucketed
-    exact ranking, joined on the group key; the provider-mean plan is shared
-    through exchange reuse.
+    The provider means are written once.  All parts are per-group results of
+    partial aggregates or of the bucketed exact ranking over them, joined on the
+    group key.
     """
     by = list(by)
     pm = materialize(provider_means(rates, by))
     st = network_stats(pm, by)
-    out = join_null_safe(st, _above_counts(pm, st, by), by, "left")
-    out = join_null_safe(out, median_within(pm, by, "provider_mean", "provider_id", "network_median"), by, "left")
-    out = join_null_safe(out, named_extremes(pm, _names(providers), by), by, "left")
+    out = join_null_safe(means_summary(pm, st, by), named_extremes(pm, st, _names(providers), by), by, "left")
     return out.select(
         *by,
-        F.col("providers"),
-        F.col("network_min").cast("double").alias("network_min"),
-        F.col("network_mean").cast("double").alias("network_mean"),
-        F.col("network_median"),
-        F.col("network_max").cast("double").alias("network_max"),
+        "providers",
+        *[F.col(c).cast("double").alias(c) for c in SUMMARY],
         F.coalesce(F.col("above_mean"), F.lit(0)).cast("long").alias("above_mean"),
         "lowest_provider",
         "highest_provider",

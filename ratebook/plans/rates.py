@@ -19,17 +19,21 @@ def negotiation_type(priority_col: str = "min_priority"):
     )
 
 
-def resolve(candidates: DataFrame, occupation_map: DataFrame, skip_null_rates: bool = True) -> DataFrame:
+def winning_candidates(candidates: DataFrame, occupation_map: DataFrame, skip_null_rates: bool = True) -> DataFrame:
     """Normalise the occupation and keep the most specific tier per rate key.
 
     A tier with no registered value does not win: NULL rates are dropped
     before ranking unless ``skip_null_rates`` is False.  Ties within the
-    winning tier all stay.
+    winning tier all stay, with all columns of the candidates.
     """
     if skip_null_rates:
         candidates = candidates.filter(F.col("rate").isNotNull())
-    normed = normalize_occupation(candidates, occupation_map)
-    winners = keep_min_priority(normed, RATE_KEY)
+    return keep_min_priority(normalize_occupation(candidates, occupation_map), RATE_KEY)
+
+
+def resolve(candidates: DataFrame, occupation_map: DataFrame, skip_null_rates: bool = True) -> DataFrame:
+    """The winning candidates in the shape of the resolved-rates fact."""
+    winners = winning_candidates(candidates, occupation_map, skip_null_rates)
     return winners.withColumn("negotiation_type", negotiation_type()).select(*RESOLVED_COLUMNS)
 
 

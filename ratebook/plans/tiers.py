@@ -1,5 +1,9 @@
 """The five contract tiers, each priced into the common candidate-rate shape.
 
+A tier is priced with its lineage: the contract, price-list item and unit-value
+versions behind each rate.  The rates alone are the distinct rows without it,
+and Catalyst prunes the lineage from their plans.
+
 The tiers look alike but differ in where quantities come from, how missing
 unit values and percentages count, which validity test applies and which
 providers are eligible.  Each tier is written out on its own.
@@ -41,6 +45,12 @@ from ratebook.operators.unit_values import attach_unit_values
 from ratebook.sources.schemas import CANDIDATE_COLUMNS
 from ratebook.sources.tables import Sources
 
+# What a rate was made from; NULL where a tier has no such source.
+LINEAGE = ("contract_id", "item_id", "fee_version_id", "cost_version_id", "film_version_id")
+RANGE_COLUMNS = (
+    "contract_id", "provider_id", "price_list_id", "code_from", "code_to",
+    "fee_pct", "cost_pct", "film_pct", "fee_table_id", "cost_table_id", "film_table_id",
+)
 
 
 def _null(kind: str) -> Column:
@@ -56,7 +66,7 @@ def as_candidates(
     regime: Column | None = None,
     band: Column | None = None,
 ) -> DataFrame:
-    """Project to the candidate shape with a constant priority."""
+    """Project to the candidate shape with a constant priority, and the lineage."""
     occupation = _null("string") if occupation is None else occupation
     max_age = _null("int") if max_age is None else max_age
     regime = _null("string") if regime is None else regime
@@ -69,9 +79,15 @@ def as_candidates(
         F.lit(priority).cast("int").alias("priority"),
         as_rate(rate).alias("rate"),
         (F.lit(ADULT_BAND) if band is None else band).alias("age_band"),
+        *[F.col(c) if c in df.columns else _null("bigint").alias(c) for c in LINEAGE],
     )
 
 
+def _rates(traced: DataFrame) -> DataFrame:
+    """The distinct rates of a tier, without their lineage."""
+    return traced.select(*CANDIDATE_COLUMNS).distinct()
+
+
 def _contracts(src: Sources, tier: int) -> DataFrame:
     return src.rate_contracts.filter(F.col("tier") == tier)
 
@@ -86,7 +102,7 @@ def _codes(src: Sources) -> DataFrame:
     return src.procedures.select("procedure_id", "procedure_code")
 
 
-def regime_item_rates(src: Sources, as_of) -> DataFrame:
+def traced_regime_items(src: Sources, as_of) -> DataFrame:
     """Tier 1: itemised price per care regime; quantities from the contract.
 
     A missing film value counts as 0; any other missing operand leaves the
@@ -104,10 +120,15 @@ def regime_item_rates(src: Sources, as_of) -> DataFrame:
         component(F.col("cost_qty"), F.col("cost_value"), F.col("cost_pct")),
         component(F.col("film_qty"), F.coalesce(F.col("film_value"), ZERO()), F.col("film_pct")),
     )
-    return as_candidates(c, TIER_REGIME_ITEM, rate, regime=regime_label("regime_code")).distinct()
+    return as_candidates(c, TIER_REGIME_ITEM, rate, regime=regime_label("regime_code"))
 
 
-def regime_range_rates(src: Sources, as_of) -> DataFrame:
+def regime_item_rates(src: Sources, as_of) -> DataFrame:
+    """Tier 1 rates; see ``traced_regime_items``."""
+    return _rates(traced_regime_items(src, as_of))
+
+
+def traced_regime_ranges(src: Sources, as_of) -> DataFrame:
     """Tier 2: a code range of a price list per care regime.
 
     Quantities come from the list items and percentages from the contract;
@@ -118,26 +139,26 @@ def regime_range_rates(src: Sources, as_of) -> DataFrame:
         _contracts(src, TIER_REGIME_RANGE)
         .filter(has_start("valid_from") & not_expired("valid_to", as_of))
         .join(_eligible(src, "tier1", as_of), "provider_id", "left_semi")
-        .select(
-            "provider_id", "regime_code", "price_list_id", "code_from", "code_to",
-            "fee_pct", "cost_pct", "film_pct", "fee_table_id", "cost_table_id", "film_table_id",
-        )
+        .select("regime_code", *RANGE_COLUMNS)
     )
     # Unit values depend on the contract alone, so they are attached before it fans out.
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired", unit_tables=src.unit_tables)
-    x = expand_code_ranges(c, item_side(priced_items(src.price_list_items, src.procedures)))
+    x = expand_code_ranges(c, item_side(priced_items(src.price_list_items, src.procedures)), src.procedures)
     raw = component_sum(
         component(F.col("item_fee_qty"), F.coalesce(F.col("fee_value"), ONE()), F.col("fee_pct")),
         component(F.col("item_cost_qty"), F.coalesce(F.col("cost_value"), ONE()), F.col("cost_pct")),
         component(F.col("item_film_qty"), F.coalesce(F.col("film_value"), ONE()), F.col("film_pct")),
     )
     x = x.withColumn("__raw", raw).filter(F.col("__raw") > 0)
-    return as_candidates(
-        x, TIER_REGIME_RANGE, F.col("__raw"), regime=regime_label("regime_code")
-    ).distinct()
+    return as_candidates(x, TIER_REGIME_RANGE, F.col("__raw"), regime=regime_label("regime_code"))
 
 
-def package_rates(src: Sources, as_of) -> DataFrame:
+def regime_range_rates(src: Sources, as_of) -> DataFrame:
+    """Tier 2 rates; see ``traced_regime_ranges``."""
+    return _rates(traced_regime_ranges(src, as_of))
+
+
+def traced_packages(src: Sources, as_of) -> DataFrame:
     """Tier 3: one rate per package item, fee plus cost, rounded to cents.
 
     An empty package yields one row with NULL code and rate; only strictly
@@ -148,7 +169,8 @@ def package_rates(src: Sources, as_of) -> DataFrame:
         .filter(has_start("valid_from") & not_expired("valid_to", as_of))
         .join(_eligible(src, "tier3", as_of), "provider_id", "left_semi")
     )
-    items = c.select("provider_id", F.explode_outer("package_items").alias("item")).select(
+    items = c.select("contract_id", "provider_id", F.explode_outer("package_items").alias("item")).select(
+        "contract_id",
         "provider_id",
         F.col("item.generated_procedure_id").alias("procedure_id"),
         F.col("item.fee_qty").alias("fee_qty"),
@@ -159,15 +181,20 @@ def package_rates(src: Sources, as_of) -> DataFrame:
     x = items.join(_codes(src), "procedure_id", "left")
     x = attach_unit_values(x, src.unit_values, as_of, "open", kinds=("fee", "cost"))
     rate = cents(F.col("fee_qty") * F.col("fee_value") + F.col("cost_qty") * F.col("cost_value"))
-    return as_candidates(x, TIER_PACKAGE, rate).distinct()
+    return as_candidates(x, TIER_PACKAGE, rate)
 
 
-def item_rates_base(src: Sources, as_of) -> DataFrame:
+def package_rates(src: Sources, as_of) -> DataFrame:
+    """Tier 3 rates; see ``traced_packages``."""
+    return _rates(traced_packages(src, as_of))
+
+
+def _traced_items_base(src: Sources, as_of) -> DataFrame:
     """Tier 4 before the consultation fallback.
 
     Missing unit values count as 1 and missing percentages as 100; the
     occupation is kept for the consultation code only, with the contract's
-    age limit.  Columns: the candidate shape without ``age_band``.
+    age limit.
     """
     c = (
         _contracts(src, TIER_ITEM)
@@ -187,10 +214,14 @@ def item_rates_base(src: Sources, as_of) -> DataFrame:
         ]
     )
     occupation = F.when(F.col("procedure_code") == CONSULTATION_CODE, F.col("occupation"))
-    out = as_candidates(
+    return as_candidates(
         c, TIER_ITEM, rate, occupation=occupation.cast("string"), max_age=F.col("max_age")
-    ).drop("age_band")
-    return out.distinct()
+    )
+
+
+def item_rates_base(src: Sources, as_of) -> DataFrame:
+    """Tier 4 rates before the consultation fallback: the candidate shape without ``age_band``."""
+    return _rates(_traced_items_base(src, as_of)).drop("age_band")
 
 
 def active_specialties(src: Sources, as_of, policy: str = "specialties") -> DataFrame:
@@ -207,30 +238,41 @@ def active_specialties(src: Sources, as_of, policy: str = "specialties") -> Data
     )
 
 
-def item_rates(src: Sources, as_of) -> DataFrame:
-    """Tier 4: consultations without an occupation become one row per active
+def needs_specialty() -> Column:
+    """A consultation without an occupation, which is priced per specialty of the provider."""
+    return (F.col("procedure_code") == CONSULTATION_CODE) & is_blank("occupation")
+
+
+def _with_fallback(base: DataFrame, src: Sources, as_of) -> DataFrame:
+    """Consultations without an occupation become one row per active
     specialty of the provider (a provider without one loses the row).
 
     One conditional left join replaces the three-way union: rows that need
     the fallback pick up specialties, the others pass with no partner.
-    Identical rows are kept.
     """
-    base = item_rates_base(src, as_of)
-    needs = (F.col("procedure_code") == CONSULTATION_CODE) & is_blank("occupation")
-    base = base.withColumn("__needs", needs)
+    base = base.withColumn("__needs", needs_specialty())
     spec = active_specialties(src, as_of).select(
         F.col("provider_id").alias("__sp_provider"), F.col("specialty").alias("__specialty")
     )
     joined = base.join(
         spec, (base["provider_id"] == spec["__sp_provider"]) & base["__needs"], "left"
     ).filter(~F.col("__needs") | F.col("__specialty").isNotNull())
-    out = joined.withColumn(
+    return joined.withColumn(
         "occupation", F.when(F.col("__needs"), F.col("__specialty")).otherwise(F.col("occupation"))
     ).withColumn("age_band", age_band("max_age"))
-    return out.select(*CANDIDATE_COLUMNS)
 
 
-def range_rates(src: Sources, as_of) -> DataFrame:
+def traced_items(src: Sources, as_of) -> DataFrame:
+    """Tier 4 with its lineage and the consultation fallback."""
+    return _with_fallback(_traced_items_base(src, as_of), src, as_of).select(*CANDIDATE_COLUMNS, *LINEAGE)
+
+
+def item_rates(src: Sources, as_of) -> DataFrame:
+    """Tier 4 rates.  Rows that the fallback makes equal are kept."""
+    return _with_fallback(item_rates_base(src, as_of), src, as_of).select(*CANDIDATE_COLUMNS)
+
+
+def traced_ranges(src: Sources, as_of) -> DataFrame:
     """Tier 5: generic price list by code range, no regime.
 
     Only open contracts, open list items, active procedures and strictly open
@@ -240,21 +282,23 @@ def range_rates(src: Sources, as_of) -> DataFrame:
         _contracts(src, TIER_RANGE)
         .filter(open_ended("valid_to"))
         .join(_eligible(src, "tier5", as_of), "provider_id", "left_semi")
-        .select(
-            "provider_id", "price_list_id", "code_from", "code_to",
-            "fee_pct", "cost_pct", "film_pct", "fee_table_id", "cost_table_id", "film_table_id",
-        )
+        .select(*RANGE_COLUMNS)
     )
     items = item_side(priced_items(src.price_list_items, src.procedures)).filter(
         F.col("item_valid_to").isNull() & (F.col("inactive") == "N")
     )
-    x = expand_code_ranges(attach_unit_values(c, src.unit_values, as_of, "open"), items)
+    x = expand_code_ranges(attach_unit_values(c, src.unit_values, as_of, "open"), items, src.procedures)
     rate = component_sum(
         component(F.col("item_fee_qty"), F.coalesce(F.col("fee_value"), ONE()), F.col("fee_pct")),
         component(F.col("item_cost_qty"), F.coalesce(F.col("cost_value"), ONE()), F.col("cost_pct")),
         component(F.col("item_film_qty"), F.coalesce(F.col("film_value"), ONE()), F.col("film_pct")),
     )
-    return as_candidates(x, TIER_RANGE, rate).distinct()
+    return as_candidates(x, TIER_RANGE, rate)
+
+
+def range_rates(src: Sources, as_of) -> DataFrame:
+    """Tier 5 rates; see ``traced_ranges``."""
+    return _rates(traced_ranges(src, as_of))
 
 
 TIER_JOBS = (regime_item_rates, regime_range_rates, package_rates, item_rates, range_rates)
@@ -263,3 +307,9 @@ TIER_JOBS = (regime_item_rates, regime_range_rates, package_rates, item_rates, r
 def candidate_rates(src: Sources, as_of) -> DataFrame:
     """All five tiers appended, each with its own multiplicity."""
     return reduce(DataFrame.unionByName, [job(src, as_of) for job in TIER_JOBS])
+
+
+def traced_candidates(src: Sources, as_of) -> DataFrame:
+    """Every source of every candidate rate, with its lineage."""
+    tiers = traced_regime_items, traced_regime_ranges, traced_packages, traced_items, traced_ranges
+    return reduce(DataFrame.unionByName, [job(src, as_of) for job in tiers])

@@ -130,23 +130,26 @@ def test_range_bounds_are_inclusive_text(spark):
     assert codes == ["2.01.01.001", "2.01.01.005"]
 
 
-def test_range_join_by_shuffle_matches_broadcast(spark):
+def test_range_join_compares_codes_as_text(spark):
     from ratebook.operators.ranges import expand_code_ranges
 
     contracts = spark.createDataFrame(
         [(1, 7, "2.01.01.001", "2.01.01.005"), (2, 7, "2.01.01.005", "2.01.01.001"),
-         (3, 8, "0", "9"), (4, None, "0", "9"), (5, 7, None, "9"), (6, 7, "2.01.01.001", "2.01.01.001")],
+         (3, 8, "0", "9"), (4, None, "0", "9"), (5, 7, None, "9"), (6, 7, "2.01.01.001", "2.01.01.001"),
+         (7, 7, "2", "2.01.01.005"), (8, 7, "2.01.01.005", "é"), (9, 7, "", "2.0")],
         "contract_id int, price_list_id int, code_from string, code_to string",
     )
+    codes = ["2.01.01.001", "2.01.01.005", "2.01.01.006", None, "2.01.01.002", "10", "ab", "ß", "2.0"]
+    lists = [7, 7, 7, 7, 9, 7, 7, 7, 7]
     items = spark.createDataFrame(
-        [(100, 7, "2.01.01.001"), (101, 7, "2.01.01.005"), (102, 7, "2.01.01.006"),
-         (103, 7, None), (104, 9, "2.01.01.002"), (100, 7, "2.01.01.001")],
+        [(100 + k, p, c) for k, (p, c) in enumerate(zip(lists, codes))] + [(100, 7, "2.01.01.001")],
         "item_id int, item_price_list_id int, procedure_code string",
     )
-
-    def pairs(df):
-        return sorted((r["contract_id"], r["item_id"]) for r in df.collect())
-
-    by_broadcast = pairs(expand_code_ranges(contracts, items))
-    by_shuffle = pairs(expand_code_ranges(contracts, items, max_broadcast_rows=0))
-    assert by_broadcast == by_shuffle == [(1, 100), (1, 100), (1, 101), (6, 100), (6, 100)]
+    procedures = spark.createDataFrame([(c,) for c in codes], "procedure_code string")
+    found = sorted((r["contract_id"], r["item_id"]) for r in expand_code_ranges(contracts, items, procedures).collect())
+    expected = sorted(
+        (c.contract_id, i.item_id) for c in contracts.collect() for i in items.collect()
+        if c.price_list_id == i.item_price_list_id and None not in (c.code_from, i.procedure_code)
+        and c.code_from.encode() <= i.procedure_code.encode() <= c.code_to.encode()
+    )
+    assert found == expected and len(found) > 10
