@@ -44,6 +44,11 @@ def component(qty: Column, value: Column, pct: Column) -> Column:
     return qty * value * (pct * PERCENT())
 
 
+def unit_price(value: Column, pct: Column) -> Column:
+    """unit value x percentage / 100, exactly: what one unit of quantity costs."""
+    return value * (pct * PERCENT())
+
+
 def component_sum(*terms: Column) -> Column:
     out = terms[0]
     for term in terms[1:]:

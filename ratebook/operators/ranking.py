@@ -2,9 +2,10 @@
 
 A plain ``row_number().over(partitionBy(group))`` or an exact ``median``
 aggregate puts every value of a group into one task; a procedure priced by a
-large share of the network would then be ranked by a single core.  Here each
-group is first cut into value buckets by approximate quantiles (a bounded,
-mergeable sketch computed with partial aggregation).  Bucket sizes give each
+large share of the network would then be ranked by a single core.  Here a
+group of more than BUCKET_ROWS rows is first cut into value buckets by
+approximate quantiles (a bounded, mergeable sketch computed with partial
+aggregation); a smaller one is a bucket of its own.  Bucket sizes give each
 bucket's offset, and rows are numbered inside (group, bucket) only.  The
 bucket is a non-decreasing function of the value, so the numbering equals the
 exact global order; the sketch only decides how evenly work is spread.
@@ -20,20 +21,22 @@ from pyspark.sql import functions as F
 from ratebook.operators.joins import join_null_safe
 
 DEFAULT_BUCKETS = 32
+BUCKET_ROWS = 10_000
 
 
 def _bucketed(
-    df: DataFrame, group: list[str], value: str, buckets: int
+    df: DataFrame, group: list[str], value: str, buckets: int, bucket_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """``df`` with the value bucket of each row, and per bucket its size, the
     number of rows before it (__offset) and of the whole group (__rows)."""
     probs = [i / buckets for i in range(1, buckets)]
-    pivots = df.groupBy(*group).agg(
+    large = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > bucket_rows)
+    pivots = join_null_safe(df, large, group, "inner").groupBy(*group).agg(
         F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("__pivots")
     )
-    bucketed = join_null_safe(df, pivots, group, "inner").withColumn(
-        "__bucket",
-        F.size(F.filter("__pivots", lambda p: p < F.col(value).cast("double"))),
+    below = F.filter("__pivots", lambda p: p < F.col(value).cast("double"))
+    bucketed = join_null_safe(df, pivots, group, "left").withColumn(
+        "__bucket", F.when(F.col("__pivots").isNull(), 0).otherwise(F.size(below))
     ).drop("__pivots")
     sizes = bucketed.groupBy(*group, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
     per_group = Window.partitionBy(*group)
@@ -59,19 +62,19 @@ def rank_within(
     tie: str,
     rank_col: str = "rank",
     count_col: str = "group_rows",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = DEFAULT_BUCKETS, bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``rank_col`` = 1..n by (value, tie) ascending within ``group`` and
     ``count_col`` = n.  ``value`` must be non-NULL and ``tie`` unique per group.
     """
     group = list(group)
-    ranked = _numbered(*_bucketed(df, group, value, buckets), group, value, tie)
+    ranked = _numbered(*_bucketed(df, group, value, buckets, bucket_rows), group, value, tie)
     return ranked.withColumnsRenamed({"__rank": rank_col, "__rows": count_col}).drop("__bucket", "__size", "__offset")
 
 
 def median_within(
     df: DataFrame, group: Sequence[str], value: str, tie: str, out: str = "median",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = DEFAULT_BUCKETS, bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the
     two middle values for an even count.  Returned as a double.
@@ -79,7 +82,7 @@ def median_within(
     Only the one or two buckets that hold the middle ranks are sorted.
     """
     group = list(group)
-    bucketed, offsets = _bucketed(df, group, value, buckets)
+    bucketed, offsets = _bucketed(df, group, value, buckets, bucket_rows)
     low, high = F.floor((F.col("__rows") + 1) / 2), F.floor(F.col("__rows") / 2) + 1
     middle = offsets.filter((F.col("__offset") < high) & (F.col("__offset") + F.col("__size") >= low))
     return (

@@ -36,12 +36,13 @@ from ratebook.functions.pricing import (
     component,
     component_sum,
     regime_label,
+    unit_price,
 )
 from ratebook.functions.text import excluding, is_blank
 from ratebook.functions.validity import has_start, not_expired, open_ended
 from ratebook.operators.eligibility import eligible_providers
 from ratebook.operators.ranges import expand_code_ranges, item_side, priced_items
-from ratebook.operators.unit_values import attach_unit_values
+from ratebook.operators.unit_values import KINDS, attach_unit_values
 from ratebook.sources.schemas import CANDIDATE_COLUMNS
 from ratebook.sources.tables import Sources
 
@@ -128,6 +129,18 @@ def regime_item_rates(src: Sources, as_of) -> DataFrame:
     return _rates(traced_regime_items(src, as_of))
 
 
+def _with_unit_prices(contracts: DataFrame) -> DataFrame:
+    """What a unit of each kind costs under a range contract, worked out before it fans out
+    to the items of its list.  A missing unit value counts as 1."""
+    return contracts.withColumns({
+        f"{k}_price": unit_price(F.coalesce(F.col(f"{k}_value"), ONE()), F.col(f"{k}_pct")) for k in KINDS
+    })
+
+
+def _listed_price() -> Column:
+    return component_sum(*[F.col(f"item_{k}_qty") * F.col(f"{k}_price") for k in KINDS])
+
+
 def traced_regime_ranges(src: Sources, as_of) -> DataFrame:
     """Tier 2: a code range of a price list per care regime.
 
@@ -143,13 +156,8 @@ def traced_regime_ranges(src: Sources, as_of) -> DataFrame:
     )
     # Unit values depend on the contract alone, so they are attached before it fans out.
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired", unit_tables=src.unit_tables)
-    x = expand_code_ranges(c, item_side(priced_items(src.price_list_items, src.procedures)), src.procedures)
-    raw = component_sum(
-        component(F.col("item_fee_qty"), F.coalesce(F.col("fee_value"), ONE()), F.col("fee_pct")),
-        component(F.col("item_cost_qty"), F.coalesce(F.col("cost_value"), ONE()), F.col("cost_pct")),
-        component(F.col("item_film_qty"), F.coalesce(F.col("film_value"), ONE()), F.col("film_pct")),
-    )
-    x = x.withColumn("__raw", raw).filter(F.col("__raw") > 0)
+    x = expand_code_ranges(_with_unit_prices(c), item_side(priced_items(src.price_list_items, src.procedures)), src.procedures)
+    x = x.withColumn("__raw", _listed_price()).filter(F.col("__raw") > 0)
     return as_candidates(x, TIER_REGIME_RANGE, F.col("__raw"), regime=regime_label("regime_code"))
 
 
@@ -210,7 +218,7 @@ def _traced_items_base(src: Sources, as_of) -> DataFrame:
                 F.coalesce(F.col(f"{k}_value"), ONE()),
                 F.coalesce(F.col(f"{k}_pct"), HUNDRED()),
             )
-            for k in ("fee", "cost", "film")
+            for k in KINDS
         ]
     )
     occupation = F.when(F.col("procedure_code") == CONSULTATION_CODE, F.col("occupation"))
@@ -287,13 +295,8 @@ def traced_ranges(src: Sources, as_of) -> DataFrame:
     items = item_side(priced_items(src.price_list_items, src.procedures)).filter(
         F.col("item_valid_to").isNull() & (F.col("inactive") == "N")
     )
-    x = expand_code_ranges(attach_unit_values(c, src.unit_values, as_of, "open"), items, src.procedures)
-    rate = component_sum(
-        component(F.col("item_fee_qty"), F.coalesce(F.col("fee_value"), ONE()), F.col("fee_pct")),
-        component(F.col("item_cost_qty"), F.coalesce(F.col("cost_value"), ONE()), F.col("cost_pct")),
-        component(F.col("item_film_qty"), F.coalesce(F.col("film_value"), ONE()), F.col("film_pct")),
-    )
-    return as_candidates(x, TIER_RANGE, rate)
+    x = expand_code_ranges(_with_unit_prices(attach_unit_values(c, src.unit_values, as_of, "open")), items, src.procedures)
+    return as_candidates(x, TIER_RANGE, _listed_price())
 
 
 def range_rates(src: Sources, as_of) -> DataFrame:

@@ -93,13 +93,13 @@ def test_bucketed_rank_matches_brute_force(spark):
         for i in range(n):
             rows.append((g, i, float(rnd.choice([1, 2, 2, 3, 5, 8, 13]) + rnd.choice([0, 0.5]))))
     df = spark.createDataFrame(rows, "g string, t long, v double")
-    got = {(r.g, r.t): r.rank for r in rank_within(df, ["g"], "v", "t", buckets=8).collect()}
+    got = {(r.g, r.t): r.rank for r in rank_within(df, ["g"], "v", "t", buckets=8, bucket_rows=20).collect()}
     want = {}
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2], r[1]))
         want.update({(g, r[1]): i + 1 for i, r in enumerate(members)})
     assert got == want
-    med = {r.g: r.median for r in median_within(df, ["g"], "v", "t", buckets=8).collect()}
+    med = {r.g: r.median for r in median_within(df, ["g"], "v", "t", buckets=8, bucket_rows=20).collect()}
     for g in {r[0] for r in rows}:
         vals = sorted(r[2] for r in rows if r[0] == g)
         n = len(vals)
