@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.config import DEFAULT_AS_OF, OPEN_ACCOUNT_TYPE, PACKAGE_TYPE
+from ratebook.config import DEFAULT_AS_OF
 from ratebook.operators import eligibility
 from ratebook.operators.materialize import materialize
 from ratebook.plans import analytics as an
@@ -25,6 +25,7 @@ from ratebook.plans import model as md
 from ratebook.plans import measures as ms
 from ratebook.plans import rates as rt
 from ratebook.plans import reports as rp
+from ratebook.plans import selection as sl
 from ratebook.plans import tiers as tr
 from ratebook.sources import ingest as ig
 from ratebook.sources.tables import Sources, read_sources
@@ -261,10 +262,25 @@ def state_procedure_kpis(spark, location, as_of=DEFAULT_AS_OF):
     return rp.state_procedure_kpis(_rates(src, as_of), src.providers)
 
 
-def slice_model(spark, location, as_of=DEFAULT_AS_OF, states=("SP",),
-                negotiation_types=(PACKAGE_TYPE, OPEN_ACCOUNT_TYPE)):
+def _select(job, spark, location, as_of, chosen: sl.Selection) -> DataFrame:
     src = _src(spark, location)
-    return rp.slice_model(_rates(src, as_of), src.providers, states, negotiation_types)
+    return job(chosen, _rates(src, as_of), _billing(src, as_of), src.providers,
+               tr.active_specialties(src, _ts(as_of)))
+
+
+def slice_model(spark, location, as_of=DEFAULT_AS_OF, states=("SP",), production=sl.EVERY, **values):
+    """Dashboard card per procedure under a user's selection.
+
+    ``values`` are further lists of a ``Selection``, such as ``negotiation_types``
+    or ``specialties``; what is not given is not restricted.
+    """
+    return _select(sl.slice_model, spark, location, as_of,
+                   sl.Selection(states=states, production=production, **values))
+
+
+def selection_kpis(spark, location, as_of=DEFAULT_AS_OF, **values):
+    """Rate and volume measures of a ``Selection``, in total and by each value of every dimension."""
+    return _select(sl.selection_kpis, spark, location, as_of, sl.Selection(**values))
 
 
 def network_kpis_rollup(spark, location, as_of=DEFAULT_AS_OF):
@@ -426,7 +442,7 @@ def provider_peer_clusters(spark, location, as_of=DEFAULT_AS_OF, k=5):
     return an.provider_peer_clusters(_rates(_src(spark, location), as_of), k=k)
 
 
-# --- model loads (write below ``target``, default: the shared folder) ------------
+# --- model loads (write below ``target``, default: the model folder) ------------
 
 def _target(spark, location, target):
     return target or md.default_target(spark, location)
@@ -467,6 +483,13 @@ def refresh_model(spark, location, as_of=DEFAULT_AS_OF, target=None):
     return md.refresh_model(_src(spark, location), _ts(as_of), _target(spark, location, target))
 
 
+def publish_reports(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """Load the model, then write the data of all dashboard visuals from that one load."""
+    target = _target(spark, location, target)
+    md.refresh_model(_src(spark, location), _ts(as_of), target)
+    return md.publish_reports(spark, target)
+
+
 def last_refresh(spark, location, as_of=DEFAULT_AS_OF, target=None):
     """When the model was last loaded, as a label; an unloaded model is loaded first."""
     target = _target(spark, location, target)

@@ -6,6 +6,7 @@ Layout below a target folder::
     resolved_rates/v=<load_id>/      one folder per load of the rate fact
     billing/load=<load_id>/year=YYYY/month=M/   the months that a load wrote
     model/v=<load_id>/<table>/       one folder per full model refresh
+    reports/v=<load_id>/<report>/    report tables made from one model refresh
 
 A load writes its data first and appends its refresh-log row last.  Readers
 follow the newest log row, so they never see a half-written table and a
@@ -20,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +29,14 @@ from pyspark.sql import types as T
 
 from ratebook.functions.claims import window_months
 from ratebook.functions.labels import refresh_label
+from ratebook.operators.stats import rate_sums
 from ratebook.plans import billing as bl
 from ratebook.plans import lookups as lk
+from ratebook.plans import measures as ms
 from ratebook.plans import reports as rp
 from ratebook.plans.rates import resolved_rates
 from ratebook.plans.tiers import active_specialties
-from ratebook.session import shared_dir
+from ratebook.session import model_dir
 from ratebook.sources.schemas import BILLING_SCHEMA, RESOLVED_COLUMNS
 from ratebook.sources.tables import Sources
 
@@ -55,9 +59,9 @@ BILLING_FACT_COLUMNS = (
 
 
 def default_target(spark: SparkSession, location: str) -> str:
-    """A model folder below the shared folder, one per source location."""
+    """A model folder below the session's model folder, one per source location."""
     digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/ratebook-model/{digest}"
+    return f"{model_dir(spark).rstrip('/')}/ratebook-model/{digest}"
 
 
 def new_load_id() -> str:
@@ -307,6 +311,8 @@ MODEL_TABLES = (
     "resolved_rates", "billing", "dim_providers", "dim_procedures", "dim_specialties",
     "occupation_map", "dim_production", "dim_calendar",
 )
+RATE_SUMS = "rate_sums"
+SUMMED_BY = ("provider_id", "procedure_code", "regime", "negotiation_type")
 
 
 def refresh_model(
@@ -314,7 +320,11 @@ def refresh_model(
     calendar: tuple[str, str] = ("2023-01-01", "2024-12-31"),
 ) -> DataFrame:
     """Write all eight model tables for one ``as_of`` into a new version folder
-    and publish it with one refresh-log row; returns the row count of each."""
+    and publish it with one refresh-log row; returns the row count of each.
+
+    The rates are also stored as sums per provider and procedure, from which
+    reports take every mean without pricing or reading single rates again.
+    """
     spark = src.spark
     load_id = new_load_id()
     root = f"{target}/model/v={load_id}"
@@ -326,6 +336,7 @@ def refresh_model(
         w.parquet(f"{root}/{name}")
 
     write("resolved_rates", resolved_rates(src, as_of))
+    write(RATE_SUMS, rate_sums(spark.read.parquet(f"{root}/resolved_rates"), SUMMED_BY))
     write("billing", bl.billing_with_norm(src, as_of), "year", "month")
     billing = spark.read.parquet(f"{root}/billing")
     write("dim_providers", lk.dim_providers(src))
@@ -357,6 +368,75 @@ def model_counts(spark: SparkSession, target: str) -> DataFrame:
     return out
 
 
+# --- reports on a loaded model --------------------------------------------------------
+
+class LoadedModel:
+    """The newest model refresh below ``target``; nothing here reads raw extracts.
+
+    ``rates`` holds sums of the resolved rates, which the measures accept in
+    place of single rates.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        row = latest_load(spark, target, "model")
+        if row is None:
+            raise FileNotFoundError(f"no model refresh under {target}")
+        self.spark, self.as_of, self.path, self.load_id = spark, row["as_of"], row["path"], row["load_id"]
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    @property
+    def rates(self) -> DataFrame:
+        return self.table(RATE_SUMS)
+
+    @property
+    def billing(self) -> DataFrame:
+        return self.table("billing")
+
+    @property
+    def providers(self) -> DataFrame:
+        return self.table("dim_providers")
+
+
+REPORTS = {
+    "network_kpis": lambda m: ms.network_kpis(m.rates, m.providers),
+    "provider_ranking": lambda m: ms.provider_ranking(m.rates, m.providers),
+    "rate_vs_volume": lambda m: rp.rate_vs_volume(m.rates, m.billing),
+    "rate_by_state": lambda m: rp.rate_by_state(m.rates, m.providers),
+    "monthly_volume": lambda m: rp.monthly_volume(m.spark, m.billing, m.as_of),
+    "top_providers": lambda m: rp.top_providers(m.rates, m.billing, m.providers),
+    "production_share": lambda m: rp.production_share(m.rates, m.billing),
+}
+
+
+def publish_reports(spark: SparkSession, target: str) -> DataFrame:
+    """Write the data of every dashboard visual from the loaded model; row count of each.
+
+    All reports come from the same load and no contract is priced again.  The
+    tables go into a new version folder, and one log row makes them the current
+    ones, so readers never see reports of two loads.
+    """
+    model = LoadedModel(spark, target)
+    root = f"{target}/reports/v={new_load_id()}"
+    for name, report in REPORTS.items():
+        report(model).write.mode("errorifexists").parquet(f"{root}/{name}")
+    append_log(spark, target, root.rsplit("=", 1)[-1], "reports", model.as_of, root)
+    counts = [
+        read_report(spark, target, name).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
+        for name in REPORTS
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The current table of a report."""
+    row = latest_load(spark, target, "reports")
+    if row is None:
+        raise FileNotFoundError(f"no reports under {target}")
+    return spark.read.parquet(f"{row['path']}/{name}")
+
+
 # --- CSV export -----------------------------------------------------------------------
 
 def model_csv_roundtrip(src: Sources, as_of: datetime, target: str) -> DataFrame:

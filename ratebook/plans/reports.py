@@ -7,13 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.config import (
-    CONSULTATION_CODE,
-    HAS_PRODUCTION,
-    NO_PRODUCTION,
-    OPEN_ACCOUNT_TYPE,
-    PACKAGE_TYPE,
-)
+from ratebook.config import CONSULTATION_CODE, HAS_PRODUCTION, NO_PRODUCTION
 from ratebook.functions.claims import window_months
 from ratebook.operators.joins import join_null_safe
 from ratebook.operators.materialize import materialize
@@ -96,28 +90,6 @@ def state_procedure_kpis(rates: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def slice_rates(
-    rates: DataFrame, providers: DataFrame, states=None, negotiation_types=None
-) -> DataFrame:
-    """Restrict the rates to providers of ``states`` and to ``negotiation_types``."""
-    out = rates
-    if states is not None:
-        st = _state_of(providers).filter(F.col("state").isin(list(states)))
-        out = out.join(st.select("provider_id"), "provider_id", "left_semi")
-    if negotiation_types is not None:
-        out = out.filter(F.col("negotiation_type").isin(list(negotiation_types)))
-    return out
-
-
-def slice_model(
-    rates: DataFrame, providers: DataFrame, states=("SP",),
-    negotiation_types=(PACKAGE_TYPE, OPEN_ACCOUNT_TYPE),
-) -> DataFrame:
-    """Network measures under a filter on provider state and negotiation type;
-    provider names are searched within the slice only."""
-    return network_kpis(slice_rates(rates, providers, states, negotiation_types), providers)
-
-
 def network_kpis_rollup(rates: DataFrame, providers: DataFrame) -> DataFrame:
     """Network measures per procedure for each provider state and network-wide.
 

@@ -24,10 +24,8 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Jobs write their model tables and streaming progress below it when no
-    explicit target is given, and cut long lineages by writing there.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, to which jobs
+    write to cut long lineages.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -37,3 +35,13 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
         )
     return path.rstrip("/")
+
+
+def model_dir(spark: SparkSession) -> str:
+    """Where model tables and streaming progress go when a job has no explicit target.
+
+    ``spark.ratebook.model.dir`` names a folder that later sessions find again.
+    Without it the session's shared folder serves, which Spark names anew for
+    each session.
+    """
+    return spark.conf.get("spark.ratebook.model.dir", None) or shared_dir(spark)
