@@ -161,14 +161,14 @@ def _closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _candidates(members: DataFrame, labels: DataFrame, step: int) -> DataFrame:
+def _candidates(members: DataFrame, marks: DataFrame, labels: DataFrame, step: int) -> DataFrame:
     """Pairs to verify in buckets whose members are not yet in one component."""
     own = members.join(labels, "id")
     size = own.groupBy("key").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     open_buckets = size.where("low <> high").select("key", F.ceil(F.col("n") / BUCKET_ROWS).alias("chunks"))
-    dealt = own.join(open_buckets, "key").withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(step)), "chunks"))
+    dealt = own.join(open_buckets, "key").join(marks, "id").withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(step)), "chunks"))
     buckets = dealt.groupBy("key", "chunk").agg(F.collect_list(F.struct("id", "component", "darts")).alias("members"))
     return buckets.select("members").mapInArrow(_closest, "a long, b long").distinct()
 
@@ -225,7 +225,9 @@ def _block_links(threshold: float):
     return link
 
 
-def _remaining(members: DataFrame, held: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+def _remaining(
+    members: DataFrame, marks: DataFrame, held: DataFrame, labels: DataFrame, threshold: float
+) -> DataFrame:
     """Links between components over all similar pairs that share a bucket.
 
     One end of such a pair lies outside of the bucket's largest component.
@@ -246,7 +248,7 @@ def _remaining(members: DataFrame, held: DataFrame, labels: DataFrame, threshold
         "key", "main", F.ceil("all").alias("chunks"),
         F.greatest(F.lit(1), F.ceil(F.col("all") - F.col("inside"))).alias("outer"),
     )
-    dealt = own.join(buckets, "key")
+    dealt = own.join(buckets, "key").join(marks, "id")
 
     def deal(asks: bool, own_chunks: str, met_chunks: str) -> Column:
         """The chunk pairs (i of outsiders, j of all) that a member is sent to."""
@@ -291,14 +293,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
         )
     )
 
-    keyed = first.select("id", "darts", "size", F.explode("keys").alias("key"))
+    keyed = first.select("id", "size", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(keyed.join(shared, "key"))
-    # Whole texts of the documents that share a bucket, read once for all rounds.
-    held = materialize(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"]))
+    # Signatures and whole texts of the documents that share a bucket, kept once for all buckets and rounds.
+    wanted = members.select("id").distinct()
+    marks = materialize(first.select("id", "darts").join(wanted, "id"))
+    held = materialize(texts.join(wanted, "id").dropDuplicates(["id"]))
     labels, tested = held.select("id", F.col("id").alias("component")), None
     for step in range(ROUNDS):
-        pairs = _candidates(members, labels, step)
+        pairs = _candidates(members, marks, labels, step)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         tested = materialize(pairs)
@@ -306,7 +310,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
         found = _verified(tested, held, threshold)
         found = found.join(labels.toDF("a", "u"), "a").join(labels.toDF("b", "v"), "b")
         labels = _merged(labels, found.select("u", "v"))
-    labels = _merged(labels, _remaining(members, held, labels, threshold))
+    labels = _merged(labels, _remaining(members, marks, held, labels, threshold))
     # Copies take the component of the first text of their kind.
     component = F.coalesce("component", "first")
     named = first.select("digest", F.col("id").alias("first")).join(labels.toDF("first", "component"), "first", "left")
