@@ -515,6 +515,12 @@ def model_csv_roundtrip(spark, location, as_of=DEFAULT_AS_OF, target=None):
     return md.model_csv_roundtrip(_src(spark, location), _ts(as_of), _target(spark, location, target))
 
 
+def load_model_csv(spark, location, as_of=DEFAULT_AS_OF, target=None):
+    """The whole model written as CSV files, loaded from them and checked for orphans."""
+    root = md.write_model_files(_src(spark, location), _ts(as_of), _target(spark, location, target))
+    return md.check_model_files(spark, root)
+
+
 # --- streaming ------------------------------------------------------------------
 
 def stream_paid_claim_lines(spark, location, as_of=DEFAULT_AS_OF, target=None):

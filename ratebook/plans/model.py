@@ -37,6 +37,7 @@ from ratebook.plans import reports as rp
 from ratebook.plans.rates import resolved_rates
 from ratebook.plans.tiers import active_specialties
 from ratebook.session import model_dir
+from ratebook.sources.csv_model import read_model_csv, write_model_csv
 from ratebook.sources.schemas import BILLING_SCHEMA, RESOLVED_COLUMNS
 from ratebook.sources.tables import Sources
 
@@ -441,14 +442,59 @@ def read_report(spark: SparkSession, target: str, name: str) -> DataFrame:
 
 def model_csv_roundtrip(src: Sources, as_of: datetime, target: str) -> DataFrame:
     """Export resolved rates in the sample CSV shape and read them back typed."""
-    from ratebook.sources.csv_model import read_model_csv, write_model_csv
-
     path = f"{target}/csv/resolved_rates/v={new_load_id()}"
     write_model_csv(resolved_rates(src, as_of), path)
     append_log(src.spark, target, path.rsplit("=", 1)[-1], "csv_resolved_rates", as_of, path)
     return read_model_csv(src.spark, path, "resolved_rates")
 
 
+CSV_TABLES = {
+    "resolved_rates": resolved_rates,
+    "billing_summary": bl.billing_summary,
+    "dim_providers": lambda src, as_of: lk.dim_providers(src),
+    "dim_procedures": lambda src, as_of: lk.dim_procedures(src),
+    "active_specialties": active_specialties,
+    "occupation_map": lambda src, as_of: src.occupation_map,
+}
+
+
+def write_model_files(src: Sources, as_of: datetime, target: str) -> str:
+    """Write facts and dimensions of the model as quoted CSV below a new folder, and return it."""
+    load_id = new_load_id()
+    root = f"{target}/csv/model/v={load_id}"
+    for name, table in CSV_TABLES.items():
+        write_model_csv(table(src, as_of), f"{root}/{name}", quoted=True)
+    append_log(src.spark, target, load_id, "csv_model", as_of, root)
+    return root
+
+
+def check_model_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load a whole model from its CSV files; rows and orphans of each table.
+
+    An orphan has a provider_id or a procedure_code, as far as the table has the
+    column, that the loaded dimensions don't know; a missing one counts too.
+    Rows are counted per pair of keys before they meet the dimensions, so no
+    much used key is a bottleneck.
+    """
+    keys = {"provider_id": "dim_providers", "procedure_code": "dim_procedures"}
+    found = []
+    for name in CSV_TABLES:
+        table = read_model_csv(spark, f"{root}/{name}", name, quoted=True)
+        own = [k for k in keys if k in table.columns]
+        counted = table.groupBy(*own).agg(F.count(F.lit(1)).alias("n"))
+        orphan = F.lit(False)
+        for key in own:
+            known = read_model_csv(spark, f"{root}/{keys[key]}", keys[key], quoted=True).select(key).distinct()
+            counted = counted.join(known.withColumn(f"has_{key}", F.lit(True)), key, "left")
+            orphan = orphan | F.col(f"has_{key}").isNull()
+        found.append(counted.agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        ))
+    return reduce(DataFrame.unionByName, found)
+
+
 def latest_csv_path(target: str) -> str:
     """Folder of the newest CSV export below ``target`` (local paths only)."""
     from pathlib import Path

@@ -132,6 +132,13 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+
+def columns_of(table: str, *names: str, **renamed: str) -> T.StructType:
+    """Some columns of an extract, with their types; ``renamed`` maps new names to stored ones."""
+    stored = SCHEMAS[table]
+    return _struct(*[(n, stored[n].dataType) for n in names], *[(n, stored[o].dataType) for n, o in renamed.items()])
+
+
 # Tables whose repeated key means a re-delivered, identical row.
 REDELIVERED = {
     "price_list_items": "item_id",
