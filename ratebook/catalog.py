@@ -431,10 +431,7 @@ def paid_amount_anomalies(spark, location, as_of=DEFAULT_AS_OF):
 def expected_rate_model(spark, location, as_of=DEFAULT_AS_OF):
     """Rates against a model of the expected rate; far-above rates flagged."""
     src = _src(spark, location)
-    scored, _ = an.expected_rate_model(
-        _rates(src, as_of), src.providers, tr.active_specialties(src, _ts(as_of))
-    )
-    return scored
+    return an.expected_rate_model(_rates(src, as_of), src.providers, tr.active_specialties(src, _ts(as_of)))
 
 
 def provider_peer_clusters(spark, location, as_of=DEFAULT_AS_OF, k=5):

@@ -13,54 +13,79 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.joins import join_null_safe
 from ratebook.operators.materialize import materialize
+from ratebook.operators.ranges import code_bin
 from ratebook.operators.stats import network_stats, provider_means
 
 # Scale factor turning a median absolute deviation into a normal-consistent
-# standard deviation.
+# standard deviation, and the same for a mean absolute deviation.
 MAD_SCALE = 1.4826
+MEAN_DEVIATION_SCALE = 1.2533
+# A provider's own level counts like this many lines at the level of the procedure.
+PRIOR_LINES = 5
+# Prices that differ by less than about a tenth are alike, however closely a procedure's other lines agree.
+LEAST_SPREAD = 0.1
+# A rate is far above its expectation beyond this many standard errors of the model.
+FAR = 3.0
+# Providers are compared by groups of procedures that at least this share of them prices.
+COMMON_SHARE = 0.05
+PRIOR_PROCEDURES = 5
+
+
+def _spread(df: DataFrame, value: str, accuracy: int, out: str) -> DataFrame:
+    """Robust standard deviation of ``value`` around 0 per procedure."""
+    size = F.abs(F.col(value))
+    median = F.percentile_approx(size, 0.5, accuracy)
+    spread = F.when(median > 0, median * MAD_SCALE).otherwise(F.avg(size) * MEAN_DEVIATION_SCALE)
+    return df.groupBy("procedure_code").agg(F.greatest(F.lit(LEAST_SPREAD), spread).alias(out))
 
 
 def paid_amount_anomalies(lines: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
-    """Robust z-score of each paid line's amount per unit against its procedure.
-
-    Per procedure: the median unit price and the median absolute deviation,
-    both from quantile sketches.  Per provider and procedure: the provider's
-    own median unit price, set against the procedure median.  A line scores
-    ``|price - median| / (1.4826 * MAD)``; when the MAD is 0 the mean
-    absolute deviation stands in.  Lines with a quantity of 0 have no unit
-    price and are not scored.
+    """Score paid lines whose amount per unit is unusual for the procedure and for the provider.
+
+    Prices are compared as logarithms.  ``procedure_z`` is the distance from the
+    median of the procedure and ``provider_z`` that from the provider's own
+    level for it, each in robust standard deviations.  A line is only as
+    unusual as the smaller of the two, so a provider who is dear throughout is no
+    anomaly line by line.  The level of a provider with few lines leans on
+    the procedure's median.
+
+    Lines without a positive quantity and amount have no unit price and are not
+    scored.  Medians come from quantile sketches, which merge map-side.
     """
+    price = F.col("paid_amount").cast("double") / F.col("paid_qty").cast("double")
     priced = materialize(
-        lines.filter(F.col("paid_qty") > 0).withColumn(
-            "unit_price", F.col("paid_amount").cast("double") / F.col("paid_qty").cast("double")
-        )
+        lines.filter((F.col("paid_qty") > 0) & (F.col("paid_amount") > 0))
+        .withColumn("unit_price", price).withColumn("__log", F.log("unit_price"))
     )
-    proc = priced.groupBy("procedure_code").agg(
-        F.percentile_approx("unit_price", 0.5, accuracy).alias("procedure_median"),
-        F.count(F.lit(1)).alias("procedure_lines"),
+    procedure = priced.groupBy("procedure_code").agg(F.percentile_approx("__log", 0.5, accuracy).alias("__usual"))
+    own = priced.groupBy("procedure_code", "provider_id").agg(
+        F.percentile_approx("__log", 0.5, accuracy).alias("__own"), F.count(F.lit(1)).alias("provider_lines")
     )
-    dev = join_null_safe(priced, proc, ["procedure_code"], "inner").withColumn(
-        "__absdev", F.abs(F.col("unit_price") - F.col("procedure_median"))
+    levels = join_null_safe(own, procedure, ["procedure_code"], "inner").withColumn(
+        "__level",
+        (F.col("provider_lines") * F.col("__own") + PRIOR_LINES * F.col("__usual")) / (F.col("provider_lines") + PRIOR_LINES),
     )
-    spread = dev.groupBy("procedure_code").agg(
-        F.percentile_approx("__absdev", 0.5, accuracy).alias("__mad"),
-        F.avg("__absdev").alias("__meandev"),
+    beside = materialize(
+        join_null_safe(priced, levels, ["procedure_code", "provider_id"], "inner")
+        .withColumn("__from_procedure", F.col("__log") - F.col("__usual"))
+        .withColumn("__from_provider", F.col("__log") - F.col("__level"))
     )
-    prov = priced.groupBy("procedure_code", "provider_id").agg(
-        F.percentile_approx("unit_price", 0.5, accuracy).alias("provider_median")
+    spreads = join_null_safe(
+        _spread(beside, "__from_procedure", accuracy, "__procedure_spread"),
+        _spread(beside, "__from_provider", accuracy, "__provider_spread"), ["procedure_code"], "inner",
     )
-    scored = join_null_safe(dev, spread, ["procedure_code"], "inner")
-    scored = join_null_safe(scored, prov, ["procedure_code", "provider_id"], "inner")
-    scale = F.when(F.col("__mad") > 0, F.col("__mad") * MAD_SCALE).otherwise(
-        F.col("__meandev") * 1.2533
+
+    def z(part: str):
+        return F.abs(F.col(f"__from_{part}")) / F.col(f"__{part}_spread")
+
+    scored = join_null_safe(beside, spreads, ["procedure_code"], "inner").withColumns(
+        {"procedure_z": z("procedure"), "provider_z": z("provider")}
     )
-    z = F.when(scale > 0, F.col("__absdev") / scale).otherwise(F.lit(0.0))
+    score = F.least("procedure_z", "provider_z")
     return scored.select(
-        "line_id", "provider_id", "procedure_code", "year", "month", "paid_qty", "paid_amount",
-        "unit_price", "procedure_median", "provider_median",
-        F.try_divide(F.col("provider_median"), F.col("procedure_median")).alias("provider_ratio"),
-        z.alias("robust_z"),
-        (z > threshold).alias("is_anomaly"),
+        "line_id", "provider_id", "procedure_code", "year", "month", "paid_qty", "paid_amount", "unit_price",
+        F.exp("__usual").alias("procedure_median"), F.exp("__level").alias("provider_level"), "provider_lines",
+        "procedure_z", "provider_z", score.alias("score"), (score > threshold).alias("is_anomaly"),
     )
 
 
@@ -68,140 +93,123 @@ def _main_specialty(specialties: DataFrame) -> DataFrame:
     return specialties.groupBy("provider_id").agg(F.min("specialty").alias("specialty"))
 
 
-def expected_rate_model(
-    rates: DataFrame, providers: DataFrame, specialties: DataFrame,
-    flag_ratio: float = 1.5, seed: int = 7, train_share: float = 0.8,
-) -> tuple[DataFrame, dict]:
-    """Predict each resolved rate from state, category, main specialty and tier.
+def expected_rate_model(rates: DataFrame, providers: DataFrame, specialties: DataFrame, far: float = FAR) -> DataFrame:
+    """Expected rate of every resolved rate, and whether the rate is far above it.
+
+    The expectation starts from what the other providers ask for the procedure
+    (the mean logarithm of their rates) and adds what a linear model says about
+    the provider's state, category, main specialty and the contract tier.  The
+    model learns from four fifths of the providers; the error on the last fifth
+    (``model_error``, a standard deviation of logarithms) says how far rates
+    usually stray, and a rate is flagged beyond ``far`` times that.
 
-    The target is the log of the rate relative to its procedure's network
-    mean, so the model learns the price level of a provider profile across
-    procedures; the expected rate is that level times the procedure mean.
-    A linear regression (MLlib) trains on a random share of the rows and is
-    scored on the rest.  Rows priced above ``flag_ratio`` times their
-    expectation are flagged.  Returns the scored rows and held-out metrics.
+    All rates come back.  Without another provider for the procedure there is
+    no expectation, and a rate of 0 is never flagged.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    positive = materialize(rates.filter(F.col("rate") > 0))
-    proc = positive.groupBy("procedure_code").agg(
-        F.avg(F.log(F.col("rate").cast("double"))).alias("__proc_log")
-    )
-    feats = (
-        join_null_safe(positive, proc, ["procedure_code"], "inner")
-        .join(providers.select("provider_id", "state", "category"), "provider_id", "left")
-        .join(_main_specialty(specialties), "provider_id", "left")
-        .select(
-            "provider_id", "procedure_code", "occupation_norm", "age_band", "min_priority", "rate",
-            "__proc_log",
-            F.coalesce(F.col("state"), F.lit("?")).alias("f_state"),
-            F.coalesce(F.col("category").cast("string"), F.lit("?")).alias("f_category"),
-            F.coalesce(F.col("specialty"), F.lit("?")).alias("f_specialty"),
-            F.col("min_priority").cast("string").alias("f_tier"),
-            (F.log(F.col("rate").cast("double")) - F.col("__proc_log")).alias("label"),
-        )
-    )
-    # Model fitting passes over the features several times; materialise them
-    # once in the checkpoint folder instead of re-pricing every pass.
-    feats = feats.checkpoint()
-    cats = ["f_state", "f_category", "f_specialty", "f_tier"]
-    stages = [
-        StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_v" for c in cats],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=[c + "_v" for c in cats], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
-    ]
-    train, test = feats.randomSplit([train_share, 1 - train_share], seed=seed)
-    model = Pipeline(stages=stages).fit(train)
-    held = model.transform(test)
-    metrics_row = held.agg(
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("label"), 2))).alias("baseline_rmse"),
-        F.count(F.lit(1)).alias("test_rows"),
-    ).first()
-    metrics = metrics_row.asDict() if metrics_row else {}
-    scored = model.transform(feats).withColumn(
-        "expected_rate", F.exp(F.col("prediction") + F.col("__proc_log"))
-    )
-    out = scored.select(
-        "provider_id", "procedure_code", "occupation_norm", "age_band", "min_priority",
-        "rate",
-        F.col("expected_rate"),
-        (F.col("rate").cast("double") / F.col("expected_rate")).alias("ratio"),
-        (F.col("rate").cast("double") > F.col("expected_rate") * flag_ratio).alias("flagged"),
-    )
-    return out, metrics
-
-
-def provider_peer_clusters(
-    rates: DataFrame, k: int = 5, min_share: float = 0.05, seed: int = 11
-) -> DataFrame:
-    """Cluster providers by the shape of their rate profile.
-
-    A profile holds, for every common procedure (priced by at least
-    ``min_share`` of priced providers), the log of the provider's mean over
-    the network mean, within a factor of ``e`` so that one outlier does not
-    take a cluster; procedures the provider does not price, or that have no
-    positive rate, count as the network level (0).  Every priced provider is
-    returned, also one without any common procedure.  K-means (MLlib) groups the profiles.
+    logged = materialize(rates.withColumn("__log", F.when(F.col("rate") > 0, F.log(F.col("rate").cast("double")))))
+    sums = logged.groupBy("procedure_code", "provider_id").agg(
+        F.coalesce(F.sum("__log"), F.lit(0.0)).alias("__own_sum"), F.count("__log").alias("__own_rows")
+    )
+    totals = sums.groupBy("procedure_code").agg(F.sum("__own_sum").alias("__sum"), F.sum("__own_rows").alias("__rows"))
+    others = join_null_safe(sums, totals, ["procedure_code"], "inner").select(
+        "procedure_code", "provider_id",
+        F.try_divide(F.col("__sum") - F.col("__own_sum"), F.col("__rows") - F.col("__own_rows")).alias("__others"),
+    )
+    cats = ["state", "category", "specialty", "tier"]
+    profile = providers.select("provider_id", "state", F.col("category").cast("string").alias("category")).join(
+        _main_specialty(specialties), "provider_id", "left"
+    )
+    # Fitting passes over the features several times, so they are written once.
+    feats = materialize(
+        join_null_safe(logged, others, ["procedure_code", "provider_id"], "inner")
+        .join(profile, "provider_id", "left")
+        .withColumn("tier", F.col("min_priority").cast("string"))
+        .withColumns({c: F.coalesce(F.col(c), F.lit("?")) for c in cats})
+        .withColumn("label", F.col("__log") - F.col("__others"))
+        .withColumn("__held_out", F.crc32(F.col("provider_id").cast("string")) % 5 == 0)
+    )
+    labelled = feats.filter(F.col("label").isNotNull())
+    train = labelled.filter(~F.col("__held_out"))
+    if train.isEmpty():
+        scored, error = feats.withColumn("prediction", F.lit(0.0)), None
+    else:
+        model = Pipeline(stages=[
+            StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_v" for c in cats], handleInvalid="keep"),
+            VectorAssembler(inputCols=[c + "_v" for c in cats], outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
+        ]).fit(train)
+        missed = F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2)))
+        error = model.transform(labelled.filter("__held_out")).agg(missed.alias("e")).first()["e"]
+        scored = model.transform(feats)
+    expected = F.exp(F.col("prediction") + F.col("__others"))
+    above = F.col("label") - F.col("prediction") > far * F.col("model_error")
+    return scored.withColumn("model_error", F.lit(error).cast("double")).select(
+        "provider_id", "procedure_code", "occupation_norm", "age_band", "min_priority", "rate",
+        expected.alias("expected_rate"), F.try_divide(F.col("rate").cast("double"), expected).alias("ratio"),
+        "model_error", F.coalesce(above, F.lit(False)).alias("flagged"),
+    )
+
+
+def _profiles(rates: DataFrame) -> DataFrame:
+    """Rate profile of each provider: its general level and how each common group of procedures departs from it.
+
+    A procedure's ratio is the logarithm of the provider's mean over the network
+    mean, within a factor of ``e``.  What a provider doesn't price departs by 0, so
+    two providers differ only by what both price and by their levels.
+    """
+    pm = materialize(provider_means(rates, ["procedure_code"]))
+    st = network_stats(pm, ["procedure_code"]).select("procedure_code", "network_mean")
+    ratio = F.log(F.try_divide(F.col("provider_mean").cast("double"), F.col("network_mean").cast("double")))
+    cells = join_null_safe(pm, st, ["procedure_code"], "inner").filter("provider_mean > 0 and network_mean > 0").select(
+        "provider_id", code_bin("procedure_code").alias("bin"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)).alias("ratio")
+    )
+    sums = materialize(cells.groupBy("provider_id", "bin").agg(F.sum("ratio").alias("total"), F.count(F.lit(1)).alias("n")))
+    levels = sums.groupBy("provider_id").agg(
+        F.sum("n").alias("profile_size"), (F.sum("total") / F.sum("n")).alias("mean_log_ratio")
+    )
+    priced = levels.count()
+    # One entry per beginning of a procedure code, so the list is as short as the catalogue's chapters.
+    found = sums.groupBy("bin").agg(F.count(F.lit(1)).alias("p")).filter(F.col("p") >= COMMON_SHARE * priced)
+    bins = sorted(r["bin"] for r in found.filter("bin is not null").collect())
+    # Few procedures say little about a group, so its departure is drawn towards 0.
+    departure = (F.col("total") - F.col("n") * F.col("mean_log_ratio")) / (F.col("n") + PRIOR_PROCEDURES)
+    departures = sums.join(levels, "provider_id").groupBy("provider_id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("bin") == b, departure)), F.lit(0.0)).alias(f"b{k}") for k, b in enumerate(bins)],
+        F.first("profile_size").alias("profile_size"), F.first("mean_log_ratio").alias("mean_log_ratio"),
+    )
+    every = pm.select("provider_id").distinct().join(departures, "provider_id", "left").fillna(0)
+    features = F.array("mean_log_ratio", *[f"b{k}" for k in range(len(bins))])
+    return every.select("provider_id", "profile_size", "mean_log_ratio", features.alias("profile"))
+
+
+def provider_peer_clusters(rates: DataFrame, k: int = 5, min_group: int = 5, seed: int = 11) -> DataFrame:
+    """Peer groups of providers with like rate profiles (see ``_profiles``).
+
+    K-means (MLlib) finds up to ``k`` centres.  One that attracts fewer than
+    ``min_group`` providers marks outliers and no peer group; its providers join
+    the nearest centre that is left, so that nobody is compared with himself
+    alone.  With fewer providers than that there is one group.  Every priced
+    provider is returned.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    pm = materialize(provider_means(rates, ["procedure_code"]))
-    st = network_stats(pm, ["procedure_code"])
-    n_providers = pm.agg(F.countDistinct("provider_id").alias("n")).first()["n"] or 0
-    common = st.filter(F.col("providers") >= F.lit(n_providers * min_share)).select(
-        "procedure_code", "network_mean"
-    )
-    indexed = common.withColumn(
-        "__idx", F.dense_rank().over(_whole().orderBy("procedure_code")) - 1
-    )
-    dims = indexed.agg(F.max("__idx").alias("d")).first()["d"]
-    if dims is None:
-        return pm.select("provider_id").distinct().select(
-            "provider_id", F.lit(0).alias("cluster"), F.lit(0).alias("profile_size"),
-            F.lit(0.0).alias("mean_log_ratio"),
-        )
-    dims = int(dims) + 1
-    priced = join_null_safe(pm, indexed, ["procedure_code"], "inner").filter(
-        (F.col("provider_mean") > 0) & (F.col("network_mean") > 0)
-    )
-    ratio = F.log(F.col("provider_mean").cast("double") / F.col("network_mean").cast("double"))
-    cells = priced.select(
-        "provider_id", "__idx", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)).alias("__lr")
-    )
-    profiles = cells.groupBy("provider_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("__idx", "__lr"))).alias("__m"),
-        F.count(F.lit(1)).alias("profile_size"),
-        F.avg("__lr").alias("mean_log_ratio"),
-    )
-    every = join_null_safe(pm.select("provider_id").distinct(), profiles, ["provider_id"], "left")
-    every = every.select(
-        "provider_id", "__m",
-        F.coalesce("profile_size", F.lit(0)).alias("profile_size"),
-        F.coalesce("mean_log_ratio", F.lit(0.0)).alias("mean_log_ratio"),
-    )
-    dense = every.withColumn(
-        "features",
-        array_to_vector(
-            F.transform(F.sequence(F.lit(0), F.lit(dims - 1)),
-                        lambda i: F.coalesce(F.element_at("__m", i), F.lit(0.0)))
-        ),
-    )
-    # K-means iterates over the profiles; materialise them once.
-    dense = dense.checkpoint()
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(dense)
-    return model.transform(dense).select(
-        "provider_id", F.col("cluster").cast("int").alias("cluster"), "profile_size",
-        "mean_log_ratio",
-    )
-
+    profiles = materialize(_profiles(rates).withColumn("features", array_to_vector("profile")))
+    centres: list[list[float]] = []
+    if profiles.count() >= 2 * min_group:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
+        sizes = {r["cluster"]: r["count"] for r in model.transform(profiles).groupBy("cluster").count().collect()}
+        centres = [c.tolist() for i, c in enumerate(model.clusterCenters()) if sizes.get(i, 0) >= min_group]
 
-def _whole():
-    from pyspark.sql import Window
+    def distance(centre: list[float]):
+        gaps = F.zip_with("profile", F.array(*[F.lit(x) for x in centre]), lambda a, b: (a - b) * (a - b))
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
 
-    return Window.partitionBy()
+    choices = [F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centres)]
+    cluster = F.array_min(F.array(*choices))["cluster"] if choices else F.lit(0)
+    return profiles.select("provider_id", cluster.cast("int").alias("cluster"), "profile_size", "mean_log_ratio")

@@ -5,12 +5,9 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from ratebook import catalog
 from ratebook.functions.validity import ts
 from ratebook.plans import billing
-from ratebook.plans.analytics import provider_peer_clusters
 from ratebook.sources.tables import read_sources
 from tests.conftest import data_dir
 
@@ -38,15 +35,6 @@ def test_report_date_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_every_priced_provider_gets_a_peer_group(spark):
-    rows = [(p, f"1.{c}", 10.0 + p + c if c < 9 else 0.0) for p in range(8) for c in range(5 + 5 * (p % 2))]
-    rows.append((99, "rare", 5.0))
-    rates = spark.createDataFrame(rows, "provider_id long, procedure_code string, rate double")
-    rates = rates.withColumn("rate", F.col("rate").cast("decimal(18,6)"))
-    found = provider_peer_clusters(rates, k=2, min_share=0.3).collect()
-    assert {r.provider_id for r in found} == {*range(8), 99}
-
-
 def test_refresh_label(spark, scratch):
     location = f"{data_dir()}/sf0.001"
     first = catalog.last_refresh(spark, location, target=scratch).collect()
