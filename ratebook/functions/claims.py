@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -54,6 +55,16 @@ def in_window(col: Column | str, as_of: datetime, months: int = BILLING_MONTHS)
     return col.between(ts(start), ts(end))
 
 
+def in_months(col: Column | str, months: Sequence[int]) -> Column:
+    """Whether an instant lies in one of the months (yyyymm), as ranges that a scan can be filtered by."""
+    col = F.col(col) if isinstance(col, str) else col
+    found = F.lit(False)
+    for m in sorted(months):
+        first = date(m // 100, m % 100, 1)
+        found = found | ((col >= ts(first.isoformat())) & (col < ts(_month_start(first, -1).isoformat())))
+    return found
+
+
 def after_month_close(col: Column | str) -> Column:
     """Later than midnight of the month's last day, where a window that ends in this month closes."""
     col = F.col(col) if isinstance(col, str) else col

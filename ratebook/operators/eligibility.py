@@ -6,6 +6,8 @@ policies are kept apart on purpose, as data, and never unified.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ratebook.config import (
     TERMINATION,
 )
 from ratebook.functions.validity import in_progress, not_expired, still_running, ts
+from ratebook.operators.instants import Instants, drop_known, keep_at
 
 POLICIES = ("tier1", "tier3", "specialties", "tier5", "billing")
 
@@ -59,30 +62,22 @@ def provider_checks(policy: str, as_of) -> tuple[Column, bool, bool]:
     raise ValueError(f"unknown policy {policy!r}")
 
 
-def held_providers(holds: DataFrame, as_of, leave: bool, term: bool) -> DataFrame:
-    cond = None
-    if leave:
-        cond = open_leave(as_of)
-    if term:
-        cond = termination(as_of) if cond is None else (cond | termination(as_of))
-    return holds.filter(cond).select("provider_id")
-
-
 def without_holds(
-    df: DataFrame, holds: DataFrame, as_of, leave: bool = True, term: bool = False,
+    df: DataFrame, holds: DataFrame, as_of: Instants, leave: bool = True, term: bool = False,
     key: str = "provider_id",
 ) -> DataFrame:
     """Drop rows whose provider has an open leave and/or a running termination."""
-    if not (leave or term):
+    tests = [test for test, wanted in ((open_leave, leave), (termination, term)) if wanted]
+    if not tests:
         return df
-    held = held_providers(holds, as_of, leave, term).withColumnRenamed("provider_id", "__held")
-    return df.join(held, df[key] == held["__held"], "left_anti")
+    return drop_known(df, holds, lambda t: reduce(Column.__or__, [test(t) for test in tests]), key, as_of)
 
 
-def eligible_providers(providers: DataFrame, holds: DataFrame, policy: str, as_of) -> DataFrame:
+def eligible_providers(providers: DataFrame, holds: DataFrame, policy: str, as_of: Instants) -> DataFrame:
     """Providers passing ``policy`` at ``as_of``, with all provider columns."""
-    pred, leave, term = provider_checks(policy, as_of)
-    return without_holds(providers.filter(pred), holds, as_of, leave, term)
+    passing = keep_at(providers, lambda t: provider_checks(policy, t)[0], as_of)
+    _, leave, term = provider_checks(policy, as_of[0] if isinstance(as_of, tuple) else as_of)
+    return without_holds(passing, holds, as_of, leave, term)
 
 
 def eligibility_flags(providers: DataFrame, holds: DataFrame, as_of) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.operators.instants import HELD, keep_lowest
+
 RATE_KEY = ("provider_id", "procedure_code", "occupation_norm", "age_band")
 
 
@@ -16,6 +18,8 @@ def keep_min_priority(df: DataFrame, key: Sequence[str] = RATE_KEY) -> DataFrame
     ``rank() == 1`` lets Spark insert a partial window-group limit before the
     shuffle, so losing tiers are pruned map-side.
     """
+    if HELD in df.columns:
+        return keep_lowest(df, key, "priority").withColumnRenamed("priority", "min_priority")
     w = Window.partitionBy(*key).orderBy(F.col("priority"))
     return (
         df.withColumn("__rank", F.rank().over(w))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.validity import not_expired, open_ended
+from ratebook.operators.instants import Instants, keep_at
 
 KINDS = ("fee", "cost", "film")
 
@@ -29,7 +30,7 @@ def _valid(end: str, validity: str, as_of):
 def attach_unit_values(
     df: DataFrame,
     unit_values: DataFrame,
-    as_of,
+    as_of: Instants,
     validity: str = "not_expired",
     kinds: Sequence[str] = KINDS,
     unit_tables: DataFrame | None = None,
@@ -55,9 +56,10 @@ def attach_unit_values(
         v = versions.alias(f"__{kind}")
         vid, vt, vv, vend = (F.col(f"__{kind}.{c}") for c in versions.columns)
         if current_tables is None:
-            df = df.join(v, df[tid] == vt, "left").filter(_valid(vend, validity, as_of))
+            df = df.join(v, df[tid] == vt, "left")
         else:
             df = df.join(current_tables, df[tid] == current_tables["table_id"], "left_semi")
-            df = df.join(v, df[tid] == vt, "inner").filter(_valid(vend, validity, as_of))
+            df = df.join(v, df[tid] == vt, "inner")
+        df = keep_at(df, lambda t, end=vend: _valid(end, validity, t), as_of)
         df = df.withColumns({f"{kind}_value": vv, f"{kind}_version_id": vid}).drop(vid, vt, vv, vend)
     return df

@@ -9,6 +9,7 @@ the only shuffle of their grain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 
 from ratebook.config import (
     BILLING_CATEGORIES,
+    BILLING_MONTHS,
     LATE_DAYS,
     EXCLUDED_GRADES,
     EXCLUDED_PROVIDER_TYPE,
     PAID_STATUS,
 )
-from ratebook.functions.claims import age_band, calendar_age, in_window
+from ratebook.functions.claims import after_month_close, age_band, calendar_age, in_months, in_window, window_bounds
 from ratebook.functions.text import excluding
+from ratebook.functions.validity import ts
 from ratebook.operators.eligibility import eligible_providers, without_holds
+from ratebook.operators.instants import keep_known, one_row_each, pick
 from ratebook.operators.occupation import normalize_occupation
 from ratebook.sources.schemas import BILLING_COLUMNS
 from ratebook.sources.tables import Sources
@@ -75,10 +79,10 @@ def grade_billed():
 
 def billable_payees(src: Sources, as_of) -> DataFrame:
     """Ids of the providers whose claims billing counts at ``as_of``."""
-    return eligible_providers(src.providers, src.provider_holds, "billing", as_of).select("provider_id")
+    return pick(eligible_providers(src.providers, src.provider_holds, "billing", as_of), "provider_id")
 
 
-def _billed_claims(src: Sources, as_of) -> DataFrame:
+def billed_claims(src: Sources, as_of) -> DataFrame:
     """Paid, original claims with a known regime and patient; of eligible payees, if ``as_of`` is given."""
     claims = _claim_headers(
         src,
@@ -98,22 +102,25 @@ def _billed_claims(src: Sources, as_of) -> DataFrame:
 
 def paid_lines(
     src: Sources, as_of, windowed: bool = True, extra: tuple[str, ...] = (),
-    lines: DataFrame | None = None,
+    lines: DataFrame | None = None, where: Column | None = None,
 ) -> DataFrame:
     """The paid, eligible lines that billing sums, with age and age band.
 
     ``windowed=False`` keeps every service month (running totals); without
     ``as_of`` the lines of all payees are kept;
     ``extra`` adds ``beneficiary_id``, ``service_at`` or ``received_at``;
-    ``lines`` substitutes another source of claim lines, such as a stream.
+    ``lines`` substitutes another source of claim lines, such as a stream;
+    ``where`` narrows them down at the scan.
     """
     cond = line_is_paid() & grade_billed()
     if windowed:
         cond = cond & in_window("service_at", as_of)
+    if where is not None:
+        cond = cond & where
     kept = (_lines(src, cond) if lines is None else lines.filter(cond)).join(
         src.procedures.select("procedure_id", "procedure_code"), "procedure_id", "inner"
     )
-    joined = kept.join(_billed_claims(src, as_of), "claim_id", "inner")
+    joined = kept.join(billed_claims(src, as_of), "claim_id", "inner")
     age = calendar_age("birth_date", "service_at")
     cols = [
         "line_id", "provider_id", "procedure_code", "occupation",
@@ -129,20 +136,24 @@ def paid_claim_lines(src: Sources, as_of) -> DataFrame:
     return paid_lines(src, as_of)
 
 
-def sum_billing(lines: DataFrame) -> DataFrame:
+BILLING_KEYS = ("provider_id", "procedure_code", "occupation", "age", "year", "month", "regime")
+
+
+def sum_billing(lines: DataFrame, *snapshot: str) -> DataFrame:
     """Sum paid quantity and amount by provider, procedure, occupation, age in
     years, month and regime.  The age itself is not output, only its band, so
     visible keys can repeat; never deduplicate this output.
+
+    With ``snapshot``, sums are kept apart by these columns as well.
     """
-    keys = ["provider_id", "procedure_code", "occupation", "age", "year", "month", "regime"]
     return (
-        lines.groupBy(*keys)
+        lines.groupBy(*snapshot, *BILLING_KEYS)
         .agg(
             F.sum("paid_qty").cast("decimal(18,2)").alias("paid_qty"),
             F.sum("paid_amount").cast("decimal(18,2)").alias("paid_amount"),
         )
         .withColumn("age_band", age_band("age"))
-        .select(*BILLING_COLUMNS)
+        .select(*snapshot, *BILLING_COLUMNS)
     )
 
 
@@ -150,9 +161,43 @@ def billing_summary(src: Sources, as_of) -> DataFrame:
     return sum_billing(paid_lines(src, as_of))
 
 
+def billing_snapshots(src: Sources, dates: tuple[datetime, ...]) -> DataFrame:
+    """The billing summaries as they stood at several dates, told apart by ``snapshot``.
+
+    Claims are read, joined and summed once for the whole span.  Which snapshots
+    a sum counts in depends on its month and on whether its payee was in good
+    standing then; lines after a month's closing time are summed apart, since
+    they miss the snapshot whose window ends with that month.
+    """
+    spans = [window_bounds(t) for t in dates]
+    span = F.col("service_at").between(ts(min(s for s, _ in spans)), ts(max(e for _, e in spans)))
+    lines = paid_lines(src, None, windowed=False, extra=("service_at",), where=span)
+    sums = lines.withColumn("after_close", after_month_close("service_at")).groupBy(*BILLING_KEYS, "after_close").agg(
+        F.sum("paid_qty").alias("paid_qty"), F.sum("paid_amount").alias("paid_amount")
+    )
+    stood = one_row_each(keep_known(sums, billable_payees(src, dates), "provider_id"), dates, "snapshot")
+    age = (F.year("snapshot") - F.col("year")) * 12 + F.month("snapshot") - F.col("month")
+    closed = age.between(1, BILLING_MONTHS) & ~((age == 1) & F.col("after_close"))
+    return sum_billing(stood.filter(closed), "snapshot")
+
+
 def billing_with_norm(src: Sources, as_of) -> DataFrame:
     """The billing fact as loaded: the summary plus the normalised occupation."""
-    out = normalize_occupation(billing_summary(src, as_of), src.occupation_map)
+    return with_norm(src, billing_summary(src, as_of))
+
+
+def billing_of_months(src: Sources, as_of: datetime, months: Sequence[int]) -> DataFrame:
+    """The part of the billing fact that the given months (yyyymm) make up, for all payees.
+
+    Whether a payee is in good standing depends on the date of a report and not
+    on its claims, so it is left to the reader.
+    """
+    where = in_window("service_at", as_of) & in_months("service_at", months)
+    return with_norm(src, sum_billing(paid_lines(src, None, windowed=False, where=where)))
+
+
+def with_norm(src: Sources, billing: DataFrame) -> DataFrame:
+    out = normalize_occupation(billing, src.occupation_map)
     return out.select(
         "provider_id", "procedure_code", "occupation", "occupation_norm", "age_band",
         "year", "month", "regime", "paid_qty", "paid_amount",

@@ -5,6 +5,8 @@ Layout below a target folder::
     refresh_log/                     one Parquet row appended per load
     resolved_rates/v=<load_id>/      one folder per load of the rate fact
     billing/load=<load_id>/year=YYYY/month=M/   the months that a load wrote
+    billing_payees/load=<load_id>/   payees in good standing at the date of a load
+    billing_claims/load=<load_id>/   claims that a load has seen, as digests
     model/v=<load_id>/<table>/       one folder per full model refresh
     reports/v=<load_id>/<report>/    report tables made from one model refresh
 
@@ -14,27 +16,32 @@ failed run leaves the previous load readable.  For the billing fact the log
 row names the live months and the load that wrote each of them: a changed
 month is written anew beside its old version, and a month that left the
 window is no longer listed.  No file that a reader may hold is touched.
+Months hold the sums of all payees; ``read_billing`` keeps those in good
+standing, so a change of standing leaves the months as they are.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratebook.functions.claims import window_months
 from ratebook.functions.labels import refresh_label
+from ratebook.operators.instants import MASK_BITS
 from ratebook.operators.stats import rate_sums
 from ratebook.plans import billing as bl
 from ratebook.plans import lookups as lk
 from ratebook.plans import measures as ms
 from ratebook.plans import reports as rp
-from ratebook.plans.rates import resolved_rates
+from ratebook.plans import seen_input as sn
+from ratebook.plans.rates import rate_snapshots, resolved_rates
 from ratebook.plans.tiers import active_specialties
 from ratebook.session import model_dir
 from ratebook.sources.csv_model import read_model_csv, write_model_csv
@@ -50,6 +57,9 @@ LOG_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("months", T.ArrayType(T.IntegerType())),
         T.StructField("loads", T.ArrayType(T.StringType())),
+        T.StructField("seen", T.MapType(T.IntegerType(), T.StringType())),
+        T.StructField("claims", T.StringType()),
+        T.StructField("payees", T.StringType()),
     ]
 )
 
@@ -71,11 +81,17 @@ def new_load_id() -> str:
 
 def append_log(
     spark: SparkSession, target: str, load_id: str, job: str, as_of: datetime, path: str,
-    months: dict[int, str] | None = None,
+    months: dict[int, str] | None = None, seen: dict[int, str] | None = None,
+    claims: str | None = None, payees: str | None = None,
 ) -> None:
-    """Publish a load; ``months`` maps each live billing month to the load that wrote it."""
+    """Publish a load.
+
+    For billing, ``months`` maps each live month to the load that wrote it,
+    ``seen`` holds the digests of the lines by month, and the last two are the
+    paths of the claims seen and of the payees in good standing.
+    """
     live = (None, None) if months is None else (list(months), list(months.values()))
-    row = [(load_id, job, as_of, datetime.now(), path, *live)]
+    row = [(load_id, job, as_of, datetime.now(), path, *live, seen, claims, payees)]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{target}/refresh_log"
     )
@@ -170,21 +186,65 @@ def _write_billing_months(df: DataFrame, target: str, load_id: str) -> None:
     )
 
 
-def _present_months(df: DataFrame) -> list[int]:
-    """The (at most twelve) months that hold rows, as yyyymm."""
-    rows = df.select((F.col("year") * 100 + F.col("month")).alias("m")).distinct().collect()
-    return sorted(r["m"] for r in rows)
+def _written_months(spark: SparkSession, target: str, load_id: str) -> list[int]:
+    """The (at most twelve) months that a load wrote, as yyyymm."""
+    written = spark.read.schema("year int, month int").parquet(f"{billing_path(target)}/load={load_id}")
+    return sorted(r["year"] * 100 + r["month"] for r in written.distinct().collect())
+
+
+def _same_keys(a: DataFrame, b: DataFrame, key: str) -> bool:
+    return a.join(b, key, "left_anti").isEmpty() and b.join(a, key, "left_anti").isEmpty()
 
 
 def load_billing_summary(src: Sources, as_of: datetime, target: str) -> DataFrame:
     """Full load: replace every month of the window and log the live months."""
-    spark = src.spark
-    fact = bl.billing_with_norm(src, as_of)
-    staged = fact.checkpoint()
-    load_id = new_load_id()
-    _write_billing_months(staged, target, load_id)
-    months = dict.fromkeys(_present_months(staged), load_id)
-    append_log(spark, target, load_id, "billing", as_of, billing_path(target), months)
+    return _load_billing(src, as_of, target, None)
+
+
+def merge_billing_months(src: Sources, as_of: datetime, target: str) -> DataFrame:
+    """Incremental load: compute the months anew that input touched since the last load.
+
+    A month is touched by new, changed or late lines, by changed claims of its
+    lines and by changed catalogues; other months keep the files they have.
+    Months that left the window drop out of the live list, and a change in the
+    standing of payees only replaces their list.  A rerun finds nothing to do.
+    """
+    return _load_billing(src, as_of, target, latest_load_or_none(src.spark, target, "billing"))
+
+
+def _load_billing(src: Sources, as_of: datetime, target: str, last: Row | None) -> DataFrame:
+    spark, load_id = src.spark, new_load_id()
+    seen, claims = sn.months_seen(src, as_of), sn.claims_seen(src)
+    months, claims_path, payees_path = {}, None, None
+    if last is not None and last["seen"] is not None:
+        kept = [m for m, digest in seen.items() if last["seen"].get(m) == digest]
+        changed = sn.changed_claims(claims, spark.read.parquet(last["claims"])).checkpoint()
+        if changed.isEmpty():
+            claims_path = last["claims"]
+        else:
+            kept = sorted(set(kept) - sn.months_of_claims(src, as_of, changed, kept))
+        months = {m: load for m, load in zip(last["months"], last["loads"]) if m in kept}
+        touched = sorted(set(seen) - set(kept))
+        if _same_keys(bl.billable_payees(src, as_of), spark.read.parquet(last["payees"]), "provider_id"):
+            payees_path = last["payees"]
+        if not touched and claims_path and payees_path and list(months) == last["months"]:
+            return read_billing(spark, target)
+    else:
+        touched = sorted(seen)
+
+    if touched:
+        _write_billing_months(bl.billing_of_months(src, as_of, touched), target, load_id)
+        months |= dict.fromkeys(_written_months(spark, target, load_id), load_id)
+    if claims_path is None:
+        claims_path = f"{target}/billing_claims/load={load_id}"
+        claims.write.parquet(claims_path)
+    if payees_path is None:
+        payees_path = f"{target}/billing_payees/load={load_id}"
+        bl.billable_payees(src, as_of).write.parquet(payees_path)
+    append_log(
+        spark, target, load_id, "billing", as_of, billing_path(target),
+        dict(sorted(months.items())), seen, claims_path, payees_path,
+    )
     return read_billing(spark, target)
 
 
@@ -202,56 +262,9 @@ def read_billing(spark: SparkSession, target: str) -> DataFrame:
     )
     if not parts:
         return spark.createDataFrame([], schema).select(*BILLING_FACT_COLUMNS)
-    return spark.read.schema(schema).option("basePath", row["path"]).parquet(*parts).select(*BILLING_FACT_COLUMNS)
-
-
-def _month_fingerprints(df: DataFrame) -> DataFrame:
-    """Order-free fingerprint of each month's rows: row count and the sum of
-    row hashes, computed with partial aggregation."""
-    h = F.xxhash64(*[F.col(c) for c in BILLING_FACT_COLUMNS])
-    return df.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.sum(h.cast("decimal(38,0)")).alias("__hash"),
-    )
-
-
-def merge_billing_months(src: Sources, as_of: datetime, target: str) -> DataFrame:
-    """Incremental load: recompute the window at ``as_of`` and rewrite only the
-    months whose content changed (new, corrected or late lines, or changed
-    eligibility); months that left the window drop out of the live list.
-
-    Months are compared by fingerprint, so a rerun finds nothing to rewrite.
-    """
-    spark = src.spark
-    fresh = bl.billing_with_norm(src, as_of).checkpoint()
-    new_months = set(_present_months(fresh))
-    prev = latest_load_or_none(spark, target, "billing")
-    if prev is None:
-        changed = new_months
-    else:
-        old = read_billing(spark, target)
-        a = _month_fingerprints(fresh).withColumnRenamed("__rows", "__r1").withColumnRenamed("__hash", "__h1")
-        b = _month_fingerprints(old).withColumnRenamed("__rows", "__r2").withColumnRenamed("__hash", "__h2")
-        diff = (
-            a.join(b, ["year", "month"], "left")
-            .filter(
-                F.col("__r2").isNull()
-                | (F.col("__r1") != F.col("__r2"))
-                | (F.col("__h1") != F.col("__h2"))
-            )
-            .select((F.col("year") * 100 + F.col("month")).alias("m"))
-            .collect()
-        )
-        changed = {r["m"] for r in diff}
-    load_id = new_load_id()
-    if changed:
-        months_col = F.col("year") * 100 + F.col("month")
-        _write_billing_months(fresh.filter(months_col.isin(sorted(changed))), target, load_id)
-    before = {} if prev is None else dict(zip(prev["months"] or [], prev["loads"] or []))
-    months = {m: load_id if m in changed else before[m] for m in sorted(new_months)}
-    if prev is None or months != before:
-        append_log(spark, target, load_id, "billing", as_of, billing_path(target), months)
-    return read_billing(spark, target)
+    stored = spark.read.schema(schema).option("basePath", row["path"]).parquet(*parts)
+    payees = spark.read.parquet(row["payees"])
+    return stored.join(payees, "provider_id", "left_semi").select(*BILLING_FACT_COLUMNS)
 
 
 # --- history tables -----------------------------------------------------------------
@@ -267,43 +280,40 @@ def month_starts(first: str, last: str) -> list[datetime]:
     return out
 
 
-def _write_snapshot(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot")
-        .parquet(path)
-    )
-
+def _write_history(
+    src: Sources, path: str, starts: list[datetime], columns: Sequence[str],
+    stood_at: Callable[[Sources, tuple[datetime, ...]], DataFrame],
+) -> DataFrame:
+    """Write the snapshots of all months, each into its own partition, and return them.
 
-def _history(spark, path: str, starts: list[datetime], columns) -> DataFrame:
+    A rerun replaces the partitions of its own months only.  One pass makes as
+    many months as a mask of instants can hold; a longer span takes several.
+    """
+    for first in range(0, len(starts), MASK_BITS):
+        dates = tuple(starts[first : first + MASK_BITS])
+        (
+            stood_at(src, dates)
+            .hint("rebalance", F.col("snapshot"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot")
+            .parquet(path)
+        )
     days = [d.date() for d in starts]
-    return spark.read.parquet(path).filter(F.col("snapshot").isin(days)).select(*columns)
+    return src.spark.read.parquet(path).filter(F.col("snapshot").isin(days)).select("snapshot", *columns)
 
 
 def backfill_billing_history(
     src: Sources, first: str, last: str, target: str
 ) -> DataFrame:
-    """Billing summaries as they stood at each month start, one partition per
-    snapshot month; rerunning a month replaces only its partition.  Each
-    month is its own job and lands on storage before the next starts."""
-    path = f"{target}/billing_history"
-    starts = month_starts(first, last)
-    for start in starts:
-        snap = bl.billing_summary(src, start).withColumn("snapshot", F.lit(start.date()))
-        _write_snapshot(snap, path)
-    cols = ["snapshot", *BILLING_SCHEMA.fieldNames()]
-    return _history(src.spark, path, starts, cols)
+    """Billing summaries as they stood at each month start, one partition per snapshot month."""
+    columns = BILLING_SCHEMA.fieldNames()
+    return _write_history(src, f"{target}/billing_history", month_starts(first, last), columns, bl.billing_snapshots)
 
 
 def rate_snapshot_history(src: Sources, first: str, last: str, target: str) -> DataFrame:
-    """Resolved rates as they stood at each month start, one partition each."""
-    path = f"{target}/rate_history"
-    starts = month_starts(first, last)
-    for start in starts:
-        snap = resolved_rates(src, start).withColumn("snapshot", F.lit(start.date()))
-        _write_snapshot(snap, path)
-    return _history(src.spark, path, starts, ["snapshot", *RESOLVED_COLUMNS])
+    """Resolved rates as they stood at each month start, one partition per snapshot month."""
+    return _write_history(src, f"{target}/rate_history", month_starts(first, last), RESOLVED_COLUMNS, rate_snapshots)
 
 
 # --- whole model ----------------------------------------------------------------------

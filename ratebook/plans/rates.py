@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.config import OPEN_ACCOUNT_TYPE, PACKAGE_TYPE, TIER_PACKAGE
+from ratebook.operators.instants import one_row_each, pick
 from ratebook.operators.occupation import normalize_occupation
 from ratebook.operators.resolve import RATE_KEY, first_per_key, keep_min_priority
 from ratebook.plans.tiers import candidate_rates
@@ -34,7 +37,7 @@ def winning_candidates(candidates: DataFrame, occupation_map: DataFrame, skip_nu
 def resolve(candidates: DataFrame, occupation_map: DataFrame, skip_null_rates: bool = True) -> DataFrame:
     """The winning candidates in the shape of the resolved-rates fact."""
     winners = winning_candidates(candidates, occupation_map, skip_null_rates)
-    return winners.withColumn("negotiation_type", negotiation_type()).select(*RESOLVED_COLUMNS)
+    return pick(winners.withColumn("negotiation_type", negotiation_type()), *RESOLVED_COLUMNS)
 
 
 def resolved_rates(src: Sources, as_of, skip_null_rates: bool = True) -> DataFrame:
@@ -43,6 +46,15 @@ def resolved_rates(src: Sources, as_of, skip_null_rates: bool = True) -> DataFra
     return resolve(candidate_rates(src, as_of), src.occupation_map, skip_null_rates)
 
 
+def rate_snapshots(src: Sources, dates: tuple[datetime, ...]) -> DataFrame:
+    """The resolved rates as they stood at several dates, told apart by ``snapshot``.
+
+    Contracts are read and priced once; a rate is only copied at the end, for
+    each date at which it applied.
+    """
+    return one_row_each(resolved_rates(src, dates), dates, "snapshot")
+
+
 def single_rates(resolved: DataFrame) -> DataFrame:
     """One row per rate key: lowest rate, then regime, then occupation
     (binary order, NULLs last)."""

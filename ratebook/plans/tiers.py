@@ -7,6 +7,9 @@ and Catalyst prunes the lineage from their plans.
 The tiers look alike but differ in where quantities come from, how missing
 unit values and percentages count, which validity test applies and which
 providers are eligible.  Each tier is written out on its own.
+
+``as_of`` may be a tuple of instants, for which all rates are then found in one
+pass (see ``ratebook.operators.instants``).
 """
 
 from __future__ import annotations
@@ -41,6 +44,7 @@ from ratebook.functions.pricing import (
 from ratebook.functions.text import excluding, is_blank
 from ratebook.functions.validity import has_start, not_expired, open_ended
 from ratebook.operators.eligibility import eligible_providers
+from ratebook.operators.instants import HELD, Instants, distinct_rows, keep_at, keep_known, pick
 from ratebook.operators.ranges import expand_code_ranges, item_side, priced_items
 from ratebook.operators.unit_values import KINDS, attach_unit_values
 from ratebook.sources.schemas import CANDIDATE_COLUMNS
@@ -71,7 +75,8 @@ def as_candidates(
     occupation = _null("string") if occupation is None else occupation
     max_age = _null("int") if max_age is None else max_age
     regime = _null("string") if regime is None else regime
-    return df.select(
+    return pick(
+        df,
         F.col("provider_id").cast("bigint").alias("provider_id"),
         F.col("procedure_code").alias("procedure_code"),
         occupation.alias("occupation"),
@@ -86,17 +91,21 @@ def as_candidates(
 
 def _rates(traced: DataFrame) -> DataFrame:
     """The distinct rates of a tier, without their lineage."""
-    return traced.select(*CANDIDATE_COLUMNS).distinct()
+    return distinct_rows(traced, *CANDIDATE_COLUMNS)
 
 
 def _contracts(src: Sources, tier: int) -> DataFrame:
     return src.rate_contracts.filter(F.col("tier") == tier)
 
 
-def _eligible(src: Sources, policy: str, as_of) -> DataFrame:
-    return eligible_providers(src.providers, src.provider_holds, policy, as_of).select(
-        "provider_id"
-    )
+def _unexpired(contracts: DataFrame, as_of: Instants) -> DataFrame:
+    return keep_at(contracts, lambda t: has_start("valid_from") & not_expired("valid_to", t), as_of)
+
+
+def _of_eligible(df: DataFrame, src: Sources, policy: str, as_of: Instants) -> DataFrame:
+    """The rows whose provider passes the policy."""
+    passing = eligible_providers(src.providers, src.provider_holds, policy, as_of)
+    return keep_known(df, pick(passing, "provider_id"), "provider_id")
 
 
 def _codes(src: Sources) -> DataFrame:
@@ -109,12 +118,8 @@ def traced_regime_items(src: Sources, as_of) -> DataFrame:
     A missing film value counts as 0; any other missing operand leaves the
     rate NULL.
     """
-    c = (
-        _contracts(src, TIER_REGIME_ITEM)
-        .filter(has_start("valid_from") & not_expired("valid_to", as_of))
-        .join(_codes(src), "procedure_id", "inner")
-        .join(_eligible(src, "tier1", as_of), "provider_id", "left_semi")
-    )
+    c = _unexpired(_contracts(src, TIER_REGIME_ITEM), as_of).join(_codes(src), "procedure_id", "inner")
+    c = _of_eligible(c, src, "tier1", as_of)
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired")
     rate = component_sum(
         component(F.col("fee_qty"), F.col("fee_value"), F.col("fee_pct")),
@@ -148,12 +153,8 @@ def traced_regime_ranges(src: Sources, as_of) -> DataFrame:
     every unit table must exist with a current version, and only positive
     rates are kept.
     """
-    c = (
-        _contracts(src, TIER_REGIME_RANGE)
-        .filter(has_start("valid_from") & not_expired("valid_to", as_of))
-        .join(_eligible(src, "tier1", as_of), "provider_id", "left_semi")
-        .select("regime_code", *RANGE_COLUMNS)
-    )
+    c = _of_eligible(_unexpired(_contracts(src, TIER_REGIME_RANGE), as_of), src, "tier1", as_of)
+    c = pick(c, "regime_code", *RANGE_COLUMNS)
     # Unit values depend on the contract alone, so they are attached before it fans out.
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired", unit_tables=src.unit_tables)
     x = expand_code_ranges(_with_unit_prices(c), item_side(priced_items(src.price_list_items, src.procedures)), src.procedures)
@@ -172,12 +173,9 @@ def traced_packages(src: Sources, as_of) -> DataFrame:
     An empty package yields one row with NULL code and rate; only strictly
     open unit versions count.
     """
-    c = (
-        _contracts(src, TIER_PACKAGE)
-        .filter(has_start("valid_from") & not_expired("valid_to", as_of))
-        .join(_eligible(src, "tier3", as_of), "provider_id", "left_semi")
-    )
-    items = c.select("contract_id", "provider_id", F.explode_outer("package_items").alias("item")).select(
+    c = _of_eligible(_unexpired(_contracts(src, TIER_PACKAGE), as_of), src, "tier3", as_of)
+    items = pick(
+        pick(c, "contract_id", "provider_id", F.explode_outer("package_items").alias("item")),
         "contract_id",
         "provider_id",
         F.col("item.generated_procedure_id").alias("procedure_id"),
@@ -204,12 +202,8 @@ def _traced_items_base(src: Sources, as_of) -> DataFrame:
     occupation is kept for the consultation code only, with the contract's
     age limit.
     """
-    c = (
-        _contracts(src, TIER_ITEM)
-        .filter(has_start("valid_from") & open_ended("valid_to"))
-        .join(_codes(src), "procedure_id", "inner")
-        .join(_eligible(src, "tier1", as_of), "provider_id", "left_semi")
-    )
+    c = _contracts(src, TIER_ITEM).filter(has_start("valid_from") & open_ended("valid_to"))
+    c = _of_eligible(c.join(_codes(src), "procedure_id", "inner"), src, "tier1", as_of)
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired")
     rate = component_sum(
         *[
@@ -234,16 +228,8 @@ def item_rates_base(src: Sources, as_of) -> DataFrame:
 
 def active_specialties(src: Sources, as_of, policy: str = "specialties") -> DataFrame:
     """Current clinical specialties of each eligible provider, names as stored."""
-    links = src.provider_specialties.filter(
-        has_start("valid_from")
-        & not_expired("valid_to", as_of)
-        & excluding("specialty", EXCLUDED_SPECIALTIES)
-    )
-    return (
-        links.join(_eligible(src, policy, as_of), "provider_id", "left_semi")
-        .select("provider_id", "specialty")
-        .distinct()
-    )
+    links = _unexpired(src.provider_specialties.filter(excluding("specialty", EXCLUDED_SPECIALTIES)), as_of)
+    return distinct_rows(_of_eligible(links, src, policy, as_of), "provider_id", "specialty")
 
 
 def needs_specialty() -> Column:
@@ -259,12 +245,15 @@ def _with_fallback(base: DataFrame, src: Sources, as_of) -> DataFrame:
     the fallback pick up specialties, the others pass with no partner.
     """
     base = base.withColumn("__needs", needs_specialty())
-    spec = active_specialties(src, as_of).select(
-        F.col("provider_id").alias("__sp_provider"), F.col("specialty").alias("__specialty")
+    spec = active_specialties(src, as_of).withColumnsRenamed(
+        {"provider_id": "__sp_provider", "specialty": "__specialty", HELD: "__specialty_at"}
     )
     joined = base.join(
         spec, (base["provider_id"] == spec["__sp_provider"]) & base["__needs"], "left"
     ).filter(~F.col("__needs") | F.col("__specialty").isNotNull())
+    if HELD in base.columns:
+        both = F.col(HELD).bitwiseAND(F.col("__specialty_at"))
+        joined = joined.withColumn(HELD, F.when(F.col("__needs"), both).otherwise(F.col(HELD))).filter(F.col(HELD) != 0)
     return joined.withColumn(
         "occupation", F.when(F.col("__needs"), F.col("__specialty")).otherwise(F.col("occupation"))
     ).withColumn("age_band", age_band("max_age"))
@@ -272,12 +261,12 @@ def _with_fallback(base: DataFrame, src: Sources, as_of) -> DataFrame:
 
 def traced_items(src: Sources, as_of) -> DataFrame:
     """Tier 4 with its lineage and the consultation fallback."""
-    return _with_fallback(_traced_items_base(src, as_of), src, as_of).select(*CANDIDATE_COLUMNS, *LINEAGE)
+    return pick(_with_fallback(_traced_items_base(src, as_of), src, as_of), *CANDIDATE_COLUMNS, *LINEAGE)
 
 
 def item_rates(src: Sources, as_of) -> DataFrame:
     """Tier 4 rates.  Rows that the fallback makes equal are kept."""
-    return _with_fallback(item_rates_base(src, as_of), src, as_of).select(*CANDIDATE_COLUMNS)
+    return pick(_with_fallback(item_rates_base(src, as_of), src, as_of), *CANDIDATE_COLUMNS)
 
 
 def traced_ranges(src: Sources, as_of) -> DataFrame:
@@ -286,12 +275,8 @@ def traced_ranges(src: Sources, as_of) -> DataFrame:
     Only open contracts, open list items, active procedures and strictly open
     unit versions count; a missing unit value counts as 1.
     """
-    c = (
-        _contracts(src, TIER_RANGE)
-        .filter(open_ended("valid_to"))
-        .join(_eligible(src, "tier5", as_of), "provider_id", "left_semi")
-        .select(*RANGE_COLUMNS)
-    )
+    c = _of_eligible(_contracts(src, TIER_RANGE).filter(open_ended("valid_to")), src, "tier5", as_of)
+    c = pick(c, *RANGE_COLUMNS)
     items = item_side(priced_items(src.price_list_items, src.procedures)).filter(
         F.col("item_valid_to").isNull() & (F.col("inactive") == "N")
     )

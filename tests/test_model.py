@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ratebook.config import DEFAULT_AS_OF
 from ratebook.plans import billing, model
-from ratebook.plans.rates import resolved_rates
+from ratebook.plans.rates import rate_snapshots, resolved_rates
 from ratebook.sources import ingest
 from ratebook.sources.tables import read_sources
+from tests.builders import D, birth, procedure, provider, sources
 from tests.conftest import data_dir
 
 
@@ -48,6 +49,43 @@ def test_merge_equals_full_load_and_is_idempotent(spark, scratch):
     assert model.read_log(spark, scratch).count() == logs
 
 
+def test_merge_computes_touched_months_only(spark, scratch, monkeypatch):
+    """A late line, a claim paid later and a payee on leave, all made up for the test."""
+    def line(k, claim, month, amount=10):
+        return dict(line_id=k, claim_id=claim, procedure_id=10, grade_type="Honorários",
+                    service_at=datetime(2024, month, 5), paid_qty=D(1), paid_amount=D(amount))
+
+    def claim(k, payee, status=4):
+        return dict(claim_id=k, batch_id=1, regime_code=1, regime_label="Ambulatorial", beneficiary_id=1,
+                    payee_provider_id=payee, status=status, received_at=datetime(2024, 6, 1))
+
+    tables = dict(
+        procedures=[procedure(10, "2.01.01.001")], beneficiaries=[dict(beneficiary_id=1, birth_date=birth(1980, 1, 1))],
+        providers=[provider(1), provider(2)],
+        claims=[claim(1, 1), claim(2, 2), claim(3, 1, status=1)],
+        claim_lines=[line(1, 1, 1), line(2, 2, 2), line(3, 1, 3), line(4, 3, 4), line(5, 1, 4)],
+    )
+    as_of, computed = datetime(2024, 6, 15), []
+    whole = billing.billing_of_months
+    monkeypatch.setattr(billing, "billing_of_months", lambda s, t, months: computed.append(months) or whole(s, t, months))
+
+    def merged(at=as_of, **changes):
+        tables.update(changes)
+        src = sources(spark, **tables)
+        found = bag(model.merge_billing_months(src, at, scratch))
+        assert found == bag(billing.billing_with_norm(src, at))
+        return found
+
+    assert sum(merged().values()) == 4
+    merged(claim_lines=[*tables["claim_lines"], line(6, 2, 2, 7)])
+    merged(claims=[claim(1, 1), claim(2, 2), claim(3, 1)])
+    hold = dict(hold_id=1, provider_id=2, hold_kind="LEAVE", valid_from=datetime(2024, 1, 1))
+    assert sum(merged(provider_holds=[hold]).values()) == 3
+    merged(datetime(2025, 2, 15))  # January 2024 leaves the window
+    merged(claim_lines=[line(3, 1, 3)])
+    assert computed == [[202401, 202402, 202403, 202404], [202402], [202404]]
+
+
 def test_refresh_model_counts(spark, scratch):
     src = read_sources(spark, small())
     counts = {r.table_name: r.rows for r in model.refresh_model(src, DEFAULT_AS_OF, scratch).collect()}
@@ -103,3 +141,27 @@ def test_ingest_counts(spark, scratch):
         assert (rows, repeated) == (n, n - d), name
     clean = spark.read.parquet(f"{scratch}/clean/claim_lines")
     assert clean.count() == clean.distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_snapshots_equal_a_run_for_each_date(spark, folder):
+    src = read_sources(spark, f"{data_dir()}/{folder}")
+    dates = datetime(2023, 12, 1), datetime(2024, 6, 1), datetime(2024, 7, 1)
+    for together, alone in ((rate_snapshots, resolved_rates), (billing.billing_snapshots, billing.billing_summary)):
+        all_dates = together(src, dates)
+        columns = alone(src, dates[0]).columns
+        found = bag(all_dates.select("snapshot", *columns))
+        expected = Counter()
+        for t in dates:
+            expected.update((t.date(), *r) for r in alone(src, t).collect())
+        assert found == expected and len({k[0] for k in expected}) == len(dates)
+
+
+def test_snapshots_price_contracts_once(spark):
+    src = read_sources(spark, small())
+    one, many = (
+        rate_snapshots(src, tuple(datetime(2024, m, 1) for m in months))._jdf.queryExecution().optimizedPlan().toString()
+        for months in ((1,), range(1, 13))
+    )
+    assert one.count("package_items") == many.count("package_items") > 0
+    assert one.count("Relation") == many.count("Relation")
