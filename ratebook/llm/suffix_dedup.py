@@ -6,13 +6,17 @@ dealt to shards by anchor and no repetition is split up.  Anchors seen once
 need no further look.  Equal stretches are collapsed to the first of them; the
 distinct ones that share an anchor are joined to one text per shard, whose
 suffix array and common prefixes show all windows that repeat.
+
+A short notice in very many documents makes one anchor for stretches that all
+differ.  Anchors with more text than a shard may hold are dealt out anew by
+longer anchors, which reach beyond the notice, and at last by whole windows.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +29,8 @@ from ratebook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from ratebook.operators.materialize import materialize
 
 WINDOW = 100
-ANCHOR = 32
+# Lengths of anchors; each further one parts the groups that were too large before.
+ANCHORS = 32, 64, WINDOW
 SHARD_BYTES = 4 << 20
 # Type of each value that describes a stretch: hash of its anchor, hash of its
 # bytes, document, checksum of the document's text, first window and windows.
@@ -44,10 +49,10 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def stretches(texts: list[bytes], width: int = ANCHORS[0]) -> tuple[np.ndarray, ...]:
     """Text number, first window, windows, anchor hash and content hash of each stretch.
 
-    A stretch is the run of windows that share one anchor.
+    A stretch is the run of windows that share one anchor of ``width`` bytes.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(sizes) - sizes
@@ -55,12 +60,12 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     if len(data) < WINDOW:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     sums = byte_sums(data)
-    begins = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(sums, begins, begins + ANCHOR)
+    begins = np.arange(len(data) - width + 1)
+    hashes = span_hashes(sums, begins, begins + width)
     # Position in the low bits: the leftmost of equal strings wins, and its place is known.
     bits = np.uint64(int(len(data)).bit_length())
     place = np.uint64((1 << int(bits)) - 1)
-    best = _lowest((hashes & ~place) | begins.astype(np.uint64), WINDOW - ANCHOR + 1)
+    best = _lowest((hashes & ~place) | begins.astype(np.uint64), WINDOW - width + 1)
     windows = ranges(starts, np.maximum(sizes - WINDOW + 1, 0))
     owner = np.repeat(np.arange(len(texts)), np.maximum(sizes - WINDOW + 1, 0))
     anchor = (best[windows] & place).astype(np.int64)
@@ -71,20 +76,20 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return owner[new], first - starts[owner[new]], counts, hashes[anchor[new]], content
 
 
-def _describe(shards: int):
-    """Stretches of every text, packed into one row for each shard and block of texts."""
+def _describe(shards: int, width: int):
+    """Stretches of every text or part of one, packed into one row for each shard and block."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, block in text_blocks(batch.column(1).to_pylist()):
-                texts = [t.encode() for t in block]
-                crcs = np.fromiter(map(zlib.crc32, texts), np.int64, len(texts))
-                owner, first, windows, anchor, content = stretches(texts)
+            ids, crcs, offsets = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
+            for row, texts in text_blocks(batch.column(3).to_pylist()):
+                owner, first, windows, anchor, content = stretches(texts, width)
+                owner = row + owner
+                first = first + offsets[owner]
                 shard = ((anchor >> np.uint64(32)) % np.uint64(shards)).astype(np.int64) if len(owner) else owner
                 order = np.argsort(shard, kind="stable")
                 cut = np.flatnonzero(np.diff(shard[order], prepend=-1))
-                columns = anchor, content, ids[row + owner], crcs[owner], first, windows
+                columns = anchor, content, ids[owner], crcs[owner], first, windows
                 packed = [np.split(c[order].astype(t), cut[1:]) for c, (_, t) in zip(columns, _STRETCH)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -137,7 +142,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches to search."""
     for batch in batches:
         for k in range(batch.num_rows):
-            text = batch.column(2)[k].as_py().encode()
+            text = batch.column(2)[k].as_py()
             spans = batch.column(3)[k].values
             first, last, anchor = (spans.field(i) for i in range(3))
             parts = [text[a:b] for a, b in zip(first.to_pylist(), last.to_pylist())]
@@ -245,23 +250,36 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     are ordered by their checksum.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(*_keys(), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(*_keys(), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
     packed = "shard int, " + ", ".join(f"{name} binary" for name, _ in _STRETCH)
-    described = texts.select("doc", "text").mapInArrow(_describe(shards), packed)
-    compared = materialize(
-        described.repartitionById(shards, F.col("shard")).mapInArrow(_compare, f"{_SPAN}, anchor long")
-    )
-
-    wanted = compared.where("anchor is not null").groupBy("doc", "crc")
-    wanted = wanted.agg(F.collect_list(F.struct("first", "last", "anchor")).alias("spans"))
+    parts, found = texts.select("doc", "crc", F.lit(0).cast("long").alias("first"), "bytes"), []
+    for width in ANCHORS:
+        dealt = parts.mapInArrow(_describe(shards, width), packed).repartitionById(shards, F.col("shard"))
+        compared = materialize(dealt.mapInArrow(_compare, f"{_SPAN}, anchor long"))
+        found.append(compared.where("anchor is null").drop("anchor"))
+        open_spans = compared.where("anchor is not null")
+        held = open_spans.groupBy("anchor").agg(F.sum(F.col("last") - F.col("first")).alias("bytes"))
+        large = materialize(held.where(F.col("bytes") > SHARD_BYTES).select("anchor"))
+        if large.isEmpty() or width == WINDOW:
+            found.append(_searched(_parts(texts, open_spans), shards))
+            break
+        found.append(_searched(_parts(texts, open_spans.join(large, "anchor", "left_anti")), shards))
+        parts = _parts(texts, open_spans.join(large, "anchor", "left_semi")).drop("anchor")
+    return reduce(DataFrame.union, found).groupBy("doc", "crc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+
+
+def _parts(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The bytes of spans, with the anchor of each."""
+    wanted = spans.groupBy("doc", "crc").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("spans"))
     once = texts.join(wanted, ["doc", "crc"]).dropDuplicates(["doc", "crc"])
-    parts = once.select("doc", "crc", "text", "spans").mapInArrow(
+    return once.select("doc", "crc", "bytes", "spans").mapInArrow(
         _cut_out, "doc long, crc long, first long, anchor long, bytes binary"
     )
-    searched = parts.repartition(shards, "anchor").sortWithinPartitions("anchor").mapInPandas(_search, _SPAN)
 
-    spans = compared.where("anchor is null").drop("anchor").union(searched)
-    return spans.groupBy("doc", "crc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+
+def _searched(parts: DataFrame, shards: int) -> DataFrame:
+    """Spans of the windows that repeat among the parts of an anchor."""
+    return parts.repartition(shards, "anchor").sortWithinPartitions("anchor").mapInPandas(_search, _SPAN)
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:

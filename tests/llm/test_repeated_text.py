@@ -8,7 +8,9 @@ import os
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ratebook.llm import suffix_dedup
 from ratebook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from ratebook.llm.suffix_dedup import remove_repeated_text, replace_repeated_text
 from tests.llm.conftest import words
@@ -62,9 +64,28 @@ def test_removal_equals_plain_search(documents):
         assert tuple(row)[1:] == want[row.doc_id]
 
 
-def test_rewriting_keeps_other_columns_and_drops_full_repeats(documents, spark):
-    from pyspark.sql import functions as F
+def test_one_notice_in_many_documents(documents, monkeypatch):
+    """Notices shorter and longer than a window, each between other words; no group outgrows its bound."""
+    limit, largest = 4_000, []
+    search = suffix_dedup._searched
+
+    def watched(parts, shards):
+        held = parts.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("n")).agg(F.max("n")).first()[0]
+        largest.append(held or 0)
+        return search(parts, shards)
 
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", limit)
+    monkeypatch.setattr(suffix_dedup, "_searched", watched)
+    notices = words(90, 6)[:45], words(91, 12)[:80], words(92, 30)[:140]
+    rows = [(k, f"{words(k, 20)} {notices[k % 3]} {words(k + 500, 20)}") for k in range(240)]
+    found = remove_repeated_text(documents(rows)).collect()
+    want = expected(rows)
+    assert {r.doc_id: tuple(r)[1:] for r in found} == want
+    assert sum(v[1] > 0 for v in want.values()) == 79
+    assert len(largest) == 3 and max(largest) <= limit
+
+
+def test_rewriting_keeps_other_columns_and_drops_full_repeats(documents, spark):
     passage = words(4, 50)
     docs = documents([(1, passage), (2, passage), (3, "new start " + passage), (4, None)])
     docs = docs.withColumn("spans", F.lit("x")).withColumn("doc", F.lit(7))
