@@ -140,11 +140,7 @@ def near_vectors(
         .applyInPandas(_assign(radius), f"{_VECTOR}, cell int, own boolean")
     )
 
-    chunks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("chunks"))
-    cut = placed.join(chunks, ["label", "cell"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))
-    every_chunk = F.explode(F.expr("sequence(0L, chunks - 1L)"))
-    left = cut.where("own").withColumn("other", every_chunk).select(*_columns("chunk", "other"))
-    right = cut.withColumn("mine", every_chunk).select(*_columns("mine", "chunk"))
+    left, right = cell_chunks(placed, cell_rows)
     keys = ["label", "cell", "i", "j"]
     found = materialize(
         left.groupBy(*keys)
@@ -171,8 +167,26 @@ def near_vectors(
     )
 
 
-def _columns(i: str, j: str) -> list:
-    return ["id", "copies", "vector", "label", "cell", F.col(i).alias("i"), F.col(j).alias("j")]
+def cell_chunks(placed: DataFrame, cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Own vectors and all vectors of each cell, dealt to the chunk pairs (i, j) that meet.
+
+    Own vectors are cut by their own number, so a cell that is large through
+    vectors from beyond its borders does not multiply the rest.
+    """
+    sizes = placed.groupBy("label", "cell").agg(
+        F.ceil(F.count_if("own") / cell_rows).cast("int").alias("own_chunks"),
+        F.ceil(F.count("*") / cell_rows).cast("int").alias("chunks"),
+    )
+    cut = placed.join(sizes.where("own_chunks > 0"), ["label", "cell"])
+
+    def dealt(rows: DataFrame, own: str, other: str, i: str, j: str) -> DataFrame:
+        chunk = F.pmod(F.xxhash64("id"), own).alias("chunk")
+        met = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other).cast("long") - 1)).alias("met")
+        return rows.select("id", "copies", "vector", "label", "cell", chunk, met).withColumnsRenamed({"chunk": i, "met": j})
+
+    keys = ["id", "copies", "vector", "label", "cell", "i", "j"]
+    left = dealt(cut.where("own"), "own_chunks", "chunks", "i", "j")
+    return left, dealt(cut, "chunks", "own_chunks", "j", "i").select(*keys)
 
 
 def _renewed(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import numpy as np
 
 from ratebook.llm.components import connected_components
-from ratebook.llm.embedding_dedup import near_vectors
+from ratebook.llm.embedding_dedup import cell_chunks, near_vectors
 from ratebook.llm.near_dedup import dart_signature, near_duplicate_groups, shingles, similarity
 from tests.llm.conftest import words
 
@@ -83,3 +83,12 @@ def test_vectors_equal_all_pairs(spark):
             assert all(found[j].component_id == found[k].component_id for j in own)
         for k in range(400, 405):
             assert (found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True)
+
+
+def test_vectors_from_beyond_the_border_do_not_multiply_a_cell(spark):
+    placed = spark.range(1010).selectExpr(
+        "id", "1L as copies", "'x' as label", "array(1D) as vector", "0 as cell", "id < 10 as own")
+    left, right = cell_chunks(placed, 50)
+    assert (left.count(), right.count()) == (10 * 21, 1010)
+    # Every own vector meets every vector of the cell once.
+    assert left.join(right, ["label", "cell", "i", "j"]).count() == 10 * 1010
