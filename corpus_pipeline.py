@@ -36,8 +36,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFra
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each group of copies and near copies, and all without an id."""
-    groups = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    named = docs.join(groups, docs["doc_id"] == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    groups = near_duplicate_groups(docs).where("kept").select("doc_id")
+    named = docs.join(groups, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id is null"))
 
 
