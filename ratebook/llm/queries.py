@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from ratebook.llm.quality_model import FactorisationMachine, score_quality, trai
 from ratebook.llm.quality_rules import line_first_quality
 from ratebook.llm.source_mixing import mix_sources, schedules_in_turn
 from ratebook.llm.suffix_dedup import remove_repeated_text
-from ratebook.llm.token_counts import document_lengths, flat_token_blocks
+from ratebook.llm.token_counts import document_lengths, write_token_files
+from ratebook.session import shared_dir
 
 RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
@@ -62,8 +65,9 @@ def line_quality(spark: SparkSession, location: str) -> DataFrame:
 
 
 def token_lengths(spark: SparkSession, location: str) -> DataFrame:
-    """Token count of each document, measured in flat token streams of the corpus."""
-    blocks = flat_token_blocks(read(spark, location, "documents"), tokenizer_file(RANKS), END_OF_DOCUMENT)
+    """Token count of each document, measured in flat token files of the corpus."""
+    folder = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    blocks = write_token_files(read(spark, location, "documents"), tokenizer_file(RANKS), END_OF_DOCUMENT, folder)
     return document_lengths(blocks, END_OF_DOCUMENT)
 
 

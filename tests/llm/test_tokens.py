@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from ratebook.llm.common import tokenizer_file
 from ratebook.llm.packing import best_fit, fewest_bins, pack_documents
 from ratebook.llm.piece_coding import piece_codes
-from ratebook.llm.token_counts import document_lengths, flat_token_blocks, read_token_files
+from ratebook.llm.token_counts import document_lengths, token_file_blocks, write_token_files
 from tests.llm.conftest import words
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -75,18 +75,28 @@ def test_lower_bound_holds():
     assert fewest_bins(np.array([60, 60, 60]), 100) == 3
 
 
-def test_lengths_across_blocks(documents):
+def test_lengths_across_blocks(documents, scratch):
     docs = documents(ODD).coalesce(1)
     for block_tokens in (7, 1 << 19):
-        blocks = flat_token_blocks(docs, RANKS, 50256, block_tokens=block_tokens)
-        found = {r.doc_id: r.n_tokens for r in document_lengths(blocks, 50256).collect()}
-        assert found == {k: len(library_ids(t, special_as_text=True)) for k, t in enumerate(ODD)}
+        blocks = write_token_files(docs, RANKS, 50256, f"file://{scratch}/{block_tokens}", block_tokens=block_tokens)
+        lengths = document_lengths(blocks, 50256, block_tokens=block_tokens).collect()
+        assert {r.doc_id: r.n_tokens for r in lengths} == {
+            k: len(library_ids(t, special_as_text=True)) for k, t in enumerate(ODD)}
+        # The files tell the same without the blocks' document ids.
+        again = document_lengths(
+            token_file_blocks(docs.sparkSession, f"{scratch}/{block_tokens}", block_tokens=block_tokens),
+            50256, block_tokens=block_tokens)
+        assert sorted((r.start, r.n_tokens) for r in again.collect()) == sorted((r.start, r.n_tokens) for r in lengths)
+    empty = document_lengths(write_token_files(docs.limit(0), RANKS, 50256, scratch), 50256)
+    assert empty.count() == 0
 
 
 def test_lengths_in_files(spark, scratch):
     for name, ids in (("a", [5, 6, 9, 9, 7, 9, 8]), ("b", [9]), ("c", [])):
         np.array(ids, "<u2").tofile(f"{scratch}/{name}.bin")
-    found = document_lengths(read_token_files(spark, f"{scratch}/*.bin"), 9).collect()
-    assert sorted((r.file[-5], r.start, r.n_tokens, r.closed) for r in found) == [
-        ("a", 0, 2, True), ("a", 3, 0, True), ("a", 4, 1, True), ("a", 6, 1, False), ("b", 0, 0, True),
-    ]
+    for block_tokens in (1, 2, 100):
+        blocks = token_file_blocks(spark, f"{scratch}/*.bin", block_tokens=block_tokens)
+        found = document_lengths(blocks, 9, block_tokens=block_tokens).collect()
+        assert sorted((r.file[-5], r.start, r.n_tokens, r.closed) for r in found) == [
+            ("a", 0, 2, True), ("a", 3, 0, True), ("a", 4, 1, True), ("a", 6, 1, False), ("b", 0, 0, True),
+        ]
