@@ -142,7 +142,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches to search."""
     for batch in batches:
         for k in range(batch.num_rows):
-            text = batch.column(2)[k].as_py()
+            text = batch.column(2)[k].as_py().encode()
             spans = batch.column(3)[k].values
             first, last, anchor = (spans.field(i) for i in range(3))
             parts = [text[a:b] for a, b in zip(first.to_pylist(), last.to_pylist())]
@@ -250,9 +250,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     are ordered by their checksum.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(*_keys(), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
+    texts = docs.select(*_keys(), F.coalesce("text", F.lit("")).alias("text"))
     packed = "shard int, " + ", ".join(f"{name} binary" for name, _ in _STRETCH)
-    parts, found = texts.select("doc", "crc", F.lit(0).cast("long").alias("first"), "bytes"), []
+    parts = texts.select("doc", "crc", F.lit(0).cast("long").alias("first"), F.col("text").cast("binary"))
+    found = []
     for width in ANCHORS:
         dealt = parts.mapInArrow(_describe(shards, width), packed).repartitionById(shards, F.col("shard"))
         compared = materialize(dealt.mapInArrow(_compare, f"{_SPAN}, anchor long"))
@@ -272,7 +273,7 @@ def _parts(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The bytes of spans, with the anchor of each."""
     wanted = spans.groupBy("doc", "crc").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("spans"))
     once = texts.join(wanted, ["doc", "crc"]).dropDuplicates(["doc", "crc"])
-    return once.select("doc", "crc", "bytes", "spans").mapInArrow(
+    return once.select("doc", "crc", "text", "spans").mapInArrow(
         _cut_out, "doc long, crc long, first long, anchor long, bytes binary"
     )
 
