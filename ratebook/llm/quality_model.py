@@ -22,6 +22,8 @@ from ratebook.llm.common import joined_bytes, text_blocks, word_hashes
 BUCKETS = 1 << 14
 RANK = 8
 TRAINING_ROWS = 8_192
+# Words of a training text that are sent to the driver; of longer texts, words at equal distances.
+TRAINING_WORDS = 4_096
 EPOCHS = 12
 BATCH = 128
 KEEP_SCORE = 0.3
@@ -148,6 +150,9 @@ def train_quality_model(
     """Fit the model on at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds doc_id and quality (0 or 1); rows with a null in either are ignored.
+    A document's statistics cover its whole text, and at most TRAINING_WORDS of
+    its words are fitted, so what reaches the driver is bounded.  Scores always
+    take all words.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -156,7 +161,7 @@ def train_quality_model(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, buckets, counts, stats in _blocks(batch):
-                parts = np.split(buckets, np.cumsum(counts)[:-1])
+                parts = [p[:: len(p) // TRAINING_WORDS + 1] for p in np.split(buckets, np.cumsum(counts)[:-1])]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(counts)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from pathlib import Path
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from ratebook.llm import license_scan
 from ratebook.llm.license_scan import find_licenses, known_licenses
 from ratebook.llm.private_data import private_spans, redact, redact_documents
-from ratebook.llm.quality_model import keep_good, score_quality, text_inputs, train_quality_model
+from ratebook.llm.quality_model import (
+    BUCKETS, RANK, FactorisationMachine, keep_good, score_quality, text_inputs, train_quality_model,
+)
 from ratebook.llm.quality_rules import line_first_quality
 from tests.llm.conftest import words
 
@@ -46,6 +49,44 @@ def test_plain_and_disguised_identifiers(documents):
     assert redact_documents(documents(["a@b.example", None])).orderBy("doc_id").collect()[0].text == "[EMAIL]"
 
 
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def plain_identifiers(text):
+    """Matches of each kind's pattern that pass the kind's test, as one string."""
+    found = []
+    for order, (kind, pattern) in enumerate(PLAIN.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c in "0123456789"]
+            doubled = [d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits))]
+            if {
+                "email": True,
+                "ip": kind == "ip" and all(int(part) <= 255 for part in m[0].split(".")),
+                "card": 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0,
+                "phone": 10 <= len(digits) <= 15,
+            }[kind]:
+                found.append((m.start(), order, f"{kind}:{m.start()}:{m.end()}"))
+    return ",".join(span for _, _, span in sorted(found))
+
+
+def test_plain_spans_equal_the_patterns(documents):
+    """Random texts over the characters that matter; all identifiers in them are made up."""
+    rng = np.random.default_rng(5)
+    pieces = [*"0123456789" * 2, *"@.+- ()a_%é\n", "4111 1111 1111 1111", "a@b.c", "10.0.0.", "+49 30 123", "0000"]
+    texts = ["".join(rng.choice(pieces, rng.integers(0, 60))) for _ in range(3000)]
+    expected = [plain_identifiers(t) for t in texts]
+    assert sum(map(bool, expected)) > 500
+    for row in private_spans(documents(texts)).collect():
+        base = expected[row.doc_id]
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest(), texts[row.doc_id]
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(base.count(f"{k}:") for k in PLAIN)
+
+
 def test_long_runs_take_linear_time(documents):
     long = ["a" * 300_000, "1" * 300_000, "1." * 100_000, "+1" + "(" * 200_000, "@" * 100_000, "1 one" + " " * 300_000 + "x"]
     assert private_spans(documents(long)).count() == len(long)
@@ -126,6 +167,24 @@ def test_case_counts_alike_at_every_length():
     assert np.isclose(stats[0], 3 / len(short + " ")).any()  # capitals; a space ends each text
 
 
+def test_score_sums_all_pairs_of_inputs():
+    rng = np.random.default_rng(3)
+    texts = [words(1, 12), "one one two", ""]
+    buckets, counts, stats = text_inputs(texts)
+    size = BUCKETS + stats.shape[1]
+    model = FactorisationMachine(
+        0.3, rng.normal(0, 0.1, size).astype("f4"), rng.normal(0, 0.1, (size, RANK)).astype("f4"),
+        np.zeros(stats.shape[1]), np.ones(stats.shape[1]))
+    scores, at = model.score(buckets, counts, stats), 0
+    for count, own, score in zip(counts, model.standard(stats), scores):
+        inputs = [(b, count**-0.5) for b in buckets[at : at + count]] + [(BUCKETS + k, x) for k, x in enumerate(own)]
+        at += count
+        margin = model.bias + sum(model.weights[i] * x for i, x in inputs)
+        for k, (i, x) in enumerate(inputs):
+            margin += sum(model.vectors[i] @ model.vectors[j] * x * y for j, y in inputs[:k])
+        assert np.isclose(score, 1 / (1 + np.exp(-margin)), atol=1e-5)
+
+
 def test_quality_model_on_held_out_rows(documents, spark):
     good = [words(k, 80) + "." for k in range(120)]
     bad = [" ".join(w + "###" for w in words(k + 500, 80).split()) for k in range(60)]
