@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.claims import after_month_close, window_months
-from ratebook.plans.billing import billable_payees, paid_lines
+from ratebook.plans.billing import billable_payees, grade_billed, line_is_paid, paid_lines
 from ratebook.sources.schemas import SCHEMAS
 from ratebook.sources.tables import Sources, stream_path
 from ratebook.streaming.sinks import latest_rows, write_batch
@@ -49,7 +49,8 @@ def _maintain(src: Sources, base: str, sums: dict[str, Column], keys: list[str])
     What depends on the date of a report (closed months, payees in good
     standing) is left to the reader, since a line is consumed only once.
     """
-    unique = line_stream(src.spark, src.location).dropDuplicates(["line_id"])
+    # Only lines that can count are remembered; copies are equal, so they pass or fail alike.
+    unique = line_stream(src.spark, src.location).filter(line_is_paid() & grade_billed()).dropDuplicates(["line_id"])
     lines = paid_lines(src, None, windowed=False, extra=("service_at",), lines=unique)
     lines = lines.withColumn("after_close", after_month_close("service_at"))
     totals = lines.groupBy(*keys).agg(*(total.alias(name) for name, total in sums.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratebook.config import DEFAULT_AS_OF
 from ratebook.plans import billing, reports
 from ratebook.plans.rates import resolved_rates
-from ratebook.sources.tables import read_sources
+from ratebook.sources.tables import Sources, read_sources
 from ratebook.streaming import claims, contracts
 from tests.conftest import data_dir
 
@@ -57,3 +57,22 @@ def test_contract_rates_follow_a_later_report_date(spark, scratch):
     src = read_sources(spark, f"{data_dir()}/sf0.001")
     for as_of in (datetime(2024, 3, 15), DEFAULT_AS_OF):
         assert bag(contracts.stream_contract_rates(src, as_of, scratch)) == bag(resolved_rates(src, as_of))
+
+
+def test_old_lines_delivered_again_after_a_restart(spark, scratch):
+    """The second delivery holds all old lines and late ones of earlier months."""
+    odd = read_sources(spark, f"{data_dir()}/odd")
+    lines = odd.claim_lines
+    early = lines.filter("line_id % 3 > 0")
+    early.write.parquet(f"{scratch}/claim_lines.parquet")
+    tables = {name: odd.table(name) for name in odd.names if name != "claim_lines"}
+    seen = []
+    for rest in (None, lines):
+        if rest is not None:
+            rest.write.mode("append").parquet(f"{scratch}/claim_lines.parquet")
+        src = Sources(spark, scratch, tables)
+        streamed = claims.stream_monthly_volume(src, DEFAULT_AS_OF, f"{scratch}/model").collect()
+        billed = billing.billing_summary(src, DEFAULT_AS_OF)
+        assert streamed == reports.monthly_volume(spark, billed, DEFAULT_AS_OF).collect()
+        seen.append(streamed)
+    assert seen[0] != seen[1]
