@@ -18,6 +18,8 @@ from ratebook.operators import eligibility
 from ratebook.operators.materialize import materialize
 from ratebook.plans import analytics as an
 from ratebook.plans import billing as bl
+from ratebook.plans import comparisons as cp
+from ratebook.plans import forecast as fc
 from ratebook.plans import impact as im
 from ratebook.plans import lineage as ln
 from ratebook.plans import lookups as lk
@@ -337,6 +339,12 @@ def unpriced_billing(spark, location, as_of=DEFAULT_AS_OF):
     return rp.unpriced_billing(link_facts(spark, location, as_of))
 
 
+def billing_link_causes(spark, location, as_of=DEFAULT_AS_OF):
+    """Why billed activity finds no negotiated rate, and which rate comes nearest."""
+    src = _src(spark, location)
+    return rp.billing_link_causes(_rates(src, as_of), bl.billing_with_norm(src, _ts(as_of)), src.rate_contracts)
+
+
 # --- lookups and audits ---------------------------------------------------------
 
 def dim_providers(spark, location):
@@ -423,6 +431,34 @@ def paid_change_drivers(
 
 # --- analytics ------------------------------------------------------------------
 
+def unit_value_impact(spark, location, as_of=DEFAULT_AS_OF, pct=5):
+    """What raising each unit-value table by ``pct`` percent adds to the cost of the billed volume."""
+    src = _src(spark, location)
+    return im.unit_value_impact(src, _billing(src, as_of), _ts(as_of), pct)
+
+
+def package_vs_itemised(spark, location, as_of=DEFAULT_AS_OF):
+    """Whether a package costs more or less than its items at the provider's other contracts."""
+    return cp.package_vs_itemised(_src(spark, location), _ts(as_of))
+
+
+def cheaper_nearby_providers(spark, location, as_of=DEFAULT_AS_OF):
+    """What the billed volume would save at the cheapest active provider of the same city."""
+    src = _src(spark, location)
+    return cp.cheaper_nearby_providers(src, _rates(src, as_of), _billing(src, as_of), _ts(as_of))
+
+
+def provider_price_index(spark, location, as_of=DEFAULT_AS_OF):
+    """One price level per provider against the network, over like procedures."""
+    src = _src(spark, location)
+    return cp.provider_price_index(_rates(src, as_of), _billing(src, as_of))
+
+
+def paid_completion_forecast(spark, location, as_of=DEFAULT_AS_OF):
+    """What each recent month will have paid once its late claims are in."""
+    return fc.paid_completion_forecast(_src(spark, location), _ts(as_of))
+
+
 def paid_amount_anomalies(spark, location, as_of=DEFAULT_AS_OF):
     """Robust scores of paid lines whose amount per unit is unusual."""
     return an.paid_amount_anomalies(bl.paid_claim_lines(_src(spark, location), _ts(as_of)))

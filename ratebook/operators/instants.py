@@ -8,6 +8,10 @@ equal rows put their bits together.  Nothing is read, joined or fanned out again
 for a further instant.
 
 With a single instant these functions are plain filters, joins and ``distinct``.
+
+An instant may occur more than once in the tuple.  Each place then stands for a
+scenario, told apart by source rows that carry a mask themselves: unit values
+that hold in one scenario only, for example.
 """
 
 from __future__ import annotations
@@ -28,7 +32,10 @@ MASK_BITS = 63
 
 def held_when(test: Callable[..., Column], instants: tuple[datetime, ...]) -> Column:
     """Mask of the instants for which the test holds."""
-    bits = [F.when(test(t), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, t in enumerate(instants)]
+    places: dict[datetime, int] = {}
+    for k, t in enumerate(instants):
+        places[t] = places.get(t, 0) | 1 << k
+    bits = [F.when(test(t), F.lit(mask)).otherwise(F.lit(0)).cast("long") for t, mask in places.items()]
     return reduce(Column.bitwiseOR, bits)
 
 

@@ -91,3 +91,27 @@ def median_within(
         .groupBy(*group)
         .agg(F.avg(F.col(value)).cast("double").alias(out))
     )
+
+
+def count_below(
+    df: DataFrame, group: Sequence[str], value: str, counted: str, out: str,
+    buckets: int = DEFAULT_BUCKETS, bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """Add how many rows of the group have ``counted`` set and a strictly smaller ``value``.
+
+    ``value`` must be a non-NULL ``decimal(18,6)``; ``counted`` is a boolean
+    and not set where NULL.
+    """
+    group = list(group)
+    one = F.coalesce(F.col(counted), F.lit(False)).cast("long")
+    bucketed, _ = _bucketed(df, group, value, buckets, bucket_rows)
+    earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy(*group, "__bucket").agg(F.sum(one).alias("__own")).select(
+        *group, "__bucket", F.coalesce(F.sum("__own").over(earlier), F.lit(0)).alias("__offset")
+    )
+    # Millionths are whole numbers, so that a frame can end one of them below the row's own value.
+    millionths = (F.col(value) * 1_000_000).cast("long")
+    smaller = Window.partitionBy(*group, "__bucket").orderBy(millionths).rangeBetween(Window.unboundedPreceding, -1)
+    return join_null_safe(bucketed, offsets, [*group, "__bucket"]).withColumn(
+        out, F.col("__offset") + F.coalesce(F.sum(one).over(smaller), F.lit(0))
+    ).drop("__bucket", "__offset")

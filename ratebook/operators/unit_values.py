@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.validity import not_expired, open_ended
-from ratebook.operators.instants import Instants, keep_at
+from ratebook.operators.instants import HELD, Instants, keep_at
 
 KINDS = ("fee", "cost", "film")
 
@@ -43,23 +43,28 @@ def attach_unit_values(
     row is dropped.  Without it a table with no version gives a NULL value and
     a table with only outdated versions drops the row.  The versions are a
     small catalogue, so Spark broadcasts them and the three lookups run inside
-    one pipelined stage.
+    one pipelined stage.  Versions that carry a mask of instants give their
+    value at these only (see ``ratebook.operators.instants``).
     """
     # One projection of the catalogue for every kind, so the three lookups
     # (and every tier of a query) share one broadcast.
-    versions = unit_values.select("version_id", "table_id", "unit_value", "valid_to")
+    masked = [F.col(HELD).alias("__version_at")] if HELD in unit_values.columns else []
+    versions = unit_values.select("version_id", "table_id", "unit_value", "valid_to", *masked)
     current_tables = None
     if unit_tables is not None:
         current_tables = unit_tables.select("table_id")
     for kind in kinds:
         tid = f"{kind}_table_id"
         v = versions.alias(f"__{kind}")
-        vid, vt, vv, vend = (F.col(f"__{kind}.{c}") for c in versions.columns)
+        vid, vt, vv, vend, *held = (F.col(f"__{kind}.{c}") for c in versions.columns)
         if current_tables is None:
             df = df.join(v, df[tid] == vt, "left")
         else:
             df = df.join(current_tables, df[tid] == current_tables["table_id"], "left_semi")
             df = df.join(v, df[tid] == vt, "inner")
         df = keep_at(df, lambda t, end=vend: _valid(end, validity, t), as_of)
-        df = df.withColumns({f"{kind}_value": vv, f"{kind}_version_id": vid}).drop(vid, vt, vv, vend)
+        for mask in held:
+            both = F.col(HELD).bitwiseAND(F.coalesce(mask, F.col(HELD)))
+            df = df.withColumn(HELD, both).filter(F.col(HELD) != 0)
+        df = df.withColumns({f"{kind}_value": vv, f"{kind}_version_id": vid}).drop(vid, vt, vv, vend, *held)
     return df

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.claims import window_bounds
 from ratebook.functions.validity import ts
+from ratebook.operators.instants import HELD, MASK_BITS
 from ratebook.operators.joins import join_null_safe
 from ratebook.operators.materialize import materialize
 from ratebook.operators.ranking import rank_within
+from ratebook.operators.stats import SUM_TYPE, exact_mean
 from ratebook.plans.billing import paid_lines
 from ratebook.plans.measures import provider_rates
+from ratebook.plans.rates import resolved_rates
 from ratebook.sources.tables import Sources
 
 PAIR = ["provider_id", "procedure_code"]
@@ -145,3 +150,73 @@ def paid_change_drivers(src: Sources, before: datetime, after: datetime, full_la
     )
     rest = F.col("change") - F.col("volume_effect") - F.col("price_effect")
     return split.withColumn("mix_effect", rest.cast(EFFECT))
+
+
+def _changed_rates(src: Sources, tables: list[int], as_of: datetime, factor: Decimal) -> DataFrame:
+    """Provider rates that change when one unit table at a time is multiplied by ``factor``:
+    columns table_id, provider_id, procedure_code, old_rate, new_rate.
+
+    Each table is a scenario beside the present, told apart by bits (see
+    ``ratebook.operators.instants``), so contracts are read and priced once.
+    Only rates that differ from the present are copied per scenario.
+    """
+    every = (1 << len(tables) + 1) - 1
+    own = src.spark.createDataFrame([(t, 1 << k) for k, t in enumerate(tables, 1)], "table_id long, own long")
+    present = F.struct(F.col("unit_value").cast("decimal(17,8)"), (F.lit(every) - F.col("own")).alias(HELD))
+    raised = F.struct((F.col("unit_value") * F.lit(factor)).cast("decimal(17,8)"), F.col("own").alias(HELD))
+    versions = src.unit_values.join(own, "table_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    versions = versions.withColumn("v", F.explode(F.array(present, raised))).select(
+        "version_id", "table_id", "valid_to", F.col("v.col1").alias("unit_value"), F.col(f"v.{HELD}").alias(HELD)
+    ).filter(F.col(HELD) != 0)
+    rates = resolved_rates(src.with_table("unit_values", versions), (as_of,) * (len(tables) + 1))
+
+    # Place 0 counts the present rates; place k what table k adds to them and takes from them.
+    now = F.getbit(HELD, F.lit(0))
+    places = F.sequence(F.lit(0), F.lit(len(tables)))
+    counts = F.filter(places, lambda k: F.when(k == 0, now == 1).otherwise(F.getbit(HELD, k) != now))
+    sign = F.when(F.getbit(HELD, F.col("place")) == 1, 1).otherwise(-1)
+    sums = rates.select(*PAIR, "rate", HELD, F.explode(counts).alias("place")).groupBy(*PAIR, "place").agg(
+        F.sum(F.col("rate") * sign).cast(SUM_TYPE).alias("total"), F.sum(sign).alias("rows")
+    )
+    pair = Window.partitionBy(*PAIR)
+    base = {f"old_{c}": F.coalesce(F.max(F.when(F.col("place") == 0, F.col(c))).over(pair), F.lit(0)) for c in ("total", "rows")}
+    both = sums.withColumns(base).filter("place > 0 and old_rows > 0 and old_rows + rows > 0")
+    old = exact_mean(F.col("old_total"), F.col("old_rows")).cast("decimal(18,6)")
+    new = exact_mean((F.col("old_total") + F.col("total")).cast(SUM_TYPE), F.col("old_rows") + F.col("rows"))
+    table = F.get(F.array(F.lit(None), *map(F.lit, tables)), F.col("place")).cast("long").alias("table_id")
+    return both.select(table, *PAIR, old.alias("old_rate"), new.cast("decimal(18,6)").alias("new_rate")).filter(
+        "old_rate <> new_rate"
+    )
+
+
+def unit_value_impact(src: Sources, billing: DataFrame, as_of: datetime, pct: float = 5) -> DataFrame:
+    """What raising each unit-value table by ``pct`` percent, alone, adds to the cost of the billed volume.
+
+    Unit tables are a catalogue of fixed size; their ids are read first, and
+    up to 62 tables are worked out in one pass over the contracts.
+    """
+    tables = src.unit_values.select("table_id").distinct()
+    ids = sorted(r.table_id for r in tables.collect())
+    factor = 1 + Decimal(str(pct)) / 100
+    volume = billing.groupBy(*PAIR).agg(F.coalesce(F.sum("paid_qty"), F.lit(0)).cast(AMOUNT).alias("paid_qty"))
+    dearer = (F.col("new_rate") - F.col("old_rate")).cast("decimal(18,6)")
+    # Operands of 19 and 18 digits keep all eight decimals of the product.
+    cost = F.col("paid_qty").cast("decimal(19,2)") * dearer
+    effects = tables.join(src.unit_tables.select("table_id", "unit_kind"), "table_id", "left")
+    passes = [
+        _changed_rates(src, block, as_of, factor).join(volume, PAIR).groupBy("table_id").agg(
+            F.countDistinct("provider_id").alias("providers"),
+            F.sum("paid_qty").alias("affected_qty"), F.sum(cost).alias("impact"),
+        )
+        for block in _blocks(ids, MASK_BITS - 1)
+    ]
+    effects = effects.join(reduce(DataFrame.unionByName, passes), "table_id", "left")
+    types = {"providers": "long", "affected_qty": AMOUNT, "impact": COST}
+    return effects.select(
+        "table_id", "unit_kind", *(F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in types.items())
+    )
+
+
+def _blocks(ids: list[int], size: int) -> list[list[int]]:
+    """The ids in blocks; one empty block if there are none."""
+    return [ids[k:k + size] for k in range(0, max(len(ids), 1), size)]

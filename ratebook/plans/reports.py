@@ -11,7 +11,8 @@ from ratebook.config import CONSULTATION_CODE, HAS_PRODUCTION, NO_PRODUCTION
 from ratebook.functions.claims import window_months
 from ratebook.operators.joins import join_null_safe
 from ratebook.operators.materialize import materialize
-from ratebook.operators.stats import exact_mean, network_stats, provider_means
+from ratebook.operators.resolve import RATE_KEY
+from ratebook.operators.stats import exact_mean, network_stats, provider_means, rate_sums
 from ratebook.plans.billing import billed_providers
 from ratebook.plans.measures import BY, network_kpis, segment_rates
 
@@ -328,6 +329,45 @@ def link_facts(rates: DataFrame, billing_norm: DataFrame) -> DataFrame:
                          status.alias("match_status"))
 
 
+def billing_link_causes(rates: DataFrame, billing_norm: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Why billed activity finds no rate on its rate key, and the mean rate that comes nearest.
+
+    ``cause`` is the first that holds: the provider has no contract, no rate at
+    all or none for the procedure; else rates exist for the other age band, for
+    another occupation, or both differ.  Rates and unmatched billing meet within
+    provider and procedure, in one shuffle, so amounts are never multiplied.
+    """
+    rates = materialize(rates)
+    unmatched = link_facts(rates, billing_norm).filter(F.col("match_status") == "BILLING_ONLY")
+    together = rate_sums(rates, RATE_KEY).unionByName(
+        unmatched.select(*RATE_KEY, "paid_qty", "paid_amount", F.lit(True).alias("__unmatched")),
+        allowMissingColumns=True,
+    )
+    # An unmatched key has no rates itself, so what its groups hold lies beside it.
+    groups = {
+        "BOTH": ["provider_id", "procedure_code"],
+        "AGE_BAND": ["provider_id", "procedure_code", "occupation_norm"],
+        "OCCUPATION": ["provider_id", "procedure_code", "age_band"],
+    }
+    for cause, group in groups.items():
+        w = Window.partitionBy(*group)
+        together = together.withColumns({
+            f"__sum_{cause}": F.sum("rate_sum").over(w), f"__rows_{cause}": F.sum("rate_rows").over(w)
+        })
+    priced = rates.select("provider_id", F.lit(True).alias("__priced")).distinct()
+    contracted = contracts.select("provider_id", F.lit(True).alias("__contracted")).distinct()
+    found = together.filter("__unmatched").join(priced, "provider_id", "left").join(contracted, "provider_id", "left")
+    cause = F.when(F.col("__contracted").isNull(), "NO_CONTRACT").when(F.col("__priced").isNull(), "NO_RATE")
+    cause = cause.when(F.col("__rows_BOTH").isNull(), "PROCEDURE")
+    nearest = F.lit(None)
+    for name in ("AGE_BAND", "OCCUPATION", "BOTH"):
+        cause = cause.when(F.col(f"__rows_{name}").isNotNull(), name)
+        nearest = F.coalesce(nearest, exact_mean(F.col(f"__sum_{name}"), F.col(f"__rows_{name}")))
+    return found.select(
+        *RATE_KEY, "paid_qty", "paid_amount", cause.alias("cause"), nearest.cast("decimal(18,6)").alias("nearest_rate")
+    )
+
+
 def billed_vs_negotiated(link: DataFrame) -> DataFrame:
     both = link.filter(F.col("match_status") == "BOTH")
     out = both.groupBy("provider_id", "procedure_code").agg(

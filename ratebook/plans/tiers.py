@@ -167,17 +167,23 @@ def regime_range_rates(src: Sources, as_of) -> DataFrame:
     return _rates(traced_regime_ranges(src, as_of))
 
 
-def traced_packages(src: Sources, as_of) -> DataFrame:
-    """Tier 3: one rate per package item, fee plus cost, rounded to cents.
+def packages_in_force(src: Sources, as_of) -> DataFrame:
+    """Package contracts whose dates and provider pass the tests of tier 3."""
+    return _of_eligible(_unexpired(_contracts(src, TIER_PACKAGE), as_of), src, "tier3", as_of)
+
+
+def priced_package_items(packages: DataFrame, src: Sources, as_of) -> DataFrame:
+    """The elements of each package by their position, with code and ``rate``:
+    fee plus cost, rounded to cents.
 
-    An empty package yields one row with NULL code and rate; only strictly
-    open unit versions count.
+    An element has one row per combination of its strictly open unit versions.
+    An empty package yields one row with NULL code and rate.
     """
-    c = _of_eligible(_unexpired(_contracts(src, TIER_PACKAGE), as_of), src, "tier3", as_of)
     items = pick(
-        pick(c, "contract_id", "provider_id", F.explode_outer("package_items").alias("item")),
+        pick(packages, "contract_id", "provider_id", F.posexplode_outer("package_items").alias("position", "item")),
         "contract_id",
         "provider_id",
+        "position",
         F.col("item.generated_procedure_id").alias("procedure_id"),
         F.col("item.fee_qty").alias("fee_qty"),
         F.col("item.cost_qty").alias("cost_qty"),
@@ -187,7 +193,12 @@ def traced_packages(src: Sources, as_of) -> DataFrame:
     x = items.join(_codes(src), "procedure_id", "left")
     x = attach_unit_values(x, src.unit_values, as_of, "open", kinds=("fee", "cost"))
     rate = cents(F.col("fee_qty") * F.col("fee_value") + F.col("cost_qty") * F.col("cost_value"))
-    return as_candidates(x, TIER_PACKAGE, rate)
+    return x.withColumn("rate", rate)
+
+
+def traced_packages(src: Sources, as_of) -> DataFrame:
+    """Tier 3: one rate per package item, see ``priced_package_items``."""
+    return as_candidates(priced_package_items(packages_in_force(src, as_of), src, as_of), TIER_PACKAGE, F.col("rate"))
 
 
 def package_rates(src: Sources, as_of) -> DataFrame:

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from ratebook import catalog
+from ratebook.config import DEFAULT_AS_OF
 from ratebook.plans import impact
-from tests.builders import D
+from ratebook.plans.rates import resolved_rates
+from ratebook.sources.tables import read_sources
+from tests.builders import AS_OF, BASE_UNITS, PAST, D, contract, list_item, pricing_sources, provider, unit
+from tests.conftest import data_dir
 
 RATE = "provider_id long, procedure_code string, rate decimal(18,6)"
 BILLED = "provider_id long, procedure_code string, paid_qty decimal(18,2), paid_amount decimal(18,2)"
@@ -61,3 +68,58 @@ def test_change_drivers_add_up(spark, monkeypatch):
     assert drivers(True) == {"A": (320, 200, 20, 100), "B": (7, 7, 0, 0)}
     # Without the evening of the last day, provider 2 is new.
     assert drivers(False)["A"] == (620, 200, 20, 400)
+
+
+def _repriced(src, billing, table, factor):
+    """The impact of one table, from pricing every contract again with its raised values."""
+    raised = F.when(F.col("table_id") == table, F.col("unit_value") * F.lit(factor)).otherwise(F.col("unit_value"))
+    later = src.with_table("unit_values", src.unit_values.withColumn("unit_value", raised.cast("decimal(17,8)")))
+    out = impact.repricing_impact(billing, resolved_rates(src, AS_OF), resolved_rates(later, AS_OF))
+    changed = out.filter("status = 'KEPT' and old_rate <> new_rate").collect()
+    return (
+        len({r["provider_id"] for r in changed}), sum(r["paid_qty"] or 0 for r in changed), sum(r["impact"] or 0 for r in changed)
+    )
+
+
+def test_unit_values_raised_one_table_at_a_time(spark):
+    src = pricing_sources(
+        spark,
+        [
+            contract(1, 4), contract(2, 4, occupation="a"), contract(3, 1, provider_id=2), contract(4, 5), contract(5, 3, provider_id=3),
+            # Priced without the fee table; now equal to contract 7, but not once its table is raised.
+            contract(6, 4, provider_id=4, fee_qty=D(0), cost_qty=D(0)),
+            contract(7, 4, provider_id=4, fee_qty=D(0), cost_qty=D(0), film_table_id=4),
+            contract(8, 4, provider_id=4, fee_qty=D(0), cost_qty=D(0), film_qty=D(1)),
+            # Consultations whose blank occupations become equal rows, each of which weighs.
+            *(contract(9 + k, 4, procedure_id=12, occupation=o, fee_qty=D(k + 1)) for k, o in enumerate((None, "", "a"))),
+        ],
+        units=[*BASE_UNITS, unit(4, 4, "FILM", 20), unit(5, 4, "FILM", None), unit(6, 5, "FEE", 3)],
+        providers=[provider(k) for k in range(1, 5)],
+        specialties=[dict(link_id=1, provider_id=1, specialty_id=1, specialty="CARDIOLOGIA", valid_from=PAST)],
+        items=[list_item(100), list_item(101, 11)],
+    )
+    billing = spark.createDataFrame(
+        [(p, c, D(q), None) for p in range(1, 5) for c, q in (("2.01.01.001", p), ("2.01.01.002", 3), ("1.01.01.012", 0.5))]
+        + [(1, "2.01.01.001", None, None)],
+        BILLED,
+    )
+    out = {r["table_id"]: tuple(r)[1:] for r in impact.unit_value_impact(src, billing, AS_OF, 5).collect()}
+    assert set(out) == {1, 2, 3, 4, 5} and out[5] == (None, 0, 0, 0) and out[1][0] == "FEE"
+    for table in (1, 2, 3, 4):
+        assert out[table][1:] == _repriced(src, billing, table, D("1.05")), table
+    assert all(out[t][3] > 0 for t in (1, 2, 3, 4))
+    assert {tuple(r)[2:] for r in impact.unit_value_impact(src, billing, AS_OF, 0).collect()} == {(0, 0, 0)}
+
+
+def test_raised_unit_values_of_an_extract(spark):
+    location = f"{data_dir()}/odd"
+    src, as_of = read_sources(spark, location), DEFAULT_AS_OF
+    billing = catalog.billing_summary(spark, location).checkpoint()
+    out = {r["table_id"]: tuple(r)[2:] for r in catalog.unit_value_impact(spark, location).collect()}
+    assert len(out) == src.unit_values.select("table_id").distinct().count()
+    table = max(out, key=lambda t: out[t][2])
+    raised = F.when(F.col("table_id") == table, F.col("unit_value") * F.lit(D("1.05"))).otherwise(F.col("unit_value"))
+    later = src.with_table("unit_values", src.unit_values.withColumn("unit_value", raised.cast("decimal(17,8)")))
+    both = impact.repricing_impact(billing, resolved_rates(src, as_of), resolved_rates(later, as_of))
+    changed = both.filter("old_rate <> new_rate")
+    assert out[table] == tuple(changed.selectExpr("count(distinct provider_id)", "sum(paid_qty)", "sum(impact)").first())
