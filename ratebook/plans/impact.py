@@ -18,7 +18,8 @@ from ratebook.operators.ranking import rank_within
 from ratebook.operators.stats import SUM_TYPE, exact_mean
 from ratebook.plans.billing import paid_lines
 from ratebook.plans.measures import provider_rates
-from ratebook.plans.rates import resolved_rates
+from ratebook.plans.rates import resolve
+from ratebook.plans.tiers import candidate_rates
 from ratebook.sources.tables import Sources
 
 PAIR = ["provider_id", "procedure_code"]
@@ -152,8 +153,10 @@ def paid_change_drivers(src: Sources, before: datetime, after: datetime, full_la
     return split.withColumn("mix_effect", rest.cast(EFFECT))
 
 
-def _changed_rates(src: Sources, tables: list[int], as_of: datetime, factor: Decimal) -> DataFrame:
-    """Provider rates that change when one unit table at a time is multiplied by ``factor``:
+def _changed_rates(
+    src: Sources, pairs: DataFrame, tables: list[int], as_of: datetime, factor: Decimal
+) -> DataFrame:
+    """Provider rates of the given pairs that change when one unit table at a time is multiplied by ``factor``:
     columns table_id, provider_id, procedure_code, old_rate, new_rate.
 
     Each table is a scenario beside the present, told apart by bits (see
@@ -168,7 +171,8 @@ def _changed_rates(src: Sources, tables: list[int], as_of: datetime, factor: Dec
     versions = versions.withColumn("v", F.explode(F.array(present, raised))).select(
         "version_id", "table_id", "valid_to", F.col("v.col1").alias("unit_value"), F.col(f"v.{HELD}").alias(HELD)
     ).filter(F.col(HELD) != 0)
-    rates = resolved_rates(src.with_table("unit_values", versions), (as_of,) * (len(tables) + 1))
+    candidates = candidate_rates(src.with_table("unit_values", versions), (as_of,) * (len(tables) + 1))
+    rates = resolve(candidates.join(pairs, PAIR, "left_semi"), src.occupation_map)
 
     # Place 0 counts the present rates; place k what table k adds to them and takes from them.
     now = F.getbit(HELD, F.lit(0))
@@ -199,12 +203,13 @@ def unit_value_impact(src: Sources, billing: DataFrame, as_of: datetime, pct: fl
     ids = sorted(r.table_id for r in tables.collect())
     factor = 1 + Decimal(str(pct)) / 100
     volume = billing.groupBy(*PAIR).agg(F.coalesce(F.sum("paid_qty"), F.lit(0)).cast(AMOUNT).alias("paid_qty"))
+    volume = materialize(volume)
     dearer = (F.col("new_rate") - F.col("old_rate")).cast("decimal(18,6)")
     # Operands of 19 and 18 digits keep all eight decimals of the product.
     cost = F.col("paid_qty").cast("decimal(19,2)") * dearer
     effects = tables.join(src.unit_tables.select("table_id", "unit_kind"), "table_id", "left")
     passes = [
-        _changed_rates(src, block, as_of, factor).join(volume, PAIR).groupBy("table_id").agg(
+        _changed_rates(src, volume, block, as_of, factor).join(volume, PAIR).groupBy("table_id").agg(
             F.countDistinct("provider_id").alias("providers"),
             F.sum("paid_qty").alias("affected_qty"), F.sum(cost).alias("impact"),
         )
