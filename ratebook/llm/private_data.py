@@ -43,23 +43,34 @@ DIGIT_WORDS = {
 _DIGIT = "|".join(DIGIT_WORDS)
 # Words that follow "at" in ordinary sentences and name no host.
 _NO_HOST = r"(?:the|a|an|this|that|our|your|my|his|her|its|their|all|any|each|no|one)\b"
+# Characters without width, which break an identifier up unseen.
+_HIDDEN = "\u00ad\u200b-\u200d\u2060\ufeff"
 # White space is taken from its start only, so a long gap is read once.
 _BRACKET = r"(?:(?<!\s)\s+)?[\[({{<]\s*{}\s*[\])}}>]\s*"
-_DOT = rf"(?:{_BRACKET.format('dot')}|(?<=[^\W_])\s+dot\s+(?=[^\W_]))"
+_DOT = rf"(?:{_BRACKET.format('dot')}|(?<=[^\W_])(?:\s+dot\s+|_dot_)(?=[^\W_]))"
+# A host after "at"; only what stands before tells an address from "read more at example.com".
+_AT_HOST = r"(?<=[^\W_])\s+at\s+(?=[^\W_][\w-]*\.[^\W\d_])"
 _DISGUISE = re.compile(
     rf"""(?P<at>{_BRACKET.format("at")}
-          |(?<=[^\W_])\s+at\s+(?!{_NO_HOST})(?=[^\W_][\w-]*(?:\s+dot\s+|{_BRACKET.format("dot")})[^\W_]))
+          |(?<=[^\W_])\s+at\s+(?!{_NO_HOST})(?=[^\W_][\w-]*(?:\s+dot\s+|{_BRACKET.format("dot")})[^\W_])
+          |(?<=[^\W_])_at_(?=[^\W_](?:[^\W_]|-){{0,62}}_dot_[^\W_]))
+      |(?P<host>{_AT_HOST})
       |(?P<dot>{_DOT})
       |(?P<digits>(?:\bplus\s+)?\b(?:{_DIGIT})\b(?:[\s-]+(?:{_DIGIT})\b)*)
+      |(?P<plus>\bplus\s+(?=[0-9]))
+      |(?P<hidden>[{_HIDDEN}]+)
       |(?P<letter>[{"".join(LOOKALIKES)}！-～\U0001D400-\U0001D7FF])""",
     re.IGNORECASE | re.VERBOSE,
 )
 # What makes a digit of the word before it.
 _NUMBER_GOES_ON = re.compile(rf"[\s-]+[0-9]|{_DOT}", re.IGNORECASE)
 # Cheap signs of each disguise; a text without any needs no rewriting.
-_FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}！-～\U0001D400-\U0001D7FF]")
+_FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}{_HIDDEN}！-～\U0001D400-\U0001D7FF]")
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]", re.IGNORECASE)
-_DOT_WORD = re.compile(r"\sdot\s")
+_DOT_WORD = re.compile(r"\sdot\s|_dot_")
+_ACCOUNT = re.compile(r"[a-z]+[0-9]*(?:[._][a-z]+[0-9]*)+", re.IGNORECASE)
+_HOST_NAMED = re.compile(_AT_HOST)
+_PLUS = re.compile(r"\bplus\s+[0-9]")
 _SPOKEN = re.compile(rf"\b(?:{_DIGIT})[\s-]+(?:[0-9]|(?:{_DIGIT})\b)|[0-9][\s-]+(?:{_DIGIT})\b")
 
 
@@ -67,7 +78,20 @@ def _disguised(text: str) -> bool:
     if not text.isascii() and _FOREIGN.search(text) or _BRACKETED.search(text):
         return True
     plain = text.lower()
-    return "dot" in plain and bool(_DOT_WORD.search(plain)) or bool(_SPOKEN.search(plain))
+    return (
+        "dot" in plain and bool(_DOT_WORD.search(plain))
+        or "plus" in plain and bool(_PLUS.search(plain))
+        or bool(_SPOKEN.search(plain))
+        or any(_account_before(plain, m.start()) for m in _HOST_NAMED.finditer(plain))
+    )
+
+
+def _account_before(text: str, end: int) -> bool:
+    """Whether the word that ends here looks like an account: words joined by dots or underscores."""
+    start = end
+    while start > max(end - 64, 0) and text[start - 1] in _LOCAL:
+        start -= 1
+    return bool(_ACCOUNT.fullmatch(text, start, end))
 
 
 def _luhn(digits: str) -> bool:
@@ -151,6 +175,14 @@ def _undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
             if len(spoken.lstrip("+")) == 1 and not _beside_number(text, m.start(), m.end(), after_dot):
                 continue
             new = spoken
+        elif m.lastgroup == "host":
+            if not _account_before(text, m.start()):
+                continue
+            new = "@"
+        elif m.lastgroup == "plus":
+            new = "+"
+        elif m.lastgroup == "hidden":
+            new = ""
         else:
             new = "@" if m.lastgroup == "at" else "."
         out += text[done : m.start()], new

@@ -40,6 +40,12 @@ def test_plain_and_disguised_identifiers(documents):
         "mаil@example.com": "email:0:16,email:2:16",  # the second letter is Cyrillic; the plain match stays
         "jane dot doe@example.com": "email:0:24,email:9:24",
         "call plus four nine three zero one two three four five six": "phone:5:58",
+        "john_doe AT mail.example.com.": "email:0:28",
+        "read more at example.com, or see v1.2 at example.com": "",
+        "to jane_at_example_dot_com or compute_dot_product": "email:3:26",
+        "call plus 49 three zero one two three four five six": "phone:5:51",
+        "two plus 10 is one dozen": "",
+        "jane@exa\u200bmple.com": "email:0:17",  # a blank without width inside the host
         "": "",
     }
     rows = private_spans(documents([*cases, None])).orderBy("doc_id").collect()
@@ -89,6 +95,7 @@ def test_plain_spans_equal_the_patterns(documents):
 
 def test_long_runs_take_linear_time(documents):
     long = ["a" * 300_000, "1" * 300_000, "1." * 100_000, "+1" + "(" * 200_000, "@" * 100_000, "1 one" + " " * 300_000 + "x"]
+    long += ["a_at_" * 60_000, "a.b at " * 40_000, "a.b at " + "c-" * 150_000, "plus " * 60_000 + "1", "a\u200b" * 100_000]
     assert private_spans(documents(long)).count() == len(long)
 
 
