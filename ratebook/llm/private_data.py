@@ -69,7 +69,8 @@ _FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}{_HIDDEN}！-～\U0001D400-\U0001D
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]", re.IGNORECASE)
 _DOT_WORD = re.compile(r"\sdot\s|_dot_")
 _ACCOUNT = re.compile(r"[a-z]+[0-9]*(?:[._][a-z]+[0-9]*)+", re.IGNORECASE)
-_HOST_NAMED = re.compile(_AT_HOST)
+# Starts with its letters, which are searched for faster than white space.
+_HOST_NAMED = re.compile(r"at\s+[^\W_][\w-]*\.[^\W\d_]")
 _PLUS = re.compile(r"\bplus\s+[0-9]")
 _SPOKEN = re.compile(rf"\b(?:{_DIGIT})[\s-]+(?:[0-9]|(?:{_DIGIT})\b)|[0-9][\s-]+(?:{_DIGIT})\b")
 
@@ -82,10 +83,18 @@ def _disguised(text: str) -> bool:
         "dot" in plain and bool(_DOT_WORD.search(plain))
         or "plus" in plain and bool(_PLUS.search(plain))
         or bool(_SPOKEN.search(plain))
-        or any(_account_before(plain, m.start()) for m in _HOST_NAMED.finditer(plain))
+        or any(_account_before(plain, _gap_start(plain, m.start())) for m in _HOST_NAMED.finditer(plain))
     )
 
 
+def _gap_start(text: str, end: int) -> int:
+    """Where the white space that ends here starts; 0 if there is none."""
+    start = end
+    while start and text[start - 1].isspace():
+        start -= 1
+    return start if start < end else 0
+
+
 def _account_before(text: str, end: int) -> bool:
     """Whether the word that ends here looks like an account: words joined by dots or underscores."""
     start = end
