@@ -26,9 +26,8 @@ def expand_code_ranges(contracts: DataFrame, items: DataFrame, procedures: DataF
 
     A range is first cut into the bins that it touches, so that price list and
     bin are the keys of an ordinary equi-join and the bounds a residual
-    condition within one bin.  The most used price list is thus dealt out over
-    many keys, and a contract is compared with codes near its range only.  A
-    reversed range touches no bin and matches nothing.
+    condition within one bin.  A contract is thus compared with codes near its
+    range only.  A reversed range touches no bin and matches nothing.
 
     The bins come from the procedure catalogue as one short array (there are
     no more than distinct code beginnings), which Spark computes when the job
@@ -48,8 +47,8 @@ def expand_code_ranges(contracts: DataFrame, items: DataFrame, procedures: DataF
         items["procedure_code"] >= cut["code_from"],
         items["procedure_code"] <= cut["code_to"],
     ]
-    # The catalogue's side is small in every partition, so it is hashed and no contract is sorted.
-    return cut.join(items.hint("shuffle_hash"), cond, "inner").drop("__bin")
+    # The items go to the contracts, so what a contract fans out to stays in the partition of the contract.
+    return cut.join(F.broadcast(items), cond, "inner").drop("__bin")
 
 
 def item_side(items: DataFrame) -> DataFrame:

@@ -95,7 +95,15 @@ def _rates(traced: DataFrame) -> DataFrame:
 
 
 def _contracts(src: Sources, tier: int) -> DataFrame:
-    return src.rate_contracts.filter(F.col("tier") == tier)
+    """The contracts of a tier, dealt out by provider.
+
+    Rates are compared within a provider only.  So contracts are shuffled here, and
+    the many rates that they fan out to are made distinct, ranked and summed up where
+    they arise.  The number of partitions is given, because a few megabytes of range
+    contracts, which Spark would put into one task, become millions of rates.
+    """
+    parts = int(src.spark.conf.get("spark.sql.shuffle.partitions"))
+    return src.rate_contracts.filter(F.col("tier") == tier).repartition(parts, "provider_id")
 
 
 def _unexpired(contracts: DataFrame, as_of: Instants) -> DataFrame:
@@ -300,12 +308,15 @@ def range_rates(src: Sources, as_of) -> DataFrame:
     return _rates(traced_ranges(src, as_of))
 
 
-TIER_JOBS = (regime_item_rates, regime_range_rates, package_rates, item_rates, range_rates)
-
-
 def candidate_rates(src: Sources, as_of) -> DataFrame:
-    """All five tiers appended, each with its own multiplicity."""
-    return reduce(DataFrame.unionByName, [job(src, as_of) for job in TIER_JOBS])
+    """All five tiers appended, each with its own multiplicity.
+
+    The tiers of distinct rates are made distinct together: their priorities keep
+    them apart, and one step holds less memory than four.
+    """
+    tiers = traced_regime_items, traced_regime_ranges, traced_packages, traced_ranges
+    distinct = _rates(reduce(DataFrame.unionByName, [job(src, as_of) for job in tiers]))
+    return distinct.unionByName(item_rates(src, as_of))
 
 
 def traced_candidates(src: Sources, as_of) -> DataFrame:

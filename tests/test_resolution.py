@@ -6,9 +6,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ratebook.plans import rates, tiers
+from ratebook.plans import rates, reports, tiers
 from ratebook.sources.schemas import SCHEMAS
+from ratebook.sources.tables import read_sources
 from tests.builders import AS_OF, PAST, D, contract, frame, pricing_sources, provider
+from tests.conftest import data_dir
 
 CAND_SCHEMA = (
     "provider_id bigint, procedure_code string, occupation string, max_age int, regime string, "
@@ -110,3 +112,10 @@ def test_consultation_keeps_its_occupation(spark):
 def test_declared_schema_round_trip(spark):
     assert frame(spark, "rate_contracts", []).schema == SCHEMAS["rate_contracts"]
     assert frame(spark, "providers", [provider(1)]).select(F.col("provider_id")).count() == 1
+
+
+def test_rates_are_resolved_where_contracts_fan_out(spark):
+    src = read_sources(spark, f"{data_dir()}/sf0.001")
+    found = reports.ambiguous_rate_keys(rates.resolved_rates(src, AS_OF))
+    above, *below = found._jdf.queryExecution().executedPlan().toString().split("Union")
+    assert below and "Window" in above and "Exchange" not in above
