@@ -139,21 +139,19 @@ def paid_claim_lines(src: Sources, as_of) -> DataFrame:
 BILLING_KEYS = ("provider_id", "procedure_code", "occupation", "age", "year", "month", "regime")
 
 
-def sum_billing(lines: DataFrame, *snapshot: str) -> DataFrame:
+def sum_billing(lines: DataFrame) -> DataFrame:
     """Sum paid quantity and amount by provider, procedure, occupation, age in
     years, month and regime.  The age itself is not output, only its band, so
     visible keys can repeat; never deduplicate this output.
-
-    With ``snapshot``, sums are kept apart by these columns as well.
     """
     return (
-        lines.groupBy(*snapshot, *BILLING_KEYS)
+        lines.groupBy(*BILLING_KEYS)
         .agg(
             F.sum("paid_qty").cast("decimal(18,2)").alias("paid_qty"),
             F.sum("paid_amount").cast("decimal(18,2)").alias("paid_amount"),
         )
         .withColumn("age_band", age_band("age"))
-        .select(*snapshot, *BILLING_COLUMNS)
+        .select(*BILLING_COLUMNS)
     )
 
 
@@ -161,24 +159,42 @@ def billing_summary(src: Sources, as_of) -> DataFrame:
     return sum_billing(paid_lines(src, as_of))
 
 
-def billing_snapshots(src: Sources, dates: tuple[datetime, ...]) -> DataFrame:
-    """The billing summaries as they stood at several dates, told apart by ``snapshot``.
+def billing_sums(src: Sources, dates: tuple[datetime, ...]) -> DataFrame:
+    """Sums of all months that the billing summaries of several dates cover, each with the dates
+    at which its payee was in good standing; see ``as_stood``.
 
-    Claims are read, joined and summed once for the whole span.  Which snapshots
-    a sum counts in depends on its month and on whether its payee was in good
-    standing then; lines after a month's closing time are summed apart, since
-    they miss the snapshot whose window ends with that month.
+    Claims are read, joined and summed once for the whole span.  What was paid for up to a
+    month's closing time is also summed apart, since the snapshot whose window ends with
+    that month has nothing later.
     """
     spans = [window_bounds(t) for t in dates]
     span = F.col("service_at").between(ts(min(s for s, _ in spans)), ts(max(e for _, e in spans)))
     lines = paid_lines(src, None, windowed=False, extra=("service_at",), where=span)
-    sums = lines.withColumn("after_close", after_month_close("service_at")).groupBy(*BILLING_KEYS, "after_close").agg(
-        F.sum("paid_qty").alias("paid_qty"), F.sum("paid_amount").alias("paid_amount")
+    closed = ~after_month_close("service_at")
+    sums = lines.groupBy(*BILLING_KEYS).agg(
+        F.sum("paid_qty").alias("paid_qty"), F.sum("paid_amount").alias("paid_amount"),
+        F.sum(F.when(closed, F.col("paid_qty"))).alias("closed_qty"),
+        F.sum(F.when(closed, F.col("paid_amount"))).alias("closed_amount"),
+        F.max(closed).alias("has_closed"),
     )
-    stood = one_row_each(keep_known(sums, billable_payees(src, dates), "provider_id"), dates, "snapshot")
+    return keep_known(sums, billable_payees(src, dates), "provider_id")
+
+
+def as_stood(sums: DataFrame) -> DataFrame:
+    """The billing summary at the date in ``snapshot``, from ``billing_sums`` of payees in good standing then."""
     age = (F.year("snapshot") - F.col("year")) * 12 + F.month("snapshot") - F.col("month")
-    closed = age.between(1, BILLING_MONTHS) & ~((age == 1) & F.col("after_close"))
-    return sum_billing(stood.filter(closed), "snapshot")
+    newest = age == 1
+    seen = sums.filter(age.between(1, BILLING_MONTHS) & (~newest | F.col("has_closed")))
+    return seen.withColumns({
+        "paid_qty": F.when(newest, F.col("closed_qty")).otherwise(F.col("paid_qty")).cast("decimal(18,2)"),
+        "paid_amount": F.when(newest, F.col("closed_amount")).otherwise(F.col("paid_amount")).cast("decimal(18,2)"),
+        "age_band": age_band("age"),
+    }).select("snapshot", *BILLING_COLUMNS)
+
+
+def billing_snapshots(src: Sources, dates: tuple[datetime, ...]) -> DataFrame:
+    """The billing summaries as they stood at several dates, told apart by ``snapshot``."""
+    return as_stood(one_row_each(billing_sums(src, dates), dates, "snapshot"))
 
 
 def billing_with_norm(src: Sources, as_of) -> DataFrame:
