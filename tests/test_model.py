@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.config import DEFAULT_AS_OF
+from ratebook.operators.materialize import materialize
 from ratebook.plans import billing, model
 from ratebook.plans.rates import rate_snapshots, resolved_rates
 from ratebook.sources import ingest
 from ratebook.sources.tables import read_sources
-from tests.builders import D, birth, procedure, provider, sources
+from tests.builders import D, birth, contract, pricing_sources, procedure, provider, sources
 from tests.conftest import data_dir
 
 
@@ -157,6 +158,28 @@ def test_snapshots_equal_a_run_for_each_date(spark, folder):
         assert found == expected and len({k[0] for k in expected}) == len(dates)
 
 
+def test_snapshots_copy_sums_instead_of_summing_copies(spark):
+    dates = datetime(2024, 6, 1), datetime(2024, 7, 1)
+    found = billing.billing_snapshots(read_sources(spark, small()), dates)
+    above, *below = found._jdf.queryExecution().executedPlan().toString().split("Generate")
+    assert below and "Exchange" not in above
+
+
+def test_history_stores_each_rate_once(spark, scratch, monkeypatch):
+    stored = []
+
+    def keep(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(model, "materialize", keep)
+    src = pricing_sources(spark, [contract(1, 1), contract(2, 5)])
+    history = model.rate_snapshot_history(src, "2024-01", "2024-04", scratch)
+    dates = tuple(datetime(2024, m, 1) for m in range(1, 5))
+    assert bag(history) == bag(rate_snapshots(src, dates).select(*history.columns))
+    assert [df.count() for df in stored] == [1] and history.count() == 4
+
+
 def test_snapshots_price_contracts_once(spark):
     src = read_sources(spark, small())
     one, many = (
