@@ -115,7 +115,8 @@ def test_declared_schema_round_trip(spark):
 
 
 def test_rates_are_resolved_where_contracts_fan_out(spark):
-    src = read_sources(spark, f"{data_dir()}/sf0.001")
+    # Only planned here. With fewer contracts than procedures Spark would broadcast the contracts instead.
+    src = read_sources(spark, f"{data_dir()}/sf0.1")
     found = reports.ambiguous_rate_keys(rates.resolved_rates(src, AS_OF))
     above, *below = found._jdf.queryExecution().executedPlan().toString().split("Union")
     assert below and "Window" in above and "Exchange" not in above
