@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ratebook.operators.materialize import materialize
 from ratebook.operators.ranking import median_within, rank_within
 from ratebook.plans import measures, reports
 from tests.builders import frame, provider
@@ -110,3 +111,11 @@ def test_bucketed_rank_matches_brute_force(spark):
 def test_ranking_breaks_ties_by_provider(spark, model):
     ranks = [(r.rank, r.provider_id) for r in measures.provider_ranking(model, names(spark)).collect()]
     assert sorted(ranks) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_a_stored_result_is_read_by_column(spark):
+    stored = materialize(spark.range(3).selectExpr("id", "id * 2 AS twice"))
+    assert stored.inputFiles()
+    plan = stored.select("twice")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<twice:bigint>" in plan
+    assert sorted(tuple(r) for r in stored.collect()) == [(0, 0), (1, 2), (2, 4)]
