@@ -2,59 +2,86 @@
 
 A plain ``row_number().over(partitionBy(group))`` or an exact ``median``
 aggregate puts every value of a group into one task; a procedure priced by a
-large share of the network would then be ranked by a single core.  Here a
-group of more than BUCKET_ROWS rows is first cut into value buckets by
-approximate quantiles (a bounded, mergeable sketch computed with partial
-aggregation); a smaller one is a bucket of its own.  Bucket sizes give each
-bucket's offset, and rows are numbered inside (group, bucket) only.  The
-bucket is a non-decreasing function of the value, so the numbering equals the
-exact global order; the sketch only decides how evenly work is spread.
+large share of the network would then be ranked by a single core.  Here the
+values of each group are first counted in narrow cells, and neighbouring cells
+are put together to buckets of like size.  The counts give each bucket's offset,
+and rows are numbered inside (group, bucket) only.  The bucket is a
+non-decreasing function of the value, so the numbering equals the exact global
+order; the cells only decide how evenly work is spread.
+
+The buckets are few per group and are written first, so that Spark sees their
+size.  The rows then meet them without a shuffle of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import join_null_safe
+from ratebook.operators.materialize import materialize
 
 DEFAULT_BUCKETS = 32
 BUCKET_ROWS = 10_000
+# Cells for each e-fold of the value, so that a cell is about three percent wide.
+CELLS = 32
 
 
-def _bucketed(
-    df: DataFrame, group: list[str], value: str, buckets: int, bucket_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """``df`` with the value bucket of each row, and per bucket its size, the
-    number of rows before it (__offset) and of the whole group (__rows)."""
-    probs = [i / buckets for i in range(1, buckets)]
-    large = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > bucket_rows)
-    pivots = join_null_safe(df, large, group, "inner").groupBy(*group).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("__pivots")
+def _cell(value: str) -> Column:
+    """A whole number that never falls as the value rises; NULL comes first."""
+    v = F.col(value).cast("double")
+    return F.coalesce(F.floor(F.signum(v) * F.log1p(F.abs(v)) * CELLS).cast("int"), F.lit(-(1 << 31)))
+
+
+def _buckets(
+    df: DataFrame, group: list[str], value: str, buckets: int, bucket_rows: int, counted: Column | None = None
+) -> DataFrame:
+    """The value buckets of each group: first and last cell (__start, __end), the rows in it (__size),
+    before it (__offset) and in the whole group (__rows).
+
+    ``counted`` is a number per row that __offset adds up instead of rows.  A
+    group of no more than ``bucket_rows`` rows is one bucket.
+    """
+    one = F.lit(1) if counted is None else counted
+    cells = df.groupBy(*group, _cell(value).alias("__cell")).agg(F.count(F.lit(1)).alias("__n"), F.sum(one).alias("__own"))
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+    placed = cells.withColumns({
+        "__rows": F.sum("__n").over(whole),
+        "__before": F.coalesce(F.sum("__n").over(before), F.lit(0)),
+        "__offset": F.coalesce(F.sum("__own").over(before), F.lit(0)),
+    })
+    bucket = F.when(F.col("__rows") > bucket_rows, F.floor(F.col("__before") * buckets / F.col("__rows"))).otherwise(0)
+    return materialize(
+        placed.groupBy(*group, bucket.alias("__bucket")).agg(
+            F.min("__cell").alias("__start"), F.max("__cell").alias("__end"), F.sum("__n").alias("__size"),
+            F.min("__offset").alias("__offset"), F.first("__rows").alias("__rows"),
+        ).drop("__bucket")
     )
-    below = F.filter("__pivots", lambda p: p < F.col(value).cast("double"))
-    bucketed = join_null_safe(df, pivots, group, "left").withColumn(
-        "__bucket", F.when(F.col("__pivots").isNull(), 0).otherwise(F.size(below))
-    ).drop("__pivots")
-    sizes = bucketed.groupBy(*group, "__bucket").agg(F.count(F.lit(1)).alias("__size"))
-    per_group = Window.partitionBy(*group)
-    offsets = sizes.withColumn(
-        "__offset",
-        F.sum("__size").over(per_group.orderBy("__bucket")) - F.col("__size"),
-    ).withColumn("__rows", F.sum("__size").over(per_group))
-    return bucketed, offsets
-
-
-def _numbered(bucketed: DataFrame, offsets: DataFrame, group: list[str], value: str, tie: str) -> DataFrame:
-    """The rows of the given buckets with their rank (__rank) in the whole group."""
-    inner = Window.partitionBy(*group, "__bucket").orderBy(F.col(value), F.col(tie))
-    return join_null_safe(bucketed, offsets, [*group, "__bucket"], "inner").withColumn(
-        "__rank", (F.col("__offset") + F.row_number().over(inner)).cast("int")
+
+
+def _with_bucket(df: DataFrame, buckets: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Each row with the first cell (__bucket) and the __offset of its bucket, and the __rows of its group."""
+    ladders = materialize(buckets.groupBy(*group).agg(
+        F.sort_array(F.collect_list(F.struct("__start", "__offset"))).alias("__steps"), F.first("__rows").alias("__rows")
+    ))
+    reached = F.element_at(F.filter("__steps", lambda s: s["__start"] <= F.col("__cell")), -1)
+    step = F.when(F.size("__steps") == 1, F.col("__steps")[0]).otherwise(reached)
+    return (
+        join_null_safe(df.withColumn("__cell", _cell(value)), ladders, group)
+        .withColumn("__step", step)
+        .withColumns({"__bucket": F.col("__step.__start"), "__offset": F.col("__step.__offset")})
+        .drop("__steps", "__step", "__cell")
     )
 
 
+def _in_order(value: str, tie: str) -> list[Column]:
+    """Ascending order by value and tie.  Most rows differ in the double already, which compares faster."""
+    return [F.col(value).cast("double"), F.col(value), F.col(tie)]
+
+
 def rank_within(
     df: DataFrame,
     group: Sequence[str],
@@ -68,28 +95,40 @@ def rank_within(
     ``count_col`` = n.  ``value`` must be non-NULL and ``tie`` unique per group.
     """
     group = list(group)
-    ranked = _numbered(*_bucketed(df, group, value, buckets, bucket_rows), group, value, tie)
-    return ranked.withColumnsRenamed({"__rank": rank_col, "__rows": count_col}).drop("__bucket", "__size", "__offset")
+    bucketed = _with_bucket(df, _buckets(df, group, value, buckets, bucket_rows), group, value)
+    inner = Window.partitionBy(*group, "__bucket").orderBy(*_in_order(value, tie))
+    ranked = bucketed.withColumn(rank_col, (F.col("__offset") + F.row_number().over(inner)).cast("int"))
+    return ranked.withColumnRenamed("__rows", count_col).drop("__bucket", "__offset")
 
 
 def median_within(
     df: DataFrame, group: Sequence[str], value: str, tie: str, out: str = "median",
-    buckets: int = DEFAULT_BUCKETS, bucket_rows: int = BUCKET_ROWS,
+    buckets: int = DEFAULT_BUCKETS, bucket_rows: int = DEFAULT_BUCKETS, kind: str = "double",
 ) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the
-    two middle values for an even count.  Returned as a double.
+    two middle values for an even count.  Returned as a double or as ``kind``.
 
-    Only the one or two buckets that hold the middle ranks are sorted.
+    Only the one or two buckets that hold the middle ranks are shuffled and sorted.
     """
     group = list(group)
-    bucketed, offsets = _bucketed(df, group, value, buckets, bucket_rows)
     low, high = F.floor((F.col("__rows") + 1) / 2), F.floor(F.col("__rows") / 2) + 1
-    middle = offsets.filter((F.col("__offset") < high) & (F.col("__offset") + F.col("__size") >= low))
+    middle = materialize(
+        _buckets(df, group, value, buckets, bucket_rows)
+        .filter((F.col("__offset") < high) & (F.col("__offset") + F.col("__size") >= low))
+        .groupBy(*group).agg(
+            F.min("__start").alias("__start"), F.max("__end").alias("__end"),
+            F.min("__offset").alias("__offset"), F.first("__rows").alias("__rows"),
+        )
+    )
+    near = join_null_safe(df.select(*group, value, tie, _cell(value).alias("__cell")), middle, group).filter(
+        F.col("__cell").between(F.col("__start"), F.col("__end"))
+    )
+    place = F.col("__offset") + F.row_number().over(Window.partitionBy(*group).orderBy(*_in_order(value, tie)))
     return (
-        _numbered(bucketed, middle, group, value, tie)
+        near.withColumn("__rank", place)
         .filter(F.col("__rank").isin(low, high))
         .groupBy(*group)
-        .agg(F.avg(F.col(value)).cast("double").alias(out))
+        .agg(F.avg(F.col(value)).cast(kind).alias(out))
     )
 
 
@@ -104,14 +143,10 @@ def count_below(
     """
     group = list(group)
     one = F.coalesce(F.col(counted), F.lit(False)).cast("long")
-    bucketed, _ = _bucketed(df, group, value, buckets, bucket_rows)
-    earlier = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucketed.groupBy(*group, "__bucket").agg(F.sum(one).alias("__own")).select(
-        *group, "__bucket", F.coalesce(F.sum("__own").over(earlier), F.lit(0)).alias("__offset")
-    )
+    bucketed = _with_bucket(df, _buckets(df, group, value, buckets, bucket_rows, one), group, value)
     # Millionths are whole numbers, so that a frame can end one of them below the row's own value.
     millionths = (F.col(value) * 1_000_000).cast("long")
     smaller = Window.partitionBy(*group, "__bucket").orderBy(millionths).rangeBetween(Window.unboundedPreceding, -1)
-    return join_null_safe(bucketed, offsets, [*group, "__bucket"]).withColumn(
+    return bucketed.withColumn(
         out, F.col("__offset") + F.coalesce(F.sum(one).over(smaller), F.lit(0))
-    ).drop("__bucket", "__offset")
+    ).drop("__bucket", "__offset", "__rows")

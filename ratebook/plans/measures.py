@@ -60,6 +60,15 @@ def network_median(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return median_within(pm, by, "provider_mean", "provider_id", "network_median")
 
 
+def stored_stats(pm: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Network statistics of the provider means, written once.
+
+    They are one row per group.  Spark sees how small that is before it plans the
+    joins, so the provider means meet them without being shuffled.
+    """
+    return materialize(network_stats(pm, by))
+
+
 def _above_counts(pm: DataFrame, st: DataFrame, by: Sequence[str]) -> DataFrame:
     beside = with_network_mean(pm, st, by)
     return beside.groupBy(*by).agg(
@@ -70,8 +79,7 @@ def _above_counts(pm: DataFrame, st: DataFrame, by: Sequence[str]) -> DataFrame:
 def providers_above_mean(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Providers whose mean is strictly above the network mean (exact compare)."""
     pm = materialize(provider_means(rates, by))
-    st = network_stats(pm, by)
-    return _above_counts(pm, st, by)
+    return _above_counts(pm, stored_stats(pm, by), by)
 
 
 def _names(providers: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ def _names(providers: DataFrame) -> DataFrame:
 
 def _extremes(rates: DataFrame, providers: DataFrame, by: Sequence[str]) -> DataFrame:
     pm = materialize(provider_means(rates, by))
-    return named_extremes(pm, network_stats(pm, by), _names(providers), by)
+    return named_extremes(pm, stored_stats(pm, by), _names(providers), by)
 
 
 def lowest_rate_provider(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -94,7 +102,7 @@ def highest_rate_provider(rates: DataFrame, providers: DataFrame, by: Sequence[s
 def compare_to_network(rates: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Each provider mean beside the network mean: ABOVE, EQUAL or BELOW."""
     pm = materialize(provider_means(rates, by))
-    beside = with_network_mean(pm, network_stats(pm, by), by)
+    beside = with_network_mean(pm, stored_stats(pm, by), by)
     position = (
         F.when(F.col("provider_mean") > F.col("network_mean"), "ABOVE")
         .when(F.col("provider_mean") == F.col("network_mean"), "EQUAL")
@@ -127,7 +135,7 @@ def network_kpis(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY)
     """
     by = list(by)
     pm = materialize(provider_means(rates, by))
-    st = network_stats(pm, by)
+    st = stored_stats(pm, by)
     out = join_null_safe(means_summary(pm, st, by), named_extremes(pm, st, _names(providers), by), by, "left")
     return out.select(
         *by,
@@ -142,7 +150,7 @@ def network_kpis(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY)
 def provider_ranking(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Providers numbered by mean ascending (ties by id) within each group."""
     pm = materialize(provider_means(rates, by))
-    beside = with_network_mean(pm, network_stats(pm, by), by)
+    beside = with_network_mean(pm, stored_stats(pm, by), by)
     ranked = rank_within(beside, by, "provider_mean", "provider_id", "rank", "__n")
     return ranked.join(_names(providers), "provider_id", "left").select(
         *by, "rank", "provider_id", "provider_name",

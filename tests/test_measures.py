@@ -119,3 +119,11 @@ def test_a_stored_result_is_read_by_column(spark):
     plan = stored.select("twice")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<twice:bigint>" in plan
     assert sorted(tuple(r) for r in stored.collect()) == [(0, 0), (1, 2), (2, 4)]
+
+
+def test_rows_are_ranked_in_one_shuffle(spark):
+    df = spark.range(500).selectExpr("id % 2 as g", "cast(id % 90 as decimal(18,6)) as v", "id as t")
+    rows = materialize(df)
+    for out in (rank_within(rows, ["g"], "v", "t", buckets=8, bucket_rows=20), median_within(rows, ["g"], "v", "t").limit(500)):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
