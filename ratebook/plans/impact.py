@@ -14,7 +14,7 @@ from ratebook.functions.validity import ts
 from ratebook.operators.instants import HELD, MASK_BITS
 from ratebook.operators.joins import join_null_safe
 from ratebook.operators.materialize import materialize
-from ratebook.operators.ranking import rank_within
+from ratebook.operators.ranking import median_within
 from ratebook.operators.stats import SUM_TYPE, exact_mean
 from ratebook.plans.billing import paid_lines
 from ratebook.plans.measures import provider_rates
@@ -66,16 +66,14 @@ def specialty_rate_gap(rates: DataFrame, specialties: DataFrame) -> DataFrame:
     """
     group = ["specialty", "procedure_code"]
     named = specialties.select("provider_id", F.upper(F.trim("specialty")).alias("specialty")).distinct()
-    compared = provider_rates(rates).drop("rate_rows").join(named, "provider_id")
-    ranked = materialize(rank_within(compared, group, "provider_rate", "provider_id", "place", "providers"))
-    middle = F.col("place").isin(F.floor((F.col("providers") + 1) / 2), F.floor(F.col("providers") / 2) + 1)
-    median = ranked.where(middle).groupBy(*group).agg(
-        F.avg("provider_rate").cast("decimal(20,7)").alias("network_median")
-    )
-    return join_null_safe(ranked, median, group).select(
+    compared = materialize(provider_rates(rates).drop("rate_rows").join(named, "provider_id"))
+    median = materialize(join_null_safe(
+        compared.groupBy(*group).agg(F.count(F.lit(1)).alias("providers")),
+        median_within(compared, group, "provider_rate", "provider_id", "network_median", kind="decimal(20,7)"), group,
+    ))
+    return join_null_safe(compared, median, group).select(
         *group, "provider_id", "provider_rate", "network_median",
-        (F.col("provider_rate") - F.col("network_median")).cast("decimal(20,7)").alias("gap"),
-        F.col("providers").cast("long").alias("providers"),
+        (F.col("provider_rate") - F.col("network_median")).cast("decimal(20,7)").alias("gap"), "providers",
     )
 
 

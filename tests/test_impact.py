@@ -123,3 +123,15 @@ def test_raised_unit_values_of_an_extract(spark):
     both = impact.repricing_impact(billing, resolved_rates(src, as_of), resolved_rates(later, as_of))
     changed = both.filter("old_rate <> new_rate")
     assert out[table] == tuple(changed.selectExpr("count(distinct provider_id)", "sum(paid_qty)", "sum(impact)").first())
+
+
+def test_specialty_medians_need_no_ranks(spark, monkeypatch):
+    rates = spark.createDataFrame([(p, "A", D(r)) for p, r in ((1, 10), (2, 20), (3, 50), (4, 60))],
+                                  "provider_id long, procedure_code string, rate decimal(18,6)")
+    links = spark.createDataFrame([(p, "X") for p in (1, 2, 3, 4)], "provider_id long, specialty string")
+    stored = []
+    monkeypatch.setattr(impact, "materialize", lambda df: stored.append(df.count()) or df)
+    gaps = {r.provider_id: (r.network_median, r.gap, r.providers) for r in impact.specialty_rate_gap(rates, links).collect()}
+    assert gaps[1] == (D(35), D(-25), 4) and gaps[4] == (D(35), D(25), 4)
+    # Beside the rates compared, one small row per specialty and procedure is written.
+    assert stored == [4, 1]
