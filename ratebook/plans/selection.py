@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ratebook.config import HAS_PRODUCTION
 from ratebook.operators.joins import join_null_safe
 from ratebook.operators.materialize import materialize
-from ratebook.operators.stats import exact_mean, network_stats, rate_sums
-from ratebook.plans.measures import SUMMARY, means_summary, network_kpis
+from ratebook.operators.stats import exact_mean, rate_sums
+from ratebook.plans.measures import SUMMARY, means_summary, network_kpis, stored_stats
 from ratebook.plans.reports import AMOUNT, dim_production
 
 EVERY = "Todos"
@@ -135,7 +135,7 @@ def selection_kpis(
     means = materialize(
         _cells(by_provider, kept, finer).withColumn("provider_mean", exact_mean(F.col("rate_sum"), F.col("rate_rows")))
     )
-    priced = means_summary(means, network_stats(means, BY_VALUE), BY_VALUE)
+    priced = means_summary(means, stored_stats(means, BY_VALUE), BY_VALUE)
 
     paid = _grouped(
         select_billing(chosen, billing), ["procedure_code"],

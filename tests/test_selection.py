@@ -9,6 +9,7 @@ from statistics import mean, median
 import pytest
 
 from ratebook import catalog
+from ratebook.plans import measures
 from ratebook.plans import model as md
 from ratebook.plans.selection import Selection, selection_kpis, slice_model
 from tests.builders import frame, provider
@@ -131,3 +132,11 @@ def test_a_later_session_finds_the_model_folder(spark, scratch):
         assert md.default_target(spark, "x").startswith(f"{scratch}/")
     finally:
         spark.conf.unset("spark.ratebook.model.dir")
+
+
+def test_statistics_of_a_selection_are_stored_small(spark, facts, monkeypatch):
+    stored = []
+    monkeypatch.setattr(measures, "materialize", lambda df: stored.append(df.count()) or df)
+    out = selection_kpis(Selection(production="Todos"), *facts)
+    priced = out.filter("providers > 0").count()
+    assert stored == [priced]
