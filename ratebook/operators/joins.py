@@ -26,3 +26,16 @@ def join_null_safe(
         for c in on:
             joined = joined.withColumn(c, F.coalesce(left[c], renamed[f"__r_{c}"]))
     return joined.drop(*[f"__r_{c}" for c in on])
+
+
+def keep_pairs(df: DataFrame, pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """The rows of ``df`` whose two keys occur in ``pairs``, where a NULL ``second`` matches NULL.
+
+    The pairs are put together to one row per ``first``, so rows that are dealt out
+    by ``first`` already stay where they are.
+    """
+    known = pairs.groupBy(first).agg(
+        F.collect_set(second).alias("__seconds"), F.max(F.isnull(second)).alias("__null")
+    )
+    found = F.coalesce(F.array_contains("__seconds", F.col(second)), F.col("__null"))
+    return df.join(known, first).filter(found).drop("__seconds", "__null")

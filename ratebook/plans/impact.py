@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.claims import window_bounds
 from ratebook.functions.validity import ts
 from ratebook.operators.instants import HELD, MASK_BITS
-from ratebook.operators.joins import join_null_safe
+from ratebook.operators.joins import join_null_safe, keep_pairs
 from ratebook.operators.materialize import materialize
 from ratebook.operators.ranking import median_within
 from ratebook.operators.stats import SUM_TYPE, exact_mean
@@ -38,8 +38,10 @@ def repricing_impact(billing: DataFrame, old_rates: DataFrame, new_rates: DataFr
     volume = billing.groupBy(*PAIR).agg(
         F.sum("paid_qty").cast(AMOUNT).alias("paid_qty"), F.sum("paid_amount").cast(AMOUNT).alias("paid_amount")
     )
+    volume = billed = materialize(volume)
     for name, rates in (("old_rate", old_rates), ("new_rate", new_rates)):
-        priced = provider_rates(rates).select(*PAIR, F.col("provider_rate").alias(name))
+        # Rates that nobody was billed for are left out where they arise.
+        priced = provider_rates(keep_pairs(rates, billed, *PAIR)).select(*PAIR, F.col("provider_rate").alias(name))
         volume = join_null_safe(volume, priced, PAIR, "left")
 
     def cost(rate: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratebook import catalog
 from ratebook.config import DEFAULT_AS_OF
+from ratebook.operators.joins import keep_pairs
 from ratebook.plans import impact
 from ratebook.plans.rates import resolved_rates
 from ratebook.sources.tables import read_sources
@@ -135,3 +136,19 @@ def test_specialty_medians_need_no_ranks(spark, monkeypatch):
     assert gaps[1] == (D(35), D(-25), 4) and gaps[4] == (D(35), D(25), 4)
     # Beside the rates compared, one small row per specialty and procedure is written.
     assert stored == [4, 1]
+
+
+def test_pairs_are_kept_without_moving_the_rows(spark):
+    rows = spark.createDataFrame([(1, "A"), (1, "B"), (1, None), (2, "A"), (2, None), (3, "A")], "p long, c string")
+    pairs = spark.createDataFrame([(1, "A"), (1, None), (2, "B"), (2, "A"), (None, "A")], "p long, c string")
+    dealt = rows.repartition(7, "p")
+    kept = keep_pairs(dealt, pairs.hint("merge"), "p", "c")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "A"), (1, None), (2, "A")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = keep_pairs(dealt, pairs, "p", "c")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The rows are dealt out once, and the pairs are brought to them.
+    assert plan.count("Exchange hashpartitioning") == 2
