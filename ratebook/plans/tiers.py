@@ -102,8 +102,7 @@ def _contracts(src: Sources, tier: int) -> DataFrame:
     they arise.  The number of partitions is given, because a few megabytes of range
     contracts, which Spark would put into one task, become millions of rates.
     """
-    parts = int(src.spark.conf.get("spark.sql.shuffle.partitions"))
-    return src.rate_contracts.filter(F.col("tier") == tier).repartition(parts, "provider_id")
+    return src.rate_contracts.filter(F.col("tier") == tier).repartition(src.contract_partitions, "provider_id")
 
 
 def _unexpired(contracts: DataFrame, as_of: Instants) -> DataFrame:

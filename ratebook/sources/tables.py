@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratebook.sources.schemas import REDELIVERED, SCHEMAS
 
+# A contract may fan out to hundreds of rates, which one task holds at a time.
+CONTRACTS_PER_TASK = 20_000
+
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
@@ -72,6 +75,16 @@ class Sources:
             return self.table(name)
         raise AttributeError(name)
 
+    @cached_property
+    def contract_partitions(self) -> int:
+        """How many partitions contracts are priced in: the shuffle setting, or more if
+        these would hold over CONTRACTS_PER_TASK contracts each.
+
+        Contracts are counted from the file footers.
+        """
+        least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(least, -(-self.table("rate_contracts").count() // CONTRACTS_PER_TASK))
+
     @cached_property
     def names(self) -> tuple[str, ...]:
         return tuple(SCHEMAS)

@@ -8,6 +8,8 @@ import pytest
 
 from ratebook import catalog
 from ratebook.plans import lineage
+from ratebook.plans.rates import resolved_rates
+from ratebook.sources import tables
 from tests.builders import (
     AS_OF, BASE_UNITS, FUTURE, PAST, contract, list_item, pricing_sources, procedure, provider, unit,
 )
@@ -91,3 +93,11 @@ def test_outcomes_agree_with_the_lineage(spark, folder):
     applied = {r.contract_id for r in catalog.rate_key_lineage(spark, location).select("contract_id").distinct().collect()}
     assert {r.contract_id for r in outcomes if r.outcome == "APPLIES"} == applied
     assert len(outcomes) == catalog.read_sources(spark, location).rate_contracts.select("contract_id").distinct().count()
+
+
+def test_tasks_hold_no_more_contracts_as_these_grow(spark, monkeypatch):
+    monkeypatch.setattr(tables, "CONTRACTS_PER_TASK", 2)
+    src = pricing_sources(spark, [contract(c, 1, provider_id=c) for c in range(40)])
+    assert src.contract_partitions == 20
+    plan = resolved_rates(src, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert ", 20), REPARTITION_BY_NUM" in plan
