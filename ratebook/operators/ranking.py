@@ -30,9 +30,12 @@ CELLS = 32
 
 
 def _cell(value: str) -> Column:
-    """A whole number that never falls as the value rises; NULL comes first."""
+    """A whole number that never falls as the value rises; NULL comes first.
+
+    A double spans fewer than 23,000 cells on either side of 0.
+    """
     v = F.col(value).cast("double")
-    return F.coalesce(F.floor(F.signum(v) * F.log1p(F.abs(v)) * CELLS).cast("int"), F.lit(-(1 << 31)))
+    return F.coalesce(F.floor(F.signum(v) * F.log1p(F.abs(v)) * CELLS).cast("int"), F.lit(-(1 << 15)))
 
 
 def _buckets(
@@ -63,17 +66,29 @@ def _buckets(
 
 
 def _with_bucket(df: DataFrame, buckets: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Each row with the first cell (__bucket) and the __offset of its bucket, and the __rows of its group."""
-    ladders = materialize(buckets.groupBy(*group).agg(
-        F.sort_array(F.collect_list(F.struct("__start", "__offset"))).alias("__steps"), F.first("__rows").alias("__rows")
-    ))
-    reached = F.element_at(F.filter("__steps", lambda s: s["__start"] <= F.col("__cell")), -1)
-    step = F.when(F.size("__steps") == 1, F.col("__steps")[0]).otherwise(reached)
+    """Each row with the first cell (__bucket) and the __offset of its bucket, and the __rows of its group.
+
+    A group's buckets are laid out cell by cell up to the last bucket, so that a row
+    finds its own by position and not by a search through all of them.
+    """
+    steps = F.sort_array(F.collect_list(F.struct("__start", "__offset")))
+
+    def cells_of(step: Column, k: Column) -> Column:
+        following = F.get("__steps", k + 1)["__start"]
+        return F.array_repeat(step, F.coalesce(following - step["__start"], F.lit(1)))
+
+    ladders = materialize(
+        buckets.groupBy(*group).agg(steps.alias("__steps"), F.first("__rows").alias("__rows")).select(
+            *group, "__rows", F.get("__steps", F.lit(0))["__start"].alias("__first"),
+            F.flatten(F.transform("__steps", cells_of)).alias("__ladder"),
+        )
+    )
+    place = F.least(_cell(value) - F.col("__first"), F.size("__ladder") - 1)
+    step = F.get("__ladder", place)
     return (
-        join_null_safe(df.withColumn("__cell", _cell(value)), ladders, group)
-        .withColumn("__step", step)
-        .withColumns({"__bucket": F.col("__step.__start"), "__offset": F.col("__step.__offset")})
-        .drop("__steps", "__step", "__cell")
+        join_null_safe(df, ladders, group)
+        .withColumns({"__bucket": step["__start"], "__offset": step["__offset"]})
+        .drop("__ladder", "__first")
     )
 
 

@@ -129,13 +129,19 @@ def network_kpis(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY)
     """The dashboard card per group: min, mean, median and max provider means,
     the count above the mean and the names at both extremes.
 
-    The provider means are written once.  All parts are per-group results of
-    partial aggregates or of the bucketed exact ranking over them, joined on the
-    group key.
+    The provider means are written once, see ``kpis_of_means``.
     """
-    by = list(by)
     pm = materialize(provider_means(rates, by))
-    st = stored_stats(pm, by)
+    return kpis_of_means(pm, stored_stats(pm, by), providers, by)
+
+
+def kpis_of_means(pm: DataFrame, st: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """The dashboard card from stored provider means and their statistics.
+
+    All parts are per-group results of partial aggregates or of the bucketed exact
+    ranking, joined on the group key.
+    """
+    by = list(by)
     out = join_null_safe(means_summary(pm, st, by), named_extremes(pm, st, _names(providers), by), by, "left")
     return out.select(
         *by,
@@ -150,9 +156,16 @@ def network_kpis(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY)
 def provider_ranking(rates: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Providers numbered by mean ascending (ties by id) within each group."""
     pm = materialize(provider_means(rates, by))
-    beside = with_network_mean(pm, stored_stats(pm, by), by)
-    ranked = rank_within(beside, by, "provider_mean", "provider_id", "rank", "__n")
-    return ranked.join(_names(providers), "provider_id", "left").select(
+    return ranking_of_means(pm, stored_stats(pm, by), providers, by)
+
+
+def ranking_of_means(pm: DataFrame, st: DataFrame, providers: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """The ranking from stored provider means and their statistics.
+
+    Only what the order needs is shuffled; the network mean is looked up afterwards.
+    """
+    ranked = rank_within(pm.select(*by, "provider_id", "provider_mean"), by, "provider_mean", "provider_id", "rank", "__n")
+    return with_network_mean(ranked, st, by).join(_names(providers), "provider_id", "left").select(
         *by, "rank", "provider_id", "provider_name",
         F.col("provider_mean").cast("double").alias("provider_rate"),
         F.col("network_mean").cast("double").alias("network_mean"),

@@ -26,7 +26,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from ratebook.functions.claims import window_months
 from ratebook.functions.labels import refresh_label
 from ratebook.operators.instants import HELD, MASK_BITS
 from ratebook.operators.materialize import materialize
-from ratebook.operators.stats import rate_sums
+from ratebook.operators.stats import provider_means
 from ratebook.plans import billing as bl
 from ratebook.plans import lookups as lk
 from ratebook.plans import measures as ms
@@ -333,8 +333,7 @@ MODEL_TABLES = (
     "resolved_rates", "billing", "dim_providers", "dim_procedures", "dim_specialties",
     "occupation_map", "dim_production", "dim_calendar",
 )
-RATE_SUMS = "rate_sums"
-SUMMED_BY = ("provider_id", "procedure_code", "regime", "negotiation_type")
+PROVIDER_MEANS = "provider_means"
 
 
 def refresh_model(
@@ -344,8 +343,8 @@ def refresh_model(
     """Write all eight model tables for one ``as_of`` into a new version folder
     and publish it with one refresh-log row; returns the row count of each.
 
-    The rates are also stored as sums per provider and procedure, from which
-    reports take every mean without pricing or reading single rates again.
+    The rates are also stored as sums and means per provider and procedure, from
+    which reports take every mean without pricing or reading single rates again.
     """
     spark = src.spark
     load_id = new_load_id()
@@ -358,7 +357,7 @@ def refresh_model(
         w.parquet(f"{root}/{name}")
 
     write("resolved_rates", resolved_rates(src, as_of))
-    write(RATE_SUMS, rate_sums(spark.read.parquet(f"{root}/resolved_rates"), SUMMED_BY))
+    write(PROVIDER_MEANS, provider_means(spark.read.parquet(f"{root}/resolved_rates"), ms.BY))
     write("billing", bl.billing_with_norm(src, as_of), "year", "month")
     billing = spark.read.parquet(f"{root}/billing")
     write("dim_providers", lk.dim_providers(src))
@@ -395,8 +394,9 @@ def model_counts(spark: SparkSession, target: str) -> DataFrame:
 class LoadedModel:
     """The newest model refresh below ``target``; nothing here reads raw extracts.
 
-    ``rates`` holds sums of the resolved rates, which the measures accept in
-    place of single rates.
+    ``rates`` holds the provider means per procedure with their sums, which the
+    measures accept in place of single rates.  Their ``stats`` are worked out once
+    for all reports.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -410,7 +410,11 @@ class LoadedModel:
 
     @property
     def rates(self) -> DataFrame:
-        return self.table(RATE_SUMS)
+        return self.table(PROVIDER_MEANS)
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        return ms.stored_stats(self.rates, ms.BY)
 
     @property
     def billing(self) -> DataFrame:
@@ -422,8 +426,8 @@ class LoadedModel:
 
 
 REPORTS = {
-    "network_kpis": lambda m: ms.network_kpis(m.rates, m.providers),
-    "provider_ranking": lambda m: ms.provider_ranking(m.rates, m.providers),
+    "network_kpis": lambda m: ms.kpis_of_means(m.rates, m.stats, m.providers),
+    "provider_ranking": lambda m: ms.ranking_of_means(m.rates, m.stats, m.providers),
     "rate_vs_volume": lambda m: rp.rate_vs_volume(m.rates, m.billing),
     "rate_by_state": lambda m: rp.rate_by_state(m.rates, m.providers),
     "monthly_volume": lambda m: rp.monthly_volume(m.spark, m.billing, m.as_of),

@@ -127,3 +127,9 @@ def test_rows_are_ranked_in_one_shuffle(spark):
     for out in (rank_within(rows, ["g"], "v", "t", buckets=8, bucket_rows=20), median_within(rows, ["g"], "v", "t").limit(500)):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rows_find_their_bucket_without_a_search(spark):
+    df = spark.range(500).selectExpr("id % 2 as g", "cast(id % 90 as decimal(18,6)) as v", "id as t")
+    plan = rank_within(materialize(df), ["g"], "v", "t", buckets=8, bucket_rows=20)._jdf.queryExecution().executedPlan()
+    assert "lambdafunction" not in plan.toString()

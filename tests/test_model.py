@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratebook.config import DEFAULT_AS_OF
 from ratebook.operators.materialize import materialize
-from ratebook.plans import billing, model
+from ratebook.plans import billing, measures, model
 from ratebook.plans.rates import rate_snapshots, resolved_rates
 from ratebook.sources import ingest
 from ratebook.sources.tables import read_sources
@@ -188,3 +188,17 @@ def test_snapshots_price_contracts_once(spark):
     )
     assert one.count("package_items") == many.count("package_items") > 0
     assert one.count("Relation") == many.count("Relation")
+
+
+def test_reports_share_stored_means(spark, scratch, monkeypatch):
+    model.refresh_model(pricing_sources(spark, [contract(1, 1), contract(2, 5)]), DEFAULT_AS_OF, scratch)
+    stored = []
+
+    def keep(df):
+        stored.append(df.columns)
+        return materialize(df)
+
+    monkeypatch.setattr(measures, "materialize", keep)
+    counts = {r.report: r.rows for r in model.publish_reports(spark, scratch).collect()}
+    assert counts["network_kpis"] == counts["provider_ranking"] == 1
+    assert len(stored) == 1 and "provider_id" not in stored[0]
