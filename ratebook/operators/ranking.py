@@ -65,8 +65,9 @@ def _buckets(
     )
 
 
-def _with_bucket(df: DataFrame, buckets: DataFrame, group: list[str], value: str) -> DataFrame:
+def _with_bucket(df: DataFrame, buckets: DataFrame, group: list[str], value: str, how: str = "inner") -> DataFrame:
     """Each row with the first cell (__bucket) and the __offset of its bucket, and the __rows of its group.
+    With ``how="left"``, a group without buckets stays whole.
 
     A group's buckets are laid out cell by cell up to the last bucket, so that a row
     finds its own by position and not by a search through all of them.
@@ -86,8 +87,8 @@ def _with_bucket(df: DataFrame, buckets: DataFrame, group: list[str], value: str
     place = F.least(_cell(value) - F.col("__first"), F.size("__ladder") - 1)
     step = F.get("__ladder", place)
     return (
-        join_null_safe(df, ladders, group)
-        .withColumns({"__bucket": step["__start"], "__offset": step["__offset"]})
+        join_null_safe(df, ladders, group, how)
+        .withColumns({"__bucket": step["__start"], "__offset": F.coalesce(step["__offset"], F.lit(0))})
         .drop("__ladder", "__first")
     )
 
@@ -154,11 +155,15 @@ def count_below(
     """Add how many rows of the group have ``counted`` set and a strictly smaller ``value``.
 
     ``value`` must be a non-NULL ``decimal(18,6)``; ``counted`` is a boolean
-    and not set where NULL.
+    and not set where NULL.  Values are only counted in cells where a group is
+    large enough to be cut.
     """
     group = list(group)
     one = F.coalesce(F.col(counted), F.lit(False)).cast("long")
-    bucketed = _with_bucket(df, _buckets(df, group, value, buckets, bucket_rows, one), group, value)
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__size"))
+    large = materialize(sizes.filter(F.col("__size") > bucket_rows).drop("__size"))
+    cut = _buckets(join_null_safe(df, large, group), group, value, buckets, bucket_rows, one)
+    bucketed = _with_bucket(df, cut, group, value, "left")
     # Millionths are whole numbers, so that a frame can end one of them below the row's own value.
     millionths = (F.col(value) * 1_000_000).cast("long")
     smaller = Window.partitionBy(*group, "__bucket").orderBy(millionths).rangeBetween(Window.unboundedPreceding, -1)

@@ -56,12 +56,18 @@ def package_vs_itemised(src: Sources, as_of: datetime) -> DataFrame:
 
 
 def _places(src: Sources, as_of: datetime) -> DataFrame:
-    """State and city of each provider without regard to case and outer blanks, and whether it is active."""
-    state, city = (F.nullif(F.upper(F.trim(c)), F.lit("")).alias(c) for c in ("state", "city"))
+    """The place of each provider and whether it is active.
+
+    A place is a state and city without regard to case and outer blanks.  It is named
+    by the lowest provider_id there, which is shorter than the two names.
+    """
+    names = [F.nullif(F.upper(F.trim(c)), F.lit("")).alias(c) for c in ("state", "city")]
+    located = src.providers.select("provider_id", *names)
+    ids = located.dropna().groupBy("state", "city").agg(F.min("provider_id").alias("place"))
     active = eligible_providers(src.providers, src.provider_holds, "tier5", as_of).select(
         "provider_id", F.lit(True).alias("__active")
     )
-    return src.providers.select("provider_id", state, city).join(active, "provider_id", "left")
+    return located.join(ids, ["state", "city"], "left").drop("state", "city").join(active, "provider_id", "left")
 
 
 def cheaper_nearby_providers(src: Sources, rates: DataFrame, billing: DataFrame, as_of: datetime) -> DataFrame:
@@ -73,12 +79,21 @@ def cheaper_nearby_providers(src: Sources, rates: DataFrame, billing: DataFrame,
     volume stays on its one row.  A provider without a state or city has none.
     """
     volume = billing.groupBy(*PAIR).agg(F.sum("paid_qty").cast(AMOUNT).alias("paid_qty")).filter("paid_qty > 0")
+    # Rates lie together by provider.  With one row of volumes per provider they stay where they are.
+    coded = F.col("procedure_code").isNotNull()
+    volumes = volume.groupBy("provider_id").agg(
+        F.map_from_entries(F.collect_list(F.when(coded, F.struct("procedure_code", "paid_qty")))).alias("__volumes"),
+        F.max(F.when(~coded, F.col("paid_qty"))).alias("__uncoded"),
+    )
     rated = provider_rates(rates).drop("rate_rows").join(_places(src, as_of), "provider_id", "left")
-    usable = F.col("__active") & (F.col("provider_rate") > 0) & F.col("state").isNotNull() & F.col("city").isNotNull()
-    rated = join_null_safe(rated, volume, PAIR, "left").withColumn("__usable", F.coalesce(usable, F.lit(False)))
-    rated = materialize(rated.filter(F.col("__usable") | F.col("paid_qty").isNotNull()).drop("__active"))
-
-    near = ["procedure_code", "state", "city"]
+    usable = F.col("__active") & (F.col("provider_rate") > 0) & F.col("place").isNotNull()
+    billed = F.when(coded, F.try_element_at("__volumes", F.col("procedure_code"))).otherwise(F.col("__uncoded"))
+    rated = rated.join(volumes, "provider_id", "left").withColumns({
+        "paid_qty": billed, "__usable": F.coalesce(usable, F.lit(False)),
+    }).drop("__volumes", "__uncoded", "__active")
+    rated = materialize(rated.filter(F.col("__usable") | F.col("paid_qty").isNotNull()))
+
+    near = ["procedure_code", "place"]
     cheapest = rated.filter("__usable").groupBy(*near).agg(
         F.min(F.struct("provider_rate", "provider_id")).alias("__best")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+from ratebook.operators import ranking
+from ratebook.operators.materialize import materialize
 from ratebook.operators.ranking import count_below
 from ratebook.plans import comparisons, forecast, reports
 from tests.builders import AS_OF, D, contract, pricing_sources, provider, sources
@@ -106,3 +108,37 @@ def test_late_payments_are_foreseen(spark, monkeypatch):
     assert forecasts([dec, jan, feb, mar], [None, feb], [feb]) == {12: (300, 300), 1: (200, 300), 2: (100, 300)}
     # A claim received before its service is not late, and without late claims forecasts equal payments.
     assert forecasts([dec, dec], [dec], [None, feb]) == {12: (200, 200), 1: (100, 100), 2: (200, 200)}
+
+
+def test_small_groups_are_not_counted_in_cells(spark, monkeypatch):
+    stored = []
+
+    def keep(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(ranking, "materialize", keep)
+    df = spark.range(300).selectExpr("if(id < 280, 1, id) as g", "cast(id % 7 as decimal(18,6)) as v", "id % 2 = 0 as c")
+    found = count_below(df, ["g"], "v", "c", "n", buckets=8, bucket_rows=50)
+    assert {r.g for part in stored for r in part.select("g").collect()} == {1}
+    rows = df.collect()
+    expected = sorted((r.g, r.v, sum(o.c and o.g == r.g and o.v < r.v for o in rows)) for r in rows)
+    assert sorted((r.g, r.v, r.n) for r in found.collect()) == expected
+
+
+def test_rates_meet_volumes_where_they_lie(spark, monkeypatch):
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(comparisons, "materialize", keep)
+    rates = spark.createDataFrame([(1, "A", D(10)), (2, "A", D(5)), (1, None, D(7))], RATE).repartition(4, "provider_id")
+    billing = spark.createDataFrame([(1, "A", D(3)), (1, None, D(2))], BILLED)
+    src = sources(spark, providers=[provider(1), provider(2)])
+    found = comparisons.cheaper_nearby_providers(src, rates, billing, AS_OF).collect()
+    assert {(r.procedure_code, r.paid_qty, r.cheapest_provider_id, r.saving) for r in found} == {
+        ("A", D(3), 2, D(15)), (None, D(2), None, D(0))
+    }
+    assert "hashpartitioning(coalesce(provider_id" not in plans[0]
