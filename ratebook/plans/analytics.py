@@ -8,7 +8,7 @@ feature vectors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import join_null_safe
@@ -110,25 +110,26 @@ def expected_rate_model(rates: DataFrame, providers: DataFrame, specialties: Dat
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    logged = materialize(rates.withColumn("__log", F.when(F.col("rate") > 0, F.log(F.col("rate").cast("double")))))
-    sums = logged.groupBy("procedure_code", "provider_id").agg(
-        F.coalesce(F.sum("__log"), F.lit(0.0)).alias("__own_sum"), F.count("__log").alias("__own_rows")
-    )
-    totals = sums.groupBy("procedure_code").agg(F.sum("__own_sum").alias("__sum"), F.sum("__own_rows").alias("__rows"))
-    others = join_null_safe(sums, totals, ["procedure_code"], "inner").select(
-        "procedure_code", "provider_id",
-        F.try_divide(F.col("__sum") - F.col("__own_sum"), F.col("__rows") - F.col("__own_rows")).alias("__others"),
-    )
     cats = ["state", "category", "specialty", "tier"]
     profile = providers.select("provider_id", "state", F.col("category").cast("string").alias("category")).join(
         _main_specialty(specialties), "provider_id", "left"
     )
-    # Fitting passes over the features several times, so they are written once.
-    feats = materialize(
-        join_null_safe(logged, others, ["procedure_code", "provider_id"], "inner")
+    # Rates lie together by provider, so its own sums and profile reach them where they arise.
+    own = Window.partitionBy("provider_id", "procedure_code")
+    logged = materialize(
+        rates.withColumn("__log", F.when(F.col("rate") > 0, F.log(F.col("rate").cast("double"))))
+        .withColumns({"__own_sum": F.coalesce(F.sum("__log").over(own), F.lit(0.0)), "__own_rows": F.count("__log").over(own)})
         .join(profile, "provider_id", "left")
         .withColumn("tier", F.col("min_priority").cast("string"))
         .withColumns({c: F.coalesce(F.col(c), F.lit("?")) for c in cats})
+    )
+    # One row per procedure, written so that Spark sees how small it is: each pass over the rates looks it up.
+    totals = materialize(logged.groupBy("procedure_code").agg(
+        F.coalesce(F.sum("__log"), F.lit(0.0)).alias("__sum"), F.count("__log").alias("__rows")
+    ))
+    feats = (
+        join_null_safe(logged, totals, ["procedure_code"], "inner")
+        .withColumn("__others", F.try_divide(F.col("__sum") - F.col("__own_sum"), F.col("__rows") - F.col("__own_rows")))
         .withColumn("label", F.col("__log") - F.col("__others"))
         .withColumn("__held_out", F.crc32(F.col("provider_id").cast("string")) % 5 == 0)
     )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
 from ratebook import catalog
+from ratebook.operators.materialize import materialize
+from ratebook.plans import analytics
 from ratebook.plans.analytics import expected_rate_model, paid_amount_anomalies, provider_peer_clusters
 from tests.builders import frame, provider
 from tests.conftest import data_dir
@@ -76,3 +79,19 @@ def test_no_provider_is_its_own_peer_group(spark):
     found = catalog.provider_peer_clusters(spark, f"{data_dir()}/sf0.01").collect()
     sizes = Counter(r.cluster for r in found)
     assert len(sizes) > 1 and min(sizes.values()) >= 5
+
+
+def test_expected_rates_leave_rates_with_their_provider(spark, monkeypatch):
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(analytics, "materialize", keep)
+    rows = [(p, c, None, None, "ADULTO", None, 1, "CONTA ABERTA", Decimal(p + 1)) for p in range(9) for c in "AB"]
+    rates = spark.createDataFrame(rows, RATE_SCHEMA).repartition(4, "provider_id")
+    specialties = spark.createDataFrame([(1, "X")], "provider_id long, specialty string")
+    found = expected_rate_model(rates, frame(spark, "providers", [provider(p) for p in range(9)]), specialties)
+    assert found.count() == len(rows)
+    assert plans and not any(re.search(r"hashpartitioning\(procedure_code#\d+, provider_id", plan) for plan in plans)
