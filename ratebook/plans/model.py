@@ -498,24 +498,31 @@ def check_model_files(spark: SparkSession, root: str) -> DataFrame:
 
     An orphan has a provider_id or a procedure_code, as far as the table has the
     column, that the loaded dimensions don't know; a missing one counts too.
-    Rows are counted per pair of keys before they meet the dimensions, so no
-    much used key is a bottleneck.
+    Procedures are a catalogue, which the rows are looked up in as they are read.
+    They are then counted per provider before they meet the providers, so little
+    is shuffled and no much used provider is a bottleneck.
     """
-    keys = {"provider_id": "dim_providers", "procedure_code": "dim_procedures"}
+    def known(name: str, key: str) -> DataFrame:
+        keys = read_model_csv(spark, f"{root}/{name}", name, quoted=True).select(key).distinct()
+        return keys.withColumn(f"has_{key}", F.lit(True))
+
     found = []
     for name in CSV_TABLES:
         table = read_model_csv(spark, f"{root}/{name}", name, quoted=True)
-        own = [k for k in keys if k in table.columns]
-        counted = table.groupBy(*own).agg(F.count(F.lit(1)).alias("n"))
+        own = [k for k in ("provider_id",) if k in table.columns]
         orphan = F.lit(False)
-        for key in own:
-            known = read_model_csv(spark, f"{root}/{keys[key]}", keys[key], quoted=True).select(key).distinct()
-            counted = counted.join(known.withColumn(f"has_{key}", F.lit(True)), key, "left")
-            orphan = orphan | F.col(f"has_{key}").isNull()
+        if "procedure_code" in table.columns:
+            table = table.join(known("dim_procedures", "procedure_code"), "procedure_code", "left")
+            orphan = F.col("has_procedure_code").isNull()
+        counted = table.groupBy(*own).agg(F.count(F.lit(1)).alias("n"), F.count_if(orphan).alias("orphans"))
+        if own:
+            counted = counted.join(known("dim_providers", "provider_id"), "provider_id", "left").withColumn(
+                "orphans", F.when(F.col("has_provider_id").isNull(), F.col("n")).otherwise(F.col("orphans"))
+            )
         found.append(counted.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.coalesce(F.sum("orphans"), F.lit(0)).cast("long").alias("orphan_rows"),
         ))
     return reduce(DataFrame.unionByName, found)
 

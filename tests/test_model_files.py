@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -69,3 +70,11 @@ def test_faulty_files_fail(spark, scratch, content):
     Path(f"{scratch}/t.csv").write_text(content, newline="")
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         read_model_csv(spark, f"{scratch}/t.csv", "active_specialties", quoted=True).collect()
+
+
+def test_loaded_rows_are_counted_per_provider(spark, scratch):
+    for name in md.CSV_TABLES:
+        write_model_csv(spark.createDataFrame([], MODEL_SCHEMAS[name]), f"{scratch}/m/{name}", quoted=True)
+    plan = md.check_model_files(spark, f"{scratch}/m")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(provider_id" in plan
+    assert not re.search(r"hashpartitioning\(provider_id#\d+L, procedure_code", plan)
