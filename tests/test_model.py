@@ -191,7 +191,7 @@ def test_snapshots_price_contracts_once(spark):
 
 
 def test_reports_share_stored_means(spark, scratch, monkeypatch):
-    model.refresh_model(pricing_sources(spark, [contract(1, 1), contract(2, 5)]), DEFAULT_AS_OF, scratch)
+    model.refresh_model(read_sources(spark, small()), DEFAULT_AS_OF, scratch)
     stored = []
 
     def keep(df):
@@ -200,5 +200,5 @@ def test_reports_share_stored_means(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(measures, "materialize", keep)
     counts = {r.report: r.rows for r in model.publish_reports(spark, scratch).collect()}
-    assert counts["network_kpis"] == counts["provider_ranking"] == 1
+    assert 0 < counts["network_kpis"] < counts["provider_ranking"]
     assert len(stored) == 1 and "provider_id" not in stored[0]
