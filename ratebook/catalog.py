@@ -44,7 +44,7 @@ def _src(spark: SparkSession, location: str) -> Sources:
 
 
 def _rates(src: Sources, as_of) -> DataFrame:
-    return rt.resolved_rates(src, _ts(as_of))
+    return rt.dealt_rates(src, _ts(as_of))
 
 
 def _billing(src: Sources, as_of) -> DataFrame:
@@ -97,7 +97,7 @@ def candidate_rates(spark, location, as_of=DEFAULT_AS_OF):
 
 def resolved_rates(spark, location, as_of=DEFAULT_AS_OF):
     """The applicable rate per provider, procedure, occupation and age band."""
-    return _rates(_src(spark, location), as_of)
+    return rt.resolved_rates(_src(spark, location), _ts(as_of))
 
 
 def resolved_rates_single(spark, location, as_of=DEFAULT_AS_OF):

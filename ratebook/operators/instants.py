@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.operators.dealing import SHARE, keys_of
+
 Instants = datetime | str | tuple[datetime, ...]
 
 HELD = "held_at"
@@ -40,8 +42,8 @@ def held_when(test: Callable[..., Column], instants: tuple[datetime, ...]) -> Co
 
 
 def pick(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """Select columns, and the mask if there is one."""
-    return df.select(*columns, *([HELD] if HELD in df.columns else []))
+    """Select columns, and the mask and the provider's share if rows have them."""
+    return df.select(*columns, *[c for c in (HELD, SHARE) if c in df.columns])
 
 
 def keep_at(df: DataFrame, test: Callable[..., Column], as_of: Instants) -> DataFrame:
@@ -81,6 +83,7 @@ def drop_known(df: DataFrame, others: DataFrame, test: Callable[..., Column], ke
 
 def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of the columns at each instant."""
+    columns = keys_of(df, *columns)
     if HELD not in df.columns:
         return df.select(*columns).distinct()
     return df.groupBy(*columns).agg(F.bit_or(HELD).alias(HELD))

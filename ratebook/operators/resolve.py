@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.operators.dealing import keys_of
 from ratebook.operators.instants import HELD, keep_lowest
 
 RATE_KEY = ("provider_id", "procedure_code", "occupation_norm", "age_band")
@@ -18,6 +19,7 @@ def keep_min_priority(df: DataFrame, key: Sequence[str] = RATE_KEY) -> DataFrame
     ``rank() == 1`` lets Spark insert a partial window-group limit before the
     shuffle, so losing tiers are pruned map-side.
     """
+    key = keys_of(df, *key)
     if HELD in df.columns:
         return keep_lowest(df, key, "priority").withColumnRenamed("priority", "min_priority")
     w = Window.partitionBy(*key).orderBy(F.col("priority"))
@@ -31,7 +33,7 @@ def keep_min_priority(df: DataFrame, key: Sequence[str] = RATE_KEY) -> DataFrame
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame:
     """One row per key, the first in ``order``."""
-    w = Window.partitionBy(*key).orderBy(*order)
+    w = Window.partitionBy(*keys_of(df, *key)).orderBy(*order)
     return (
         df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.dealing import SHARE, keys_of
 from ratebook.operators.joins import join_null_safe
 
 MEAN_TYPE = "decimal(38,16)"
@@ -32,7 +33,7 @@ def rate_sums(rates: DataFrame, by: Sequence[str]) -> DataFrame:
         total, rows = F.sum("rate_sum").cast(SUM_TYPE), F.sum("rate_rows")
     else:
         total, rows = F.sum("rate"), F.count(F.lit(1))
-    return rates.groupBy(*by).agg(total.alias("rate_sum"), rows.alias("rate_rows"))
+    return rates.groupBy(*keys_of(rates, *by)).agg(total.alias("rate_sum"), rows.alias("rate_rows")).drop(SHARE)
 
 
 def provider_means(rates: DataFrame, by: Sequence[str] = ("procedure_code",)) -> DataFrame:

@@ -15,7 +15,7 @@ from ratebook.operators.ranking import count_below
 from ratebook.operators.stats import exact_mean, network_stats, provider_means, with_network_mean
 from ratebook.plans.measures import BY, provider_rates
 from ratebook.plans.rates import resolve
-from ratebook.plans.tiers import candidate_rates, packages_in_force, priced_package_items
+from ratebook.plans.tiers import dealt_candidates, packages_in_force, priced_package_items
 from ratebook.sources.tables import Sources
 
 PAIR = ["provider_id", "procedure_code"]
@@ -38,7 +38,7 @@ def package_vs_itemised(src: Sources, as_of: datetime) -> DataFrame:
         exact_mean(F.sum("rate"), F.count("rate")).cast(TOTAL).alias("package_rate")
     )
     # Only keys that some package holds are resolved.
-    others = candidate_rates(src, as_of).filter(F.col("priority") != TIER_PACKAGE)
+    others = dealt_candidates(src, as_of).filter(F.col("priority") != TIER_PACKAGE)
     applicable = resolve(others.join(priced.select(*PAIR).distinct(), PAIR, "left_semi"), src.occupation_map)
     itemised = provider_rates(applicable.filter(F.col("occupation_norm").isNull() & (F.col("age_band") == ADULT_BAND)))
     totals = elements.join(itemised, PAIR).groupBy("contract_id").agg(

@@ -14,7 +14,9 @@ from ratebook.config import (
     TIERS,
 )
 from ratebook.functions.validity import has_start, not_expired, open_ended
+from ratebook.operators.dealing import SHARE, keys_of
 from ratebook.operators.eligibility import eligibility_flags
+from ratebook.operators.instants import distinct_rows
 from ratebook.operators.occupation import normalize_occupation
 from ratebook.operators.ranges import expand_code_ranges, item_side, priced_items
 from ratebook.operators.resolve import RATE_KEY
@@ -39,19 +41,19 @@ def rate_key_lineage(src: Sources, as_of) -> DataFrame:
     Sources of tiers that lose a key are left out.
     """
     winners = winning_candidates(traced_candidates(src, as_of), src.occupation_map)
-    return winners.select(
-        "provider_id", "procedure_code", "occupation", "occupation_norm", "age_band", "regime",
+    return distinct_rows(
+        winners, "provider_id", "procedure_code", "occupation", "occupation_norm", "age_band", "regime",
         "min_priority", "rate", *LINEAGE,
-    ).distinct()
+    ).drop(SHARE)
 
 
 def _key_counts(src: Sources, as_of) -> DataFrame:
     """Rate keys that each contract prices, and those for which its tier wins."""
     priced = traced_candidates(src, as_of).filter(F.col("rate").isNotNull())
     normed = normalize_occupation(priced, src.occupation_map)
-    best = F.min("priority").over(Window.partitionBy(*RATE_KEY))
+    best = F.min("priority").over(Window.partitionBy(*keys_of(normed, *RATE_KEY)))
     # The distinct rows are partitioned by the rate key already, so only the counts are shuffled.
-    keys = normed.select("contract_id", *RATE_KEY, (F.col("priority") == best).alias("__wins")).distinct()
+    keys = distinct_rows(normed.withColumn("__wins", F.col("priority") == best), "contract_id", *RATE_KEY, "__wins")
     return keys.groupBy("contract_id").agg(
         F.count(F.lit(1)).alias("rate_keys"), F.sum(F.col("__wins").cast("long")).alias("winning_keys")
     )

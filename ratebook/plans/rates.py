@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.config import OPEN_ACCOUNT_TYPE, PACKAGE_TYPE, TIER_PACKAGE
+from ratebook.operators.dealing import SHARE
 from ratebook.operators.instants import one_row_each, pick
 from ratebook.operators.occupation import normalize_occupation
 from ratebook.operators.resolve import RATE_KEY, first_per_key, keep_min_priority
-from ratebook.plans.tiers import candidate_rates
+from ratebook.plans.tiers import dealt_candidates
 from ratebook.sources.schemas import RESOLVED_COLUMNS
 from ratebook.sources.tables import Sources
 
@@ -43,7 +44,13 @@ def resolve(candidates: DataFrame, occupation_map: DataFrame, skip_null_rates: b
 def resolved_rates(src: Sources, as_of, skip_null_rates: bool = True) -> DataFrame:
     """The applicable negotiated rate per provider, procedure, normalised
     occupation and age band, from the most specific tier."""
-    return resolve(candidate_rates(src, as_of), src.occupation_map, skip_null_rates)
+    return dealt_rates(src, as_of, skip_null_rates).drop(SHARE)
+
+
+def dealt_rates(src: Sources, as_of, skip_null_rates: bool = True) -> DataFrame:
+    """The resolved rates with the share of their provider, if any is crowded, for measures
+    that go on within provider and procedure."""
+    return resolve(dealt_candidates(src, as_of), src.occupation_map, skip_null_rates)
 
 
 def rate_snapshots(src: Sources, dates: tuple[datetime, ...]) -> DataFrame:

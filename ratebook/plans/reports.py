@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratebook.config import CONSULTATION_CODE, HAS_PRODUCTION, NO_PRODUCTION
 from ratebook.functions.claims import window_months
+from ratebook.operators.dealing import SHARE, keys_of
 from ratebook.operators.joins import join_null_safe
 from ratebook.operators.materialize import materialize
 from ratebook.operators.resolve import RATE_KEY
@@ -311,10 +312,10 @@ def link_facts(rates: DataFrame, billing_norm: DataFrame) -> DataFrame:
     match each other.
     """
     key = ["provider_id", "procedure_code", "occupation_norm", "age_band"]
-    rate_side = rates.groupBy(*key).agg(
+    rate_side = rates.groupBy(*keys_of(rates, *key)).agg(
         exact_mean(F.sum("rate"), F.count(F.lit(1))).cast("decimal(18,6)").alias("mean_rate"),
         F.count(F.lit(1)).alias("rate_rows"),
-    ).withColumn("__r", F.lit(True))
+    ).drop(SHARE).withColumn("__r", F.lit(True))
     bill_side = billing_norm.groupBy(*key).agg(
         F.sum("paid_qty").cast(AMOUNT).alias("paid_qty"),
         F.sum("paid_amount").cast(AMOUNT).alias("paid_amount"),

@@ -43,9 +43,10 @@ from ratebook.functions.pricing import (
 )
 from ratebook.functions.text import excluding, is_blank
 from ratebook.functions.validity import has_start, not_expired, open_ended
+from ratebook.operators.dealing import SHARE, deal_out, share_of
 from ratebook.operators.eligibility import eligible_providers
 from ratebook.operators.instants import HELD, Instants, distinct_rows, keep_at, keep_known, pick
-from ratebook.operators.ranges import expand_code_ranges, item_side, priced_items
+from ratebook.operators.ranges import code_bin, expand_code_ranges, item_side, priced_items, touched_bins
 from ratebook.operators.unit_values import KINDS, attach_unit_values
 from ratebook.sources.schemas import CANDIDATE_COLUMNS
 from ratebook.sources.tables import Sources
@@ -95,14 +96,32 @@ def _rates(traced: DataFrame) -> DataFrame:
 
 
 def _contracts(src: Sources, tier: int) -> DataFrame:
-    """The contracts of a tier, dealt out by provider.
+    return src.rate_contracts.filter(F.col("tier") == tier)
 
-    Rates are compared within a provider only.  So contracts are shuffled here, and
-    the many rates that they fan out to are made distinct, ranked and summed up where
-    they arise.  The number of partitions is given, because a few megabytes of range
+
+def _dealt(df: DataFrame, src: Sources) -> DataFrame:
+    """Contracts or package items with their procedure code, dealt out by provider.
+
+    Rates are compared within a provider only.  So contracts are shuffled before they are
+    priced, and the many rates that they fan out to are made distinct, ranked and summed up
+    where they arise.  The number of partitions is given, because a few megabytes of range
     contracts, which Spark would put into one task, become millions of rates.
+
+    Providers with more contracts than a task should price are dealt out by code as well
+    (see ``ratebook.operators.dealing``).
     """
-    return src.rate_contracts.filter(F.col("tier") == tier).repartition(src.contract_partitions, "provider_id")
+    if src.crowded_providers:
+        df = df.withColumn(SHARE, share_of(src.crowded_providers, code_bin("procedure_code")))
+    return deal_out(df, src.contract_partitions)
+
+
+def _dealt_ranges(contracts: DataFrame, src: Sources) -> DataFrame:
+    """Like ``_dealt`` for range contracts: those of crowded providers get a row for each bin of codes."""
+    if src.crowded_providers:
+        cut = touched_bins(contracts, src.procedures, "__touched")
+        own = F.when(F.col("provider_id").isin(list(src.crowded_providers)), F.col("__touched")).otherwise(F.array(F.lit("")))
+        contracts = cut.withColumn(SHARE, F.explode(own)).drop("__touched")
+    return deal_out(contracts, src.contract_partitions)
 
 
 def _unexpired(contracts: DataFrame, as_of: Instants) -> DataFrame:
@@ -126,7 +145,7 @@ def traced_regime_items(src: Sources, as_of) -> DataFrame:
     rate NULL.
     """
     c = _unexpired(_contracts(src, TIER_REGIME_ITEM), as_of).join(_codes(src), "procedure_id", "inner")
-    c = _of_eligible(c, src, "tier1", as_of)
+    c = _dealt(_of_eligible(c, src, "tier1", as_of), src)
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired")
     rate = component_sum(
         component(F.col("fee_qty"), F.col("fee_value"), F.col("fee_pct")),
@@ -138,7 +157,7 @@ def traced_regime_items(src: Sources, as_of) -> DataFrame:
 
 def regime_item_rates(src: Sources, as_of) -> DataFrame:
     """Tier 1 rates; see ``traced_regime_items``."""
-    return _rates(traced_regime_items(src, as_of))
+    return _rates(traced_regime_items(src, as_of)).drop(SHARE)
 
 
 def _with_unit_prices(contracts: DataFrame) -> DataFrame:
@@ -161,7 +180,7 @@ def traced_regime_ranges(src: Sources, as_of) -> DataFrame:
     rates are kept.
     """
     c = _of_eligible(_unexpired(_contracts(src, TIER_REGIME_RANGE), as_of), src, "tier1", as_of)
-    c = pick(c, "regime_code", *RANGE_COLUMNS)
+    c = _dealt_ranges(pick(c, "regime_code", *RANGE_COLUMNS), src)
     # Unit values depend on the contract alone, so they are attached before it fans out.
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired", unit_tables=src.unit_tables)
     x = expand_code_ranges(_with_unit_prices(c), item_side(priced_items(src.price_list_items, src.procedures)), src.procedures)
@@ -171,7 +190,7 @@ def traced_regime_ranges(src: Sources, as_of) -> DataFrame:
 
 def regime_range_rates(src: Sources, as_of) -> DataFrame:
     """Tier 2 rates; see ``traced_regime_ranges``."""
-    return _rates(traced_regime_ranges(src, as_of))
+    return _rates(traced_regime_ranges(src, as_of)).drop(SHARE)
 
 
 def packages_in_force(src: Sources, as_of) -> DataFrame:
@@ -205,12 +224,13 @@ def priced_package_items(packages: DataFrame, src: Sources, as_of) -> DataFrame:
 
 def traced_packages(src: Sources, as_of) -> DataFrame:
     """Tier 3: one rate per package item, see ``priced_package_items``."""
-    return as_candidates(priced_package_items(packages_in_force(src, as_of), src, as_of), TIER_PACKAGE, F.col("rate"))
+    items = priced_package_items(packages_in_force(src, as_of), src, as_of)
+    return as_candidates(_dealt(items, src), TIER_PACKAGE, F.col("rate"))
 
 
 def package_rates(src: Sources, as_of) -> DataFrame:
     """Tier 3 rates; see ``traced_packages``."""
-    return _rates(traced_packages(src, as_of))
+    return _rates(traced_packages(src, as_of)).drop(SHARE)
 
 
 def _traced_items_base(src: Sources, as_of) -> DataFrame:
@@ -221,7 +241,7 @@ def _traced_items_base(src: Sources, as_of) -> DataFrame:
     age limit.
     """
     c = _contracts(src, TIER_ITEM).filter(has_start("valid_from") & open_ended("valid_to"))
-    c = _of_eligible(c.join(_codes(src), "procedure_id", "inner"), src, "tier1", as_of)
+    c = _dealt(_of_eligible(c.join(_codes(src), "procedure_id", "inner"), src, "tier1", as_of), src)
     c = attach_unit_values(c, src.unit_values, as_of, "not_expired")
     rate = component_sum(
         *[
@@ -241,7 +261,7 @@ def _traced_items_base(src: Sources, as_of) -> DataFrame:
 
 def item_rates_base(src: Sources, as_of) -> DataFrame:
     """Tier 4 rates before the consultation fallback: the candidate shape without ``age_band``."""
-    return _rates(_traced_items_base(src, as_of)).drop("age_band")
+    return _rates(_traced_items_base(src, as_of)).drop("age_band", SHARE)
 
 
 def active_specialties(src: Sources, as_of, policy: str = "specialties") -> DataFrame:
@@ -263,12 +283,15 @@ def _with_fallback(base: DataFrame, src: Sources, as_of) -> DataFrame:
     the fallback pick up specialties, the others pass with no partner.
     """
     base = base.withColumn("__needs", needs_specialty())
-    spec = active_specialties(src, as_of).withColumnsRenamed(
+    consultation = share_of(src.crowded_providers, code_bin(F.lit(CONSULTATION_CODE)))
+    spec = active_specialties(src, as_of).withColumn("__sp_share", consultation).withColumnsRenamed(
         {"provider_id": "__sp_provider", "specialty": "__specialty", HELD: "__specialty_at"}
     )
-    joined = base.join(
-        spec, (base["provider_id"] == spec["__sp_provider"]) & base["__needs"], "left"
-    ).filter(~F.col("__needs") | F.col("__specialty").isNotNull())
+    match = (base["provider_id"] == spec["__sp_provider"]) & base["__needs"]
+    if SHARE in base.columns:
+        # Specialties go to where the consultations of their provider are.
+        match = match & (base[SHARE] == spec["__sp_share"])
+    joined = base.join(spec, match, "left").filter(~F.col("__needs") | F.col("__specialty").isNotNull())
     if HELD in base.columns:
         both = F.col(HELD).bitwiseAND(F.col("__specialty_at"))
         joined = joined.withColumn(HELD, F.when(F.col("__needs"), both).otherwise(F.col(HELD))).filter(F.col(HELD) != 0)
@@ -284,7 +307,12 @@ def traced_items(src: Sources, as_of) -> DataFrame:
 
 def item_rates(src: Sources, as_of) -> DataFrame:
     """Tier 4 rates.  Rows that the fallback makes equal are kept."""
-    return pick(_with_fallback(item_rates_base(src, as_of), src, as_of), *CANDIDATE_COLUMNS)
+    return _dealt_items(src, as_of).drop(SHARE)
+
+
+def _dealt_items(src: Sources, as_of) -> DataFrame:
+    base = _rates(_traced_items_base(src, as_of)).drop("age_band")
+    return pick(_with_fallback(base, src, as_of), *CANDIDATE_COLUMNS)
 
 
 def traced_ranges(src: Sources, as_of) -> DataFrame:
@@ -294,7 +322,7 @@ def traced_ranges(src: Sources, as_of) -> DataFrame:
     unit versions count; a missing unit value counts as 1.
     """
     c = _of_eligible(_contracts(src, TIER_RANGE).filter(open_ended("valid_to")), src, "tier5", as_of)
-    c = pick(c, *RANGE_COLUMNS)
+    c = _dealt_ranges(pick(c, *RANGE_COLUMNS), src)
     items = item_side(priced_items(src.price_list_items, src.procedures)).filter(
         F.col("item_valid_to").isNull() & (F.col("inactive") == "N")
     )
@@ -304,18 +332,23 @@ def traced_ranges(src: Sources, as_of) -> DataFrame:
 
 def range_rates(src: Sources, as_of) -> DataFrame:
     """Tier 5 rates; see ``traced_ranges``."""
-    return _rates(traced_ranges(src, as_of))
+    return _rates(traced_ranges(src, as_of)).drop(SHARE)
 
 
 def candidate_rates(src: Sources, as_of) -> DataFrame:
-    """All five tiers appended, each with its own multiplicity.
+    """All five tiers appended, each with its own multiplicity."""
+    return dealt_candidates(src, as_of).drop(SHARE)
+
+
+def dealt_candidates(src: Sources, as_of) -> DataFrame:
+    """The candidate rates with the share of their provider, if any provider is crowded.
 
     The tiers of distinct rates are made distinct together: their priorities keep
     them apart, and one step holds less memory than four.
     """
     tiers = traced_regime_items, traced_regime_ranges, traced_packages, traced_ranges
     distinct = _rates(reduce(DataFrame.unionByName, [job(src, as_of) for job in tiers]))
-    return distinct.unionByName(item_rates(src, as_of))
+    return distinct.unionByName(_dealt_items(src, as_of))
 
 
 def traced_candidates(src: Sources, as_of) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratebook.sources.schemas import REDELIVERED, SCHEMAS
 
@@ -83,7 +84,22 @@ class Sources:
         Contracts are counted from the file footers.
         """
         least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(least, -(-self.table("rate_contracts").count() // CONTRACTS_PER_TASK))
+        return max(least, -(-self._contract_count // CONTRACTS_PER_TASK))
+
+    @cached_property
+    def _contract_count(self) -> int:
+        return self.table("rate_contracts").count()
+
+    @cached_property
+    def crowded_providers(self) -> tuple[int, ...]:
+        """Providers with more contracts than one task should price.
+
+        There is at most one for every CONTRACTS_PER_TASK contracts, so the list is short.
+        """
+        if self._contract_count <= CONTRACTS_PER_TASK:
+            return ()
+        held = self.table("rate_contracts").filter("provider_id is not null").groupBy("provider_id").count()
+        return tuple(sorted(r.provider_id for r in held.filter(F.col("count") > CONTRACTS_PER_TASK).collect()))
 
     @cached_property
     def names(self) -> tuple[str, ...]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook import catalog
 from ratebook.plans import lineage
-from ratebook.plans.rates import resolved_rates
+from ratebook.plans.rates import dealt_rates, resolved_rates
 from ratebook.sources import tables
 from tests.builders import (
     AS_OF, BASE_UNITS, FUTURE, PAST, contract, list_item, pricing_sources, procedure, provider, unit,
@@ -101,3 +102,22 @@ def test_tasks_hold_no_more_contracts_as_these_grow(spark, monkeypatch):
     assert src.contract_partitions == 20
     plan = resolved_rates(src, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert ", 20), REPARTITION_BY_NUM" in plan
+
+
+def test_contracts_of_a_large_provider_are_priced_in_several_tasks(spark, monkeypatch):
+    providers = [provider(1), provider(2)]
+    procedures = [procedure(100 + k, f"{k}.01.01.01{k}") for k in range(1, 9)]
+    items = [list_item(100 + k, 100 + k) for k in range(1, 9)]
+    wide = dict(code_from="1", code_to="9")
+    held = [contract(k, 4, procedure_id=100 + k) for k in range(1, 9)] + [contract(20, 5, **wide), contract(21, 2, **wide)]
+    src = pricing_sources(spark, [*held, contract(30, 5, provider_id=2, **wide)], providers=providers, procedures=procedures, items=items)
+    whole = sorted(map(repr, resolved_rates(src, AS_OF).collect()))
+    assert len(whole) >= 16 and src.crowded_providers == ()
+
+    monkeypatch.setattr(tables, "CONTRACTS_PER_TASK", 3)
+    src = src.with_table("unit_tables", src.unit_tables)
+    assert src.crowded_providers == (1,)
+    rates = dealt_rates(src, AS_OF)
+    parts = rates.filter("provider_id = 1").select(F.spark_partition_id()).distinct().count()
+    assert parts > 1
+    assert sorted(map(repr, resolved_rates(src, AS_OF).collect())) == whole
