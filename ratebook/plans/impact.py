@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.claims import window_bounds
 from ratebook.functions.validity import ts
+from ratebook.operators.dealing import keys_of
 from ratebook.operators.instants import HELD, MASK_BITS
 from ratebook.operators.joins import join_null_safe, keep_pairs
 from ratebook.operators.materialize import materialize
@@ -19,7 +20,7 @@ from ratebook.operators.stats import SUM_TYPE, exact_mean
 from ratebook.plans.billing import paid_lines
 from ratebook.plans.measures import provider_rates
 from ratebook.plans.rates import resolve
-from ratebook.plans.tiers import candidate_rates
+from ratebook.plans.tiers import dealt_candidates
 from ratebook.sources.tables import Sources
 
 PAIR = ["provider_id", "procedure_code"]
@@ -171,18 +172,19 @@ def _changed_rates(
     versions = versions.withColumn("v", F.explode(F.array(present, raised))).select(
         "version_id", "table_id", "valid_to", F.col("v.col1").alias("unit_value"), F.col(f"v.{HELD}").alias(HELD)
     ).filter(F.col(HELD) != 0)
-    candidates = candidate_rates(src.with_table("unit_values", versions), (as_of,) * (len(tables) + 1))
-    rates = resolve(candidates.join(pairs, PAIR, "left_semi"), src.occupation_map)
+    candidates = dealt_candidates(src.with_table("unit_values", versions), (as_of,) * (len(tables) + 1), pairs)
+    rates = resolve(candidates, src.occupation_map)
 
     # Place 0 counts the present rates; place k what table k adds to them and takes from them.
     now = F.getbit(HELD, F.lit(0))
     places = F.sequence(F.lit(0), F.lit(len(tables)))
     counts = F.filter(places, lambda k: F.when(k == 0, now == 1).otherwise(F.getbit(HELD, k) != now))
     sign = F.when(F.getbit(HELD, F.col("place")) == 1, 1).otherwise(-1)
-    sums = rates.select(*PAIR, "rate", HELD, F.explode(counts).alias("place")).groupBy(*PAIR, "place").agg(
+    sums = rates.select(*keys_of(rates, *PAIR), "rate", HELD, F.explode(counts).alias("place"))
+    sums = sums.groupBy(*keys_of(sums, *PAIR, "place")).agg(
         F.sum(F.col("rate") * sign).cast(SUM_TYPE).alias("total"), F.sum(sign).alias("rows")
     )
-    pair = Window.partitionBy(*PAIR)
+    pair = Window.partitionBy(*keys_of(sums, *PAIR))
     base = {f"old_{c}": F.coalesce(F.max(F.when(F.col("place") == 0, F.col(c))).over(pair), F.lit(0)) for c in ("total", "rows")}
     both = sums.withColumns(base).filter("place > 0 and old_rows > 0 and old_rows + rows > 0")
     old = exact_mean(F.col("old_total"), F.col("old_rows")).cast("decimal(18,6)")

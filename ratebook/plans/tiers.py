@@ -46,6 +46,7 @@ from ratebook.functions.validity import has_start, not_expired, open_ended
 from ratebook.operators.dealing import SHARE, deal_out, share_of
 from ratebook.operators.eligibility import eligible_providers
 from ratebook.operators.instants import HELD, Instants, distinct_rows, keep_at, keep_known, pick
+from ratebook.operators.joins import keep_pairs
 from ratebook.operators.ranges import code_bin, expand_code_ranges, item_side, priced_items, touched_bins
 from ratebook.operators.unit_values import KINDS, attach_unit_values
 from ratebook.sources.schemas import CANDIDATE_COLUMNS
@@ -340,15 +341,22 @@ def candidate_rates(src: Sources, as_of) -> DataFrame:
     return dealt_candidates(src, as_of).drop(SHARE)
 
 
-def dealt_candidates(src: Sources, as_of) -> DataFrame:
+def dealt_candidates(src: Sources, as_of, pairs: DataFrame | None = None) -> DataFrame:
     """The candidate rates with the share of their provider, if any provider is crowded.
 
+    With ``pairs`` of provider_id and procedure_code, only their rates.  The others are left
+    out where they arise, before rates are made distinct.
+
     The tiers of distinct rates are made distinct together: their priorities keep
     them apart, and one step holds less memory than four.
     """
     tiers = traced_regime_items, traced_regime_ranges, traced_packages, traced_ranges
-    distinct = _rates(reduce(DataFrame.unionByName, [job(src, as_of) for job in tiers]))
-    return distinct.unionByName(_dealt_items(src, as_of))
+    traced, items = reduce(DataFrame.unionByName, [job(src, as_of) for job in tiers]), _dealt_items(src, as_of)
+    if pairs is not None:
+        # The pairs of a partition are few beside its rates, which a hash join need not sort.
+        wanted = pairs.hint("shuffle_hash")
+        traced, items = (keep_pairs(df, wanted, "provider_id", "procedure_code") for df in (traced, items))
+    return _rates(traced).unionByName(items)
 
 
 def traced_candidates(src: Sources, as_of) -> DataFrame:

@@ -11,8 +11,11 @@ from ratebook.config import DEFAULT_AS_OF
 from ratebook.operators.joins import keep_pairs
 from ratebook.plans import impact
 from ratebook.plans.rates import resolved_rates
+from ratebook.plans.tiers import candidate_rates, dealt_candidates
+from ratebook.sources import tables
+from ratebook.sources.schemas import CANDIDATE_COLUMNS
 from ratebook.sources.tables import read_sources
-from tests.builders import AS_OF, BASE_UNITS, PAST, D, contract, list_item, pricing_sources, provider, unit
+from tests.builders import AS_OF, BASE_UNITS, PAST, D, contract, list_item, pricing_sources, procedure, provider, unit
 from tests.conftest import data_dir
 
 RATE = "provider_id long, procedure_code string, rate decimal(18,6)"
@@ -152,3 +155,18 @@ def test_pairs_are_kept_without_moving_the_rows(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # The rows are dealt out once, and the pairs are brought to them.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_only_rates_of_wanted_pairs_are_made_distinct(spark, monkeypatch):
+    procedures = [procedure(10, "2.01.01.001"), procedure(11, "2.02.01.002")]
+    held = [contract(1, 5), contract(2, 4, procedure_id=11), contract(3, 5, provider_id=2), contract(4, 1), contract(5, 3)]
+    src = pricing_sources(spark, held, providers=[provider(1), provider(2)], procedures=procedures,
+                          items=[list_item(100), list_item(101, 11)])
+    pairs = spark.createDataFrame([(1, "2.01.01.001"), (2, "2.02.01.002"), (3, "2.01.01.001")], "provider_id long, procedure_code string")
+    expected = sorted(map(repr, candidate_rates(src, AS_OF).join(pairs, pairs.columns, "left_semi").select(*CANDIDATE_COLUMNS).collect()))
+    assert len(expected) == 4
+    for most in (tables.CONTRACTS_PER_TASK, 2):
+        monkeypatch.setattr(tables, "CONTRACTS_PER_TASK", most)
+        fresh = src.with_table("rate_contracts", src.rate_contracts)
+        found = dealt_candidates(fresh, AS_OF, pairs).select(*CANDIDATE_COLUMNS).collect()
+        assert sorted(map(repr, found)) == expected
